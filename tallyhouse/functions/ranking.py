@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.joins import null_safe_join
+
 # Number of order-key values per chunk for integer keys such as ``seq``.
 DEFAULT_CHUNK_WIDTH = 1 << 18
 
@@ -59,3 +61,31 @@ def ordered_position(
     return joined.withColumn(name, (F.col("_chunk_offset") + F.col("_in_chunk")).cast("bigint")).drop(
         "_in_chunk", "_chunk_offset", *names, *[f"_off_{k}" for k in keys]
     )
+
+
+def next_in_group(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    value: str,
+    name: str,
+    width: int = DEFAULT_CHUNK_WIDTH,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same group in ``order``.
+
+    ``order`` is an integer key such as ``seq``.  Rows are windowed per
+    (group, chunk of ``order``), so a group with a very large share of the
+    rows is still spread over many tasks; the last row of a chunk looks up
+    the first row of the group's next chunk in a table of one row per
+    (group, chunk).
+    """
+    chunked = df.withColumn("_nchunk", seq_chunk(order, width))
+    w = Window.partitionBy(*group, "_nchunk").orderBy(order)
+    local = chunked.withColumn(name, F.lead(value).over(w)).withColumn("_nlast", F.lead(order).over(w).isNull())
+    firsts = chunked.groupBy(*group, "_nchunk").agg(F.min_by(value, order).alias("_nfirst"))
+    by_chunk = Window.partitionBy(*group).orderBy("_nchunk")
+    nexts = firsts.select(*group, "_nchunk", F.lead("_nfirst").over(by_chunk).alias("_nnext"))
+    joined = null_safe_join(local, nexts, list(group) + ["_nchunk"], "left")
+    return joined.withColumn(name, F.when(F.col("_nlast"), F.col("_nnext")).otherwise(F.col(name))).drop(
+        "_nchunk", "_nlast", "_nnext"
+    )

@@ -161,10 +161,10 @@ def returns_on_day(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 RETURNS_ON_DAY_SQL = """
-WITH r AS (SELECT DISTINCT ON (seq) seq, ts, body FROM store_events WHERE kind = 'return')
+WITH r AS (SELECT DISTINCT ON (seq) seq, ts, CASE WHEN json_valid(body) THEN body END AS body
+           FROM store_events WHERE kind = 'return')
 SELECT COUNT(*) AS returns_today FROM r
 WHERE CAST(timezone('UTC', ts) AS DATE) = DATE '2026-06-30'
-  AND json_valid(body)
   AND json_extract_string(body, '$.invoice') IN (SELECT invoice_no FROM invoices)
 """
 
