@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.joins import null_safe_join
+from tallyhouse.functions.joins import null_safe_join, one_row_join
 from tallyhouse.functions.numbers import WIDE_DECIMAL, parse_whole, strip_ws
-from tallyhouse.functions.ranking import ordered_position, seq_chunk
+from tallyhouse.functions.ranking import assign_ids, ordered_position, seq_chunk
 from tallyhouse.functions.requests import (
     CART_IS_ARRAY_FIELDS,
     CHECKOUT_AMOUNT_FIELDS,
@@ -193,23 +193,6 @@ def number_invoices(checkouts: DataFrame, invoices: DataFrame) -> DataFrame:
     return out.select("seq", "invoice_no")
 
 
-def _one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row aggregate to every row."""
-    return df.withColumn("_one", F.lit(1)).join(one_row.withColumn("_one", F.lit(1)), "_one", "inner").drop("_one")
-
-
-def assign_ids(new_rows: DataFrame, stored: DataFrame, order: str = "seq", name: str = "id") -> DataFrame:
-    """Gapless ids above the stored high-water mark, in ``order``.
-
-    The same input always gets the same ids, whatever the partitioning.
-    """
-    high = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_high"))
-    ranked = ordered_position(new_rows, [F.col(order).asc()], [(seq_chunk(order), "asc")], name="_rank")
-    return _one_row_join(ranked, high).withColumn(name, (F.col("_high") + F.col("_rank")).cast("bigint")).drop(
-        "_high", "_rank"
-    )
-
-
 def append_rows(checkouts: DataFrame, invoices: DataFrame) -> DataFrame:
     """New invoice rows: ids above the stored maximum and column defaults."""
     with_ids = assign_ids(checkouts.select("seq", "ts"), invoices)
@@ -237,7 +220,7 @@ def attribute_shifts(checkouts: DataFrame, staff: DataFrame, shifts: DataFrame)
     horizon = checkouts.agg(F.max(utc_date("ts")).alias("_horizon"))
     first_day = utc_date("start_time")
     last_day = F.coalesce(utc_date("end_time"), F.col("_horizon"))
-    spans = _one_row_join(
+    spans = one_row_join(
         shifts.filter(F.col("start_time").isNotNull()).select(
             F.col("id").alias("shift_id"), "user_id", "cashier_name", "start_time", "end_time"
         ),

@@ -5,9 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_date
+from tallyhouse.functions.numbers import parse_decimal
+from tallyhouse.functions.ranking import assign_ids
+from tallyhouse.functions.requests import TEXT, is_json_object, parse_body
+
 
 def expense_ledger(expenses: DataFrame) -> DataFrame:
     """Every expense as stored, newest first."""
     return expenses.select("id", "expense_date", "category", "amount", "description", "user").orderBy(
         F.col("expense_date").desc_nulls_last(), F.col("id").desc()
     )
+
+
+def expense_requests(events: DataFrame) -> DataFrame:
+    """Expense requests checked and stamped with their UTC date and user.
+
+    Refused: unreadable bodies, amounts that are absent or not decimal
+    numbers, and negative amounts.
+    """
+    b = parse_body("body", {"category": TEXT, "amount": TEXT, "description": TEXT})
+    amount = parse_decimal(b["amount"])
+    reason = (
+        F.when(~is_json_object("body"), F.lit("bad_json"))
+        .when(amount.isNull(), F.lit("invalid_amount"))
+        .when(amount < 0, F.lit("negative_amount"))
+    )
+    ok = reason.isNull()
+    return events.select(
+        "seq",
+        F.when(ok, F.coalesce(b["category"], F.lit(""))).alias("category"),
+        F.when(ok, F.round(amount, 2)).cast("decimal(18,2)").alias("amount"),
+        F.when(ok, F.coalesce(b["description"], F.lit(""))).alias("description"),
+        F.when(ok, utc_date("ts")).alias("expense_date"),
+        F.when(ok, F.col("username")).alias("user"),
+        reason.alias("reject_reason"),
+    )
+
+
+def record_expenses(expenses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Accepted expense requests as new ledger rows with increasing ids."""
+    accepted = requests.filter(F.col("reject_reason").isNull())
+    return assign_ids(accepted, expenses).select("id", "category", "amount", "description", "expense_date", "user")

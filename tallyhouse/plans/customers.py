@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import customers as ops
-from tallyhouse.sources.tables import scan_table
+from tallyhouse.sources.tables import scan_events, scan_table
 
 
 def loyalty_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +29,44 @@ SELECT customer_phone, customer_name,
          AS position
 FROM members
 """
+
+
+def _registrations(spark: SparkSession, root: str) -> DataFrame:
+    return ops.registration_requests(scan_events(spark, root, "store_events", "register"))
+
+
+def register_members(spark: SparkSession, root: str) -> DataFrame:
+    return ops.register_members(scan_table(spark, root, "members"), _registrations(spark, root))
+
+
+REGISTRATIONS_CTE = """
+ev AS (SELECT DISTINCT ON (seq) seq, ts, CASE WHEN json_valid(body) THEN body END AS body
+       FROM store_events WHERE kind = 'register'),
+reg AS (
+  SELECT seq, ts, json_extract_string(body, '$.name') AS name, json_extract_string(body, '$.phone') AS phone
+  FROM ev WHERE json_type(body) = 'OBJECT'
+    AND json_extract_string(body, '$.name') IS NOT NULL AND json_extract_string(body, '$.phone') IS NOT NULL
+)
+"""
+
+REGISTER_MEMBERS_SQL = f"""
+WITH {REGISTRATIONS_CTE},
+w AS (SELECT phone, arg_max(name, seq) AS name, arg_max(ts, seq) AS ts FROM reg GROUP BY phone)
+SELECT customer_phone, customer_name, points, tier, total_spent, joined_date FROM members
+WHERE customer_phone NOT IN (SELECT phone FROM w)
+UNION ALL
+SELECT phone, name, CAST(0 AS BIGINT), 'Bronze', CAST(0 AS DECIMAL(18,6)), ts FROM w
+"""
+
+
+def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    return ops.new_members(scan_table(spark, root, "members"), _registrations(spark, root))
+
+
+INSERT_IF_ABSENT_SQL = f"""
+WITH {REGISTRATIONS_CTE},
+w AS (SELECT phone, arg_min(name, seq) AS name, arg_min(ts, seq) AS ts, MIN(seq) AS seq FROM reg GROUP BY phone)
+SELECT phone AS customer_phone, name AS customer_name, CAST(0 AS BIGINT) AS points, 'Bronze' AS tier,
+       CAST(0 AS DECIMAL(18,6)) AS total_spent, ts AS joined_date, seq
+FROM w WHERE phone NOT IN (SELECT customer_phone FROM members)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import shifts as ops
-from tallyhouse.sources.tables import scan_table
+from tallyhouse.sources.tables import scan_events, scan_table
 
 
 def shift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -45,3 +45,22 @@ SELECT s.id, CAST(COALESCE(a.added, 0) AS DECIMAL(38,6)) AS added,
        CAST(s.total_sales + COALESCE(a.added, 0) AS DECIMAL(38,6)) AS total_sales
 FROM shifts s LEFT JOIN a ON a.shift_id = s.id
 """
+
+
+def build_shifts(spark: SparkSession, root: str) -> DataFrame:
+    events = ops.shift_events(scan_events(spark, root, "store_events", ["shift_start", "shift_end"]))
+    return ops.build_shifts(events, scan_table(spark, root, "staff"))
+
+
+BUILD_SHIFTS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (seq) seq, ts, user_id, kind, CASE WHEN json_valid(body) THEN body END AS body
+            FROM store_events WHERE kind IN ('shift_start', 'shift_end')),
+o AS (SELECT *, LEAD(ts) OVER (PARTITION BY user_id ORDER BY seq) AS end_time FROM ev)
+SELECT o.seq, o.user_id,
+       CASE WHEN regexp_replace(COALESCE(json_extract_string(body, '$.display_name'), ''), '\\s', '', 'g') = ''
+            THEN u.full_name
+            ELSE regexp_replace(json_extract_string(body, '$.display_name'), '^\\s+|\\s+$', '', 'g') END AS cashier_name,
+       o.ts AS start_time, o.end_time, CASE WHEN o.end_time IS NULL THEN 'active' ELSE 'ended' END AS status
+FROM o LEFT JOIN staff u ON u.id = o.user_id
+WHERE o.kind = 'shift_start'
+"""
