@@ -103,7 +103,7 @@ def number_invoices(spark: SparkSession, root: str) -> DataFrame:
 NUMBER_INVOICES_SQL = f"""
 WITH {ACCEPTED_CHECKOUTS_CTE},
 last AS (
-  SELECT CAST(timezone('UTC', sale_date) AS DATE) AS day, arg_max(invoice_no, id) AS no
+  SELECT CAST(timezone('UTC', sale_date) AS DATE) AS day, arg_max_null(invoice_no, id) AS no
   FROM invoices WHERE sale_date IS NOT NULL GROUP BY 1
 ),
 off AS (
@@ -144,8 +144,8 @@ ATTRIBUTE_SHIFTS_SQL = f"""
 WITH {ACCEPTED_CHECKOUTS_CTE},
 s AS (SELECT a.seq, a.ts, a.user_id, u.role, u.full_name FROM accepted a LEFT JOIN staff u ON u.id = a.user_id),
 best AS (
-  SELECT s.seq, arg_max(sh.id, (sh.start_time, sh.id)) AS shift_id,
-         arg_max(sh.cashier_name, (sh.start_time, sh.id)) AS cashier_name
+  SELECT s.seq, arg_max_null(sh.id, (sh.start_time, sh.id)) AS shift_id,
+         arg_max_null(sh.cashier_name, (sh.start_time, sh.id)) AS cashier_name
   FROM s JOIN shifts sh ON sh.user_id = s.user_id AND sh.start_time <= s.ts
                          AND (sh.end_time IS NULL OR s.ts < sh.end_time)
   WHERE s.role IS NOT NULL AND s.role <> 'admin'
@@ -197,8 +197,8 @@ priced AS (
   FROM accepted WHERE customer_phone <> ''
 ),
 per AS (
-  SELECT customer_phone, SUM(points) AS pts, SUM(net) AS net, arg_min(customer_name, seq) AS first_name,
-         arg_min(net, seq) AS first_net, arg_min(ts, seq) AS first_ts
+  SELECT customer_phone, SUM(points) AS pts, SUM(net) AS net, arg_min_null(customer_name, seq) AS first_name,
+         arg_min_null(net, seq) AS first_net, arg_min_null(ts, seq) AS first_ts
   FROM priced GROUP BY customer_phone
 )
 SELECT COALESCE(m.customer_phone, per.customer_phone) AS customer_phone,
@@ -227,8 +227,8 @@ RESOLVE_BARCODES_SQL = """
 WITH ev AS (SELECT DISTINCT ON (seq) seq, CASE WHEN json_valid(body) THEN body END AS body
             FROM store_events WHERE kind = 'scan'),
 r AS (SELECT seq, json_extract_string(body, '$.barcode') AS barcode FROM ev WHERE json_type(body) = 'OBJECT'),
-p AS (SELECT barcode, arg_min(id, id) AS id, arg_min(name, id) AS name, arg_min(selling_price, id) AS price,
-             arg_min(quantity, id) AS stock
+p AS (SELECT barcode, arg_min_null(id, id) AS id, arg_min_null(name, id) AS name, arg_min_null(selling_price, id) AS price,
+             arg_min_null(quantity, id) AS stock
       FROM products WHERE quantity > 0 AND barcode IS NOT NULL GROUP BY barcode)
 SELECT r.seq, r.barcode, p.id IS NOT NULL AS found, p.id, p.name, p.price, p.stock
 FROM r LEFT JOIN p ON p.barcode = r.barcode

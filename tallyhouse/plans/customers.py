@@ -51,7 +51,7 @@ reg AS (
 
 REGISTER_MEMBERS_SQL = f"""
 WITH {REGISTRATIONS_CTE},
-w AS (SELECT phone, arg_max(name, seq) AS name, arg_max(ts, seq) AS ts FROM reg GROUP BY phone)
+w AS (SELECT phone, arg_max_null(name, seq) AS name, arg_max_null(ts, seq) AS ts FROM reg GROUP BY phone)
 SELECT customer_phone, customer_name, points, tier, total_spent, joined_date FROM members
 WHERE customer_phone NOT IN (SELECT phone FROM w)
 UNION ALL
@@ -65,7 +65,7 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 INSERT_IF_ABSENT_SQL = f"""
 WITH {REGISTRATIONS_CTE},
-w AS (SELECT phone, arg_min(name, seq) AS name, arg_min(ts, seq) AS ts, MIN(seq) AS seq FROM reg GROUP BY phone)
+w AS (SELECT phone, arg_min_null(name, seq) AS name, arg_min_null(ts, seq) AS ts, MIN(seq) AS seq FROM reg GROUP BY phone)
 SELECT phone AS customer_phone, name AS customer_name, CAST(0 AS BIGINT) AS points, 'Bronze' AS tier,
        CAST(0 AS DECIMAL(18,6)) AS total_spent, ts AS joined_date, seq
 FROM w WHERE phone NOT IN (SELECT customer_phone FROM members)

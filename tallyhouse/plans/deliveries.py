@@ -13,7 +13,7 @@ def delivery_board(spark: SparkSession, root: str) -> DataFrame:
 
 
 DELIVERY_BOARD_SQL = """
-WITH n AS (SELECT invoice_no, arg_min(customer_name, id) AS customer_name FROM invoices GROUP BY invoice_no)
+WITH n AS (SELECT invoice_no, arg_min_null(customer_name, id) AS customer_name FROM invoices GROUP BY invoice_no)
 SELECT d.id, d.invoice_no, d.delivery_address, d.delivery_date, d.status, d.driver_name, d.tracking_info,
        n.customer_name
 FROM deliveries d LEFT JOIN n ON n.invoice_no = d.invoice_no

@@ -42,7 +42,7 @@ valid AS (
 
 APPLY_STOCK_COUNTS_SQL = f"""
 WITH {VALID_COUNTS_CTE},
-last AS (SELECT product_id, arg_max(count, seq) AS c FROM valid GROUP BY product_id)
+last AS (SELECT product_id, arg_max_null(count, seq) AS c FROM valid GROUP BY product_id)
 SELECT p.id, CAST(COALESCE(last.c, p.quantity) AS BIGINT) AS quantity, p.quantity AS previous,
        last.c IS NOT NULL AS counted
 FROM products p LEFT JOIN last ON last.product_id = p.id

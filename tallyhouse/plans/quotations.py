@@ -100,7 +100,7 @@ adds AS (
   WHERE p.action = 'add' AND p.qty > 0 AND (rm.last_rm IS NULL OR p.seq > rm.last_rm)
 ),
 lines AS (
-  SELECT qseq, product_id, SUM(qty) AS qty, arg_min(price, seq) AS price, MIN(seq) AS first_seq
+  SELECT qseq, product_id, SUM(qty) AS qty, arg_min_null(price, seq) AS price, MIN(seq) AS first_seq
   FROM adds GROUP BY 1, 2
 ),
 items AS (
@@ -111,7 +111,7 @@ items AS (
   FROM lines l LEFT JOIN products p ON p.id = l.product_id
   GROUP BY l.qseq
 ),
-last AS (SELECT quote_date AS day, arg_max(quote_no, id) AS no FROM quotations WHERE quote_date IS NOT NULL GROUP BY 1),
+last AS (SELECT quote_date AS day, arg_max_null(quote_no, id) AS no FROM quotations WHERE quote_date IS NOT NULL GROUP BY 1),
 off AS (
   SELECT day, COALESCE(CASE WHEN regexp_full_match(split_part(no, '-', -1), '[+-]?[0-9]+')
                             THEN TRY_CAST(split_part(no, '-', -1) AS BIGINT) END, 0) AS o

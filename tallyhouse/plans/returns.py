@@ -21,7 +21,7 @@ r AS (
          json_extract_string(body, '$.invoice') AS invoice, json_extract_string(body, '$.reason') AS reason
   FROM ev
 ),
-n AS (SELECT invoice_no, arg_min(net_amount, id) AS net FROM invoices GROUP BY invoice_no),
+n AS (SELECT invoice_no, arg_min_null(net_amount, id) AS net FROM invoices GROUP BY invoice_no),
 v AS (
   SELECT r.*, n.net, n.invoice_no IS NOT NULL AS known,
          CASE WHEN NOT COALESCE(obj, false) OR invoice IS NULL THEN 'bad_json'

@@ -24,12 +24,14 @@ def scan_events(spark: SparkSession, root: str, name: str, kinds=None) -> DataFr
     """Read an event table, keep the given kinds and count each ``seq`` once.
 
     Copies of an event share its ``seq`` and are equal in every column, so
-    one copy per ``seq`` is kept.  Filtering by kind first keeps the
-    de-duplicating shuffle small; ``seq`` is close to unique, so it does not
-    skew.
+    removing whole-row duplicates keeps one copy per ``seq``.  That runs as a
+    hash aggregate with map-side combining (a ``seq``-only de-duplication
+    would need a sort-based aggregate to carry the text columns).  Filtering
+    by kind first keeps the shuffle small; ``seq`` is close to unique, so it
+    does not skew.
     """
     df = scan_table(spark, root, name)
     if kinds is not None:
         kinds = [kinds] if isinstance(kinds, str) else list(kinds)
         df = df.filter(F.col("kind").isin(kinds))
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
