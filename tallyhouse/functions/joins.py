@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -15,6 +14,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
 
 
-def one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row aggregate to every row."""
-    return df.withColumn("_one", F.lit(1)).join(one_row.withColumn("_one", F.lit(1)), "_one", "inner").drop("_one")
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of a single-row aggregate to each row of ``df``.
+
+    The values are scalar subqueries: the aggregate runs once and its values
+    travel with the plan, with no join at all.
+    """
+    for name in one_row.columns:
+        df = df.withColumn(name, one_row.select(name).scalar())
+    return df

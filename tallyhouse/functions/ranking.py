@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.joins import null_safe_join, one_row_join
+from tallyhouse.functions.joins import null_safe_join, attach_scalars
 
 # Number of order-key values per chunk for integer keys such as ``seq``.
 DEFAULT_CHUNK_WIDTH = 1 << 18
@@ -98,7 +98,7 @@ def assign_ids(new_rows: DataFrame, stored: DataFrame, order: str = "seq", name:
     """
     high = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_high"))
     ranked = ordered_position(new_rows, [F.col(order).asc()], [(seq_chunk(order), "asc")], name="_rank")
-    return one_row_join(ranked, high).withColumn(name, (F.col("_high") + F.col("_rank")).cast("bigint")).drop(
+    return attach_scalars(ranked, high).withColumn(name, (F.col("_high") + F.col("_rank")).cast("bigint")).drop(
         "_high", "_rank"
     )
 

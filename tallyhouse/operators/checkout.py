@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.joins import null_safe_join, one_row_join
+from tallyhouse.functions.joins import null_safe_join, attach_scalars
 from tallyhouse.functions.numbers import WIDE_DECIMAL, parse_whole, strip_ws
 from tallyhouse.functions.ranking import assign_ids, ordered_position, seq_chunk
 from tallyhouse.functions.requests import (
@@ -220,7 +220,7 @@ def attribute_shifts(checkouts: DataFrame, staff: DataFrame, shifts: DataFrame)
     horizon = checkouts.agg(F.max(utc_date("ts")).alias("_horizon"))
     first_day = utc_date("start_time")
     last_day = F.coalesce(utc_date("end_time"), F.col("_horizon"))
-    spans = one_row_join(
+    spans = attach_scalars(
         shifts.filter(F.col("start_time").isNotNull()).select(
             F.col("id").alias("shift_id"), "user_id", "cashier_name", "start_time", "end_time"
         ),

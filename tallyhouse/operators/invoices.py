@@ -47,15 +47,14 @@ def invoice_details(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _receipt_lines(invoices: DataFrame, lines: DataFrame, render: Column) -> DataFrame:
-    """Rendered item lines per invoice, in line-id order.
+def _receipt_lines(lines: DataFrame, render: Column) -> DataFrame:
+    """Rendered item lines per invoice number, in line-id order.
 
     Lines are rendered and collected per invoice number before the join, so
-    each invoice meets one row of at most a cart's worth of text.
+    each invoice meets one row of at most a cart's worth of text; lines of
+    unknown invoices fall away in that join.
     """
-    numbers = invoices.select("invoice_no").filter(F.col("invoice_no").isNotNull())
-    mine = lines.join(numbers.distinct(), "invoice_no", "left_semi")
-    return mine.groupBy("invoice_no").agg(
+    return lines.groupBy("invoice_no").agg(
         F.sort_array(F.collect_list(F.struct(F.col("id"), render.alias("text")))).alias("items")
     ).select("invoice_no", F.transform("items", lambda x: x["text"]).alias("item_text"))
 
@@ -84,7 +83,7 @@ def reprint_receipts(
         or_none(F.col("product_name")), F.lit(" x"), or_none(F.col("quantity")),
         F.lit(" @ "), cur, amount("unit_price"), F.lit(" = "), cur, amount("total"),
     )
-    per_invoice = _receipt_lines(invoices, lines, item)
+    per_invoice = _receipt_lines(lines, item)
     head = [
         F.lit(header),
         F.concat(F.lit("Invoice: "), or_none(F.col("invoice_no"))),
@@ -128,7 +127,7 @@ def till_receipts(
         F.lit(" @ "), cur, money(F.col("unit_price")), F.lit(" = "), cur,
         money(F.col("unit_price") * F.col("quantity")),
     )
-    per_invoice = _receipt_lines(invoices, lines, item)
+    per_invoice = _receipt_lines(lines, item)
     name = F.when(F.coalesce(F.col("customer_name"), F.lit("")) == "", F.lit("Walk-in")).otherwise(F.col("customer_name"))
     phone = F.when(F.coalesce(F.col("customer_phone"), F.lit("")) == "", F.lit("—")).otherwise(F.col("customer_phone"))
     tax = F.lit(TILL_TAX_RATE).cast("decimal(3,2)") * (F.col("total_amount") - F.col("discount"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import as_date, on_utc_days, utc_date
+from tallyhouse.functions.joins import attach_scalars
 
 DAILY_TARGET = 100000
 
@@ -202,12 +203,11 @@ def dashboard(
     best = top_product_on_day(lines, invoices, products, as_of).select(
         F.col("name").alias("top_product"), F.col("qty").alias("top_qty")
     )
-    # every part is a single-row aggregate, so joining them on a constant
-    # key yields exactly one row
-    parts = [p.withColumn("_one", F.lit(1)) for p in (counts, sales, month, ret, best)]
-    row = parts[0]
-    for p in parts[1:]:
-        row = row.join(p, "_one", "inner")
+    # every part is a one-row aggregate; the others ride on the first as
+    # scalar subqueries
+    row = counts
+    for part in (sales, month, ret, best):
+        row = attach_scalars(row, part)
     return row.select(
         "total_products",
         "low_stock",
