@@ -47,8 +47,8 @@ def plain_decimal_text(value: Column) -> Column:
     ``421.0`` and ``67.360000`` prints ``67.36``.
     """
     s = value.cast("string")
-    trimmed = F.when(s.contains("."), F.regexp_replace(s, "0+$", "")).otherwise(F.concat(s, F.lit(".")))
-    return F.when(value.isNotNull(), F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed))
+    trimmed = F.when(s.contains("."), F.rtrim(s, F.lit("0"))).otherwise(F.concat(s, F.lit(".")))
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
 def two_places_text(value: Column) -> Column:
