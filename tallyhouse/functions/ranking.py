@@ -91,38 +91,16 @@ def next_in_group(
     )
 
 
-def assign_ids(new_rows: DataFrame, stored: DataFrame, order: str = "seq", name: str = "id") -> DataFrame:
+def assign_ids(new_rows: DataFrame, stored: DataFrame, order: str | Sequence[str] = "seq", name: str = "id") -> DataFrame:
     """Gapless ids above the stored high-water mark, in ``order``.
 
-    The same input always gets the same ids, whatever the partitioning.
+    ``order`` is a column name or a list of names whose first is an integer
+    key such as ``seq``.  The same input always gets the same ids, whatever
+    the partitioning.
     """
+    cols = [order] if isinstance(order, str) else list(order)
     high = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_high"))
-    ranked = ordered_position(new_rows, [F.col(order).asc()], [(seq_chunk(order), "asc")], name="_rank")
+    ranked = ordered_position(new_rows, [F.col(c).asc() for c in cols], [(seq_chunk(cols[0]), "asc")], name="_rank")
     return attach_scalars(ranked, high).withColumn(name, (F.col("_high") + F.col("_rank")).cast("bigint")).drop(
         "_high", "_rank"
     )
-
-
-def running_total(
-    df: DataFrame,
-    partition: Sequence[str],
-    order: str,
-    value: Column,
-    name: str,
-    width: int = DEFAULT_CHUNK_WIDTH,
-) -> DataFrame:
-    """Add ``name``: the running sum of ``value`` per group in ``order`` (inclusive).
-
-    ``order`` is an integer key such as ``seq`` and should be unique within
-    a group.  Sums are taken per (group, chunk of ``order``) and carried
-    across chunks through a table of one row per (group, chunk), so no group
-    is ever summed in a single task.
-    """
-    chunked = df.withColumn("_rchunk", seq_chunk(order, width)).withColumn("_rval", value)
-    upto = Window.partitionBy(*partition, "_rchunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = chunked.withColumn("_rlocal", F.sum("_rval").over(upto))
-    totals = chunked.groupBy(*partition, "_rchunk").agg(F.sum("_rval").alias("_rtotal"))
-    before = Window.partitionBy(*partition).orderBy("_rchunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*partition, "_rchunk", F.coalesce(F.sum("_rtotal").over(before), F.lit(0)).alias("_rcarry"))
-    joined = null_safe_join(local, carried, list(partition) + ["_rchunk"], "inner")
-    return joined.withColumn(name, F.col("_rcarry") + F.col("_rlocal")).drop("_rchunk", "_rval", "_rlocal", "_rcarry")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import scan_table
-from tallyhouse.streaming import daily_sales, stock_alerts
+from tallyhouse.streaming import checkouts, daily_sales, stock_alerts
 
 
 def stream_daily_sales(spark: SparkSession, root: str, lateness: str = "1 day") -> DataFrame:
@@ -57,3 +57,12 @@ SELECT l.product_id, CAST(l.balance AS BIGINT) AS balance, p.min_stock,
        COALESCE(l.balance <= p.min_stock, false) AS low, l.last_seq
 FROM l JOIN products p ON p.id = l.product_id
 """
+
+
+def stream_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """Post the checkout requests under ``root`` as a stream; return the invoices it posted."""
+    base = run_folder(spark, "stream-checkouts")
+    out = os.path.join(base, "out")
+    source = checkouts.request_stream(spark, root, pattern="store_events.parquet")
+    checkouts.run_checkout_stream(spark, source, root, out, os.path.join(base, "checkpoint"))
+    return checkouts.posted_invoices(spark, out)
