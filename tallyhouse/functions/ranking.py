@@ -47,13 +47,13 @@ def ordered_position(
     tagged = df.select("*", *[expr.alias(n) for (expr, _), n in zip(chunk, names)])
     keys = list(partition) + names
 
-    counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_chunk_rows"))
+    within = Window.partitionBy(*keys).orderBy(*order)
+    numbered = tagged.withColumn("_in_chunk", F.row_number().over(within))
+    # counted from the numbered rows, so both branches share one shuffle of the input
+    counts = numbered.groupBy(*keys).agg(F.max("_in_chunk").alias("_chunk_rows"))
     chunk_order = [getattr(F.col(n), direction)() for (_, direction), n in zip(chunk, names)]
     before = Window.partitionBy(*partition).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_chunk_offset"))
-
-    within = Window.partitionBy(*keys).orderBy(*order)
-    numbered = tagged.withColumn("_in_chunk", F.row_number().over(within))
     renamed = offsets.select(*[F.col(k).alias(f"_off_{k}") for k in keys], "_chunk_offset")
     # null-safe: a null group or chunk value is a group like any other
     cond = [numbered[k].eqNullSafe(renamed[f"_off_{k}"]) for k in keys]
@@ -81,13 +81,17 @@ def next_in_group(
     """
     chunked = df.withColumn("_nchunk", seq_chunk(order, width))
     w = Window.partitionBy(*group, "_nchunk").orderBy(order)
-    local = chunked.withColumn(name, F.lead(value).over(w)).withColumn("_nlast", F.lead(order).over(w).isNull())
-    firsts = chunked.groupBy(*group, "_nchunk").agg(F.min_by(value, order).alias("_nfirst"))
+    local = (
+        chunked.withColumn(name, F.lead(value).over(w))
+        .withColumn("_nlast", F.lead(order).over(w).isNull())
+        .withColumn("_nfirst_here", F.first(value).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    )
+    firsts = local.groupBy(*group, "_nchunk").agg(F.first("_nfirst_here").alias("_nfirst"))
     by_chunk = Window.partitionBy(*group).orderBy("_nchunk")
     nexts = firsts.select(*group, "_nchunk", F.lead("_nfirst").over(by_chunk).alias("_nnext"))
     joined = null_safe_join(local, nexts, list(group) + ["_nchunk"], "left")
     return joined.withColumn(name, F.when(F.col("_nlast"), F.col("_nnext")).otherwise(F.col(name))).drop(
-        "_nchunk", "_nlast", "_nnext"
+        "_nchunk", "_nlast", "_nnext", "_nfirst_here"
     )
 
 
@@ -124,7 +128,7 @@ def running_total(
     chunked = df.withColumn("_rchunk", seq_chunk(order, width)).withColumn("_rval", value)
     upto = Window.partitionBy(*partition, "_rchunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = chunked.withColumn("_rlocal", F.sum("_rval").over(upto))
-    totals = chunked.groupBy(*partition, "_rchunk").agg(F.sum("_rval").alias("_rtotal"))
+    totals = local.groupBy(*partition, "_rchunk").agg(F.max_by("_rlocal", order).alias("_rtotal"))
     before = Window.partitionBy(*partition).orderBy("_rchunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*partition, "_rchunk", F.coalesce(F.sum("_rtotal").over(before), F.lit(0)).alias("_rcarry"))
     joined = null_safe_join(local, carried, list(partition) + ["_rchunk"], "inner")

@@ -130,32 +130,40 @@ def checkout_lines(checkouts: DataFrame) -> DataFrame:
     )
 
 
-def price_sales(
+def with_prices(
     checkouts: DataFrame, tax_rate: Decimal = TAX_RATE, tax_base: str = "gross", points_rate: Decimal = POINTS_RATE
 ) -> DataFrame:
-    """Subtotal, discount, tax, net amount and loyalty points per accepted checkout.
+    """Add ``tax``, ``net_amount`` and ``points`` to accepted checkouts.
 
     Tax is on the gross subtotal (``tax_base='gross'``, what the store
-    stores) or on the subtotal after discount (``'discounted'``).
+    stores) or on the subtotal after discount (``'discounted'``).  Points
+    are 1% of the subtotal truncated toward zero, and none without a phone.
     """
-    rate = F.lit(Decimal(str(tax_rate)))
-    base = F.col("subtotal") if tax_base == "gross" else F.col("subtotal") - F.col("discount")
     if tax_base not in ("gross", "discounted"):
         raise ValueError(f"unknown tax base: {tax_base!r}")
+    rate = F.lit(Decimal(str(tax_rate)))
+    base = F.col("subtotal") if tax_base == "gross" else F.col("subtotal") - F.col("discount")
     tax = F.round(rate * base, 6).cast("decimal(18,6)")
     points = F.when(F.col("customer_phone") == "", F.lit(0)).otherwise(
         (F.col("subtotal") * F.lit(Decimal(str(points_rate)))).cast("bigint")
     )
-    return checkouts.select(
-        "seq",
-        "subtotal",
-        "discount",
-        tax.alias("tax"),
-        F.round(F.col("subtotal") - F.col("discount") + tax, 6).cast("decimal(18,6)").alias("net_amount"),
-        points.cast("bigint").alias("points"),
+    return checkouts.withColumns(
+        {
+            "tax": tax,
+            "net_amount": F.round(F.col("subtotal") - F.col("discount") + tax, 6).cast("decimal(18,6)"),
+            "points": points.cast("bigint"),
+        }
     )
 
 
+def price_sales(
+    checkouts: DataFrame, tax_rate: Decimal = TAX_RATE, tax_base: str = "gross", points_rate: Decimal = POINTS_RATE
+) -> DataFrame:
+    """Subtotal, discount, tax, net amount and loyalty points per accepted checkout."""
+    priced = with_prices(checkouts, tax_rate, tax_base, points_rate)
+    return priced.select("seq", "subtotal", "discount", "tax", "net_amount", "points")
+
+
 def _last_number_per_day(stored: DataFrame, day: Column, number_col: str, prefix_day: str) -> DataFrame:
     """Numeric suffix of the highest-id stored number per day (0 when unreadable)."""
     last = stored.filter(day.isNotNull()).groupBy(day.alias(prefix_day)).agg(
@@ -186,11 +194,15 @@ def number_per_day(
     return joined.withColumn(name, text).drop("_n", "_offset")
 
 
+def with_invoice_numbers(checkouts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Add ``invoice_no`` (``INV-yyyyMMdd-NNNN``) to accepted checkouts, keeping every column."""
+    reqs = checkouts.withColumn("day", utc_date("ts"))
+    return number_per_day(reqs, invoices, utc_date("sale_date"), "invoice_no", "INV", "invoice_no").drop("day")
+
+
 def number_invoices(checkouts: DataFrame, invoices: DataFrame) -> DataFrame:
     """Invoice numbers ``INV-yyyyMMdd-NNNN`` for accepted checkouts."""
-    reqs = checkouts.select("seq", utc_date("ts").alias("day"))
-    out = number_per_day(reqs, invoices, utc_date("sale_date"), "invoice_no", "INV", "invoice_no")
-    return out.select("seq", "invoice_no")
+    return with_invoice_numbers(checkouts.select("seq", "ts"), invoices).select("seq", "invoice_no")
 
 
 def append_rows(checkouts: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -313,23 +325,24 @@ def resolve_customer_names(events: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def accrue_loyalty(members: DataFrame, checkouts: DataFrame, priced: DataFrame) -> DataFrame:
-    """The next members table after crediting points and spend from checkouts.
+def accrue_loyalty(members: DataFrame, sales: DataFrame) -> DataFrame:
+    """The next members table after crediting points and spend from sales.
 
-    A phone that is not yet a member is enrolled at its first checkout,
-    under that sale's name (or ``Guest``), without that first sale's spend.
-    Checkouts are summed per phone before the join, so a house account used
-    on many sales is reduced map-side.
+    ``sales`` are priced checkouts (``seq``, ``ts``, ``customer_phone``,
+    ``customer_name``, ``points``, ``net_amount``).  A phone that is not yet
+    a member is enrolled at its first sale, under that sale's name (or
+    ``Guest``), without that first sale's spend.  Sales are summed per phone
+    before the join, so a house account used on many sales is reduced
+    map-side.
     """
-    sales = (
-        checkouts.filter(F.col("customer_phone") != "")
-        .select("seq", "ts", "customer_phone", "customer_name")
-        .join(priced.select("seq", "points", "net_amount"), "seq", "inner")
-    )
-    per_phone = sales.groupBy("customer_phone").agg(
-        F.sum("points").alias("_points"),
-        F.sum("net_amount").alias("_net"),
-        F.min_by(F.struct("customer_name", "net_amount", "ts"), "seq").alias("_first"),
+    per_phone = (
+        sales.filter(F.col("customer_phone") != "")
+        .groupBy("customer_phone")
+        .agg(
+            F.sum("points").alias("_points"),
+            F.sum("net_amount").alias("_net"),
+            F.min_by(F.struct("customer_name", "net_amount", "ts"), "seq").alias("_first"),
+        )
     )
     current = members.withColumn("_member", F.lit(True))
     j = current.join(per_phone, "customer_phone", "full_outer")

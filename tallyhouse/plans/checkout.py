@@ -184,8 +184,7 @@ FROM r LEFT JOIN members m ON m.customer_phone = r.customer_phone AND m.customer
 
 
 def accrue_loyalty(spark: SparkSession, root: str) -> DataFrame:
-    accepted = _accepted(spark, root)
-    return ops.accrue_loyalty(scan_table(spark, root, "members"), accepted, ops.price_sales(accepted))
+    return ops.accrue_loyalty(scan_table(spark, root, "members"), ops.with_prices(_accepted(spark, root)))
 
 
 ACCRUE_LOYALTY_SQL = f"""

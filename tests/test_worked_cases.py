@@ -100,7 +100,7 @@ def test_new_and_known_members(spark):
     known = {"cart": [{"id": 1, "quantity": 1, "total": 100.00}], "customer_phone": "0700000001",
              "customer_name": "Other"}
     accepted = checkout.accepted_checkouts(events(spark, "checkout", [one, named, known]))
-    out = {r.customer_phone: r for r in checkout.accrue_loyalty(members, accepted, checkout.price_sales(accepted)).collect()}
+    out = {r.customer_phone: r for r in checkout.accrue_loyalty(members, checkout.with_prices(accepted)).collect()}
     new = out["0799999999"]
     assert (new.customer_name, new.points, new.total_spent, new.is_new) == ("Guest", 2, D("230.840000"), True)
     old = out["0700000001"]
