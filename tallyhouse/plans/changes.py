@@ -78,3 +78,31 @@ def _violation_sql() -> str:
 
 
 CONSTRAINT_VIOLATIONS_SQL = _violation_sql()
+
+
+def _plain_decimal_sql(value: str) -> str:
+    text = f"CAST({value} AS VARCHAR)"
+    trimmed = f"(CASE WHEN contains({text}, '.') THEN rtrim({text}, '0') ELSE {text} || '.' END)"
+    return f"(CASE WHEN {value} IS NULL THEN NULL WHEN ends_with({trimmed}, '.') THEN {trimmed} || '0' ELSE {trimmed} END)"
+
+
+def _audit_sql() -> str:
+    from tallyhouse.plans.intake import ADDED_PRODUCTS_CTE
+    from tallyhouse.plans.inventory import VALID_COUNTS_CTE
+
+    return f"""
+WITH {VALID_COUNTS_CTE},
+{ADDED_PRODUCTS_CTE}
+SELECT 'SALE' AS action, id AS ref, cashier AS user, 'sales' AS table_name, invoice_no AS record_id,
+       '' AS old_value, 'Total: ' || {_plain_decimal_sql('net_amount')} AS new_value, sale_date AS at
+FROM invoices
+UNION ALL
+SELECT 'UPDATE_STOCK', seq, username, 'products', CAST(product_id AS VARCHAR), '',
+       'New quantity: ' || CAST(count AS VARCHAR), ts
+FROM valid
+UNION ALL
+SELECT 'INSERT', seq, username, 'products', name, '', 'Added product ' || name, ts FROM added
+"""
+
+
+AUDIT_ENTRIES_SQL = _audit_sql()

@@ -232,3 +232,55 @@ p AS (SELECT barcode, arg_min_null(id, id) AS id, arg_min_null(name, id) AS name
 SELECT r.seq, r.barcode, p.id IS NOT NULL AS found, p.id, p.name, p.price, p.stock
 FROM r LEFT JOIN p ON p.barcode = r.barcode
 """
+
+
+DEDUCT_STOCK_SQL = r"""
+WITH ev AS (SELECT DISTINCT ON (seq) seq, CASE WHEN json_valid(body) THEN body END AS body
+            FROM store_events WHERE kind = 'checkout'),
+c AS (
+  SELECT seq, body FROM ev
+  WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.cart') = 'ARRAY' AND json_array_length(body, '$.cart') > 0
+    AND NOT (COALESCE(json_extract_string(body, '$.payment_method'), 'Cash') = 'MPESA'
+             AND regexp_replace(COALESCE(json_extract_string(body, '$.customer_phone'), ''), '\s', '', 'g') = '')
+),
+items AS (SELECT unnest(json_extract(body, '$.cart[*]')) AS item FROM c),
+parsed AS (
+  SELECT CASE WHEN regexp_full_match(trim(json_extract_string(item, '$.id'), ' \t\n\r'), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(item, '$.id'), ' \t\n\r') AS BIGINT) END AS product_id,
+         CASE WHEN json_type(item, '$.quantity') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(item, '$.quantity') AS DOUBLE) END AS quantity
+  FROM items
+),
+sold AS (SELECT product_id, SUM(quantity) AS sold FROM parsed WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT p.id, CAST(COALESCE(s.sold, 0) AS BIGINT) AS sold, CAST(p.quantity - CAST(COALESCE(s.sold, 0) AS BIGINT) AS BIGINT) AS quantity
+FROM products p LEFT JOIN sold s ON s.product_id = p.id
+"""
+
+BUILD_CARTS_SQL = r"""
+WITH ev AS (SELECT DISTINCT ON (seq) seq, CASE WHEN json_valid(body) THEN body END AS body
+            FROM store_events WHERE kind = 'cart'),
+c AS (
+  SELECT seq,
+         CASE WHEN regexp_full_match(trim(json_extract_string(body, '$.cart_id'), ' \t\n\r'), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(body, '$.cart_id'), ' \t\n\r') AS BIGINT) END AS cart_id,
+         json_extract_string(body, '$.action') AS action,
+         CASE WHEN regexp_full_match(trim(json_extract_string(body, '$.product_id'), ' \t\n\r'), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(body, '$.product_id'), ' \t\n\r') AS BIGINT) END AS product_id,
+         TRY_CAST(json_extract_string(body, '$.price') AS DECIMAL(38,10)) AS price,
+         CASE WHEN regexp_full_match(trim(json_extract_string(body, '$.qty'), ' \t\n\r'), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(body, '$.qty'), ' \t\n\r') AS BIGINT) END AS qty
+  FROM ev WHERE json_type(body) = 'OBJECT'
+),
+rm AS (SELECT cart_id, product_id, MAX(seq) AS last_rm FROM c WHERE action = 'remove' GROUP BY 1, 2),
+adds AS (
+  SELECT c.* FROM c JOIN products p ON p.id = c.product_id
+  LEFT JOIN rm ON rm.cart_id IS NOT DISTINCT FROM c.cart_id AND rm.product_id IS NOT DISTINCT FROM c.product_id
+  WHERE c.action = 'add' AND c.qty > 0 AND c.qty <= p.quantity AND (rm.last_rm IS NULL OR c.seq > rm.last_rm)
+),
+l AS (SELECT cart_id, product_id, SUM(qty) AS quantity, arg_min_null(price, seq) AS price, MIN(seq) AS first_seq
+      FROM adds GROUP BY 1, 2)
+SELECT cart_id, product_id, CAST(quantity AS BIGINT) AS quantity, CAST(round(price, 2) AS DECIMAL(18,2)) AS price,
+       CAST(round(CAST(round(price, 2) AS DECIMAL(18,2)) * quantity, 2) AS DECIMAL(18,2)) AS total,
+       CAST(first_seq AS BIGINT) AS first_seq
+FROM l
+"""

@@ -52,3 +52,34 @@ SELECT d.id, d.invoice_no,
        CASE WHEN l.seq IS NULL THEN d.tracking_info ELSE l.tracking END AS tracking_info
 FROM deliveries d LEFT JOIN l ON l.id = d.id
 """
+
+
+ASSIGN_DELIVERIES_SQL = r"""
+WITH ev AS (SELECT DISTINCT ON (seq) seq, ts, CASE WHEN json_valid(body) THEN body END AS body
+            FROM store_events WHERE kind = 'delivery_assign'),
+r AS (
+  SELECT seq, ts, json_extract_string(body, '$.invoice_no') AS invoice_no,
+         json_extract_string(body, '$.address') AS address,
+         COALESCE(json_extract_string(body, '$.driver'), '') AS driver,
+         COALESCE(json_extract_string(body, '$.tracking'), '') AS tracking,
+         json_extract_string(body, '$.delivery_date') AS dtext
+  FROM ev WHERE json_type(body) = 'OBJECT'
+),
+w AS (
+  SELECT *, CASE WHEN dtext IS NULL THEN CAST(timezone('UTC', ts) AS DATE)
+                 WHEN regexp_full_match(dtext, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(dtext AS DATE) END AS ddate
+  FROM r WHERE invoice_no IS NOT NULL AND address IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY invoice_no ORDER BY seq DESC) = 1
+)
+SELECT d.id, d.invoice_no,
+       CASE WHEN w.seq IS NULL THEN d.delivery_address ELSE w.address END AS delivery_address,
+       CASE WHEN w.seq IS NULL THEN d.delivery_date ELSE w.ddate END AS delivery_date,
+       CASE WHEN w.seq IS NULL THEN d.status ELSE 'pending' END AS status,
+       CASE WHEN w.seq IS NULL THEN d.driver_name ELSE w.driver END AS driver_name,
+       CASE WHEN w.seq IS NULL THEN d.tracking_info ELSE w.tracking END AS tracking_info
+FROM deliveries d LEFT JOIN w ON w.invoice_no = d.invoice_no
+UNION ALL
+SELECT (SELECT COALESCE(MAX(id), 0) FROM deliveries) + ROW_NUMBER() OVER (ORDER BY seq), invoice_no, address, ddate,
+       'pending', driver, tracking
+FROM w WHERE invoice_no NOT IN (SELECT invoice_no FROM deliveries WHERE invoice_no IS NOT NULL)
+"""

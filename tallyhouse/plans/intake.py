@@ -63,3 +63,86 @@ SELECT id,
        CASE WHEN refused THEN 'refused' WHEN edited THEN 'edited' ELSE 'none' END AS change
 FROM k
 """
+
+
+def _number_sql(text: str, kind: str) -> str:
+    trimmed = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    if kind == "decimal":
+        pattern = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+        return f"CASE WHEN regexp_full_match({trimmed}, '{pattern}') THEN TRY_CAST({trimmed} AS DECIMAL(38,10)) END"
+    return f"CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+') THEN TRY_CAST({trimmed} AS BIGINT) END"
+
+
+VALIDATED_PRODUCTS_CTE = f"""
+ev AS (SELECT DISTINCT ON (seq) seq, ts, username, CASE WHEN json_valid(body) THEN body END AS body
+       FROM store_events WHERE kind = 'product_add'),
+f AS (
+  SELECT seq, ts, username, COALESCE(json_type(body) = 'OBJECT', false) AS obj,
+         json_extract_string(body, '$.name') AS name,
+         json_extract_string(body, '$.barcode') AS barcode,
+         COALESCE(json_extract_string(body, '$.category'), '') AS category,
+         COALESCE(json_extract_string(body, '$.buying_price'), '0') AS bp,
+         json_extract_string(body, '$.selling_price') AS sp,
+         COALESCE(json_extract_string(body, '$.quantity'), '0') AS q,
+         COALESCE(json_extract_string(body, '$.min_stock'), '5') AS ms,
+         COALESCE(json_extract_string(body, '$.unit'), 'pcs') AS unit,
+         COALESCE(json_extract_string(body, '$.supplier'), '') AS supplier
+  FROM ev
+),
+v AS (
+  SELECT *, {_number_sql('bp', 'decimal')} AS bpv, {_number_sql('sp', 'decimal')} AS spv,
+         {_number_sql('q', 'whole')} AS qv, {_number_sql('ms', 'whole')} AS msv
+  FROM f
+),
+r AS (
+  SELECT *, CASE WHEN NOT obj THEN 'bad_json'
+                 WHEN name IS NULL OR sp IS NULL THEN 'missing_field'
+                 WHEN bpv IS NULL THEN 'invalid_number' WHEN bpv < 0 THEN 'buying_price_negative'
+                 WHEN spv IS NULL THEN 'invalid_number' WHEN spv < 0 THEN 'selling_price_negative'
+                 WHEN qv IS NULL THEN 'invalid_number' WHEN qv < 0 THEN 'quantity_negative'
+                 WHEN msv IS NULL THEN 'invalid_number' WHEN msv < 0 THEN 'min_stock_negative' END AS reject_reason
+  FROM v
+)
+"""
+
+VALIDATE_PRODUCTS_SQL = f"""
+WITH {VALIDATED_PRODUCTS_CTE}
+SELECT seq, name,
+       CASE WHEN reject_reason IS NULL THEN barcode END AS barcode,
+       CASE WHEN reject_reason IS NULL THEN category END AS category,
+       CASE WHEN reject_reason IS NULL THEN CAST(round(bpv, 2) AS DECIMAL(18,2)) END AS buying_price,
+       CASE WHEN reject_reason IS NULL THEN CAST(round(spv, 2) AS DECIMAL(18,2)) END AS selling_price,
+       CASE WHEN reject_reason IS NULL THEN qv END AS quantity,
+       CASE WHEN reject_reason IS NULL THEN msv END AS min_stock,
+       CASE WHEN reject_reason IS NULL THEN unit END AS unit,
+       CASE WHEN reject_reason IS NULL THEN supplier END AS supplier,
+       reject_reason
+FROM r
+"""
+
+ADDED_PRODUCTS_CTE = f"""
+{VALIDATED_PRODUCTS_CTE},
+acc AS (SELECT * FROM r WHERE reject_reason IS NULL),
+firsts AS (SELECT barcode, MIN(seq) AS first_seq FROM acc WHERE barcode IS NOT NULL AND barcode <> '' GROUP BY barcode),
+chk AS (
+  SELECT acc.*, barcode IS NOT NULL AND barcode <> ''
+                AND (barcode IN (SELECT barcode FROM products WHERE barcode IS NOT NULL)
+                     OR seq > (SELECT first_seq FROM firsts WHERE firsts.barcode = acc.barcode)) AS dup
+  FROM acc
+),
+added AS (
+  SELECT *, (SELECT COALESCE(MAX(id), 0) FROM products) + ROW_NUMBER() OVER (ORDER BY seq) AS id
+  FROM chk WHERE NOT dup
+)
+"""
+
+ADD_PRODUCTS_SQL = f"""
+WITH {ADDED_PRODUCTS_CTE}
+SELECT id, seq,
+       CASE WHEN barcode IS NULL OR barcode = '' THEN '890' || lpad(CAST(id AS VARCHAR), 10, '0') ELSE barcode END
+         AS barcode,
+       name, category, CAST(round(bpv, 2) AS DECIMAL(18,2)) AS buying_price,
+       CAST(round(spv, 2) AS DECIMAL(18,2)) AS selling_price, qv AS quantity, msv AS min_stock, unit, supplier,
+       ts AS created_at
+FROM added
+"""

@@ -24,17 +24,17 @@ def invalid_stock_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 VALID_COUNTS_CTE = """
-ev AS (SELECT DISTINCT ON (seq) seq, ts, username, CASE WHEN json_valid(body) THEN body END AS body
+count_ev AS (SELECT DISTINCT ON (seq) seq, ts, username, CASE WHEN json_valid(body) THEN body END AS body
        FROM store_events WHERE kind = 'stock_count'),
-f AS (
+count_fields AS (
   SELECT seq, ts, username,
          trim(json_extract_string(body, '$.product_id'), ' \t\n\r') AS pid_text,
          trim(json_extract_string(body, '$.quantity'), ' \t\n\r') AS qty_text
-  FROM ev WHERE json_type(body) = 'OBJECT'
+  FROM count_ev WHERE json_type(body) = 'OBJECT'
 ),
 valid AS (
   SELECT seq, ts, username, CAST(pid_text AS BIGINT) AS product_id, CAST(qty_text AS BIGINT) AS count
-  FROM f
+  FROM count_fields
   WHERE regexp_full_match(pid_text, '[+-]?[0-9]+') AND regexp_full_match(qty_text, '[+-]?[0-9]+')
     AND TRY_CAST(pid_text AS BIGINT) IS NOT NULL AND TRY_CAST(qty_text AS BIGINT) >= 0
 )

@@ -130,3 +130,23 @@ FROM qq LEFT JOIN off ON off.day = qq.day
 """
 
 NUMBER_QUOTATIONS_SQL = f"SELECT seq, quote_no FROM ({CREATE_QUOTATIONS_SQL})"
+
+
+QUOTATION_LINES_SQL = r"""
+WITH q AS (SELECT id, quote_no, items_json FROM quotations
+           WHERE json_valid(items_json) AND json_type(items_json) = 'ARRAY'),
+i AS (
+  SELECT q.id, q.quote_no, u.pos - 1 AS pos, u.item
+  FROM q, LATERAL (SELECT unnest(json_extract(q.items_json, '$[*]')) AS item,
+                          generate_subscripts(json_extract(q.items_json, '$[*]'), 1) AS pos) u
+)
+SELECT id AS quotation_id, quote_no, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN regexp_full_match(trim(json_extract_string(item, '$.id'), ' \t\n\r'), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(json_extract_string(item, '$.id'), ' \t\n\r') AS BIGINT) END AS product_id,
+       json_extract_string(item, '$.name') AS name,
+       CAST(round(CAST(json_extract_string(item, '$.price') AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS price,
+       TRY_CAST(json_extract(item, '$.qty') AS BIGINT) AS qty,
+       CAST(round(CAST(round(CAST(json_extract_string(item, '$.price') AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))
+                  * TRY_CAST(json_extract(item, '$.qty') AS BIGINT), 2) AS DECIMAL(18,2)) AS line_total
+FROM i
+"""

@@ -278,3 +278,15 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY sale_date DESC NULLS LAST, id DESC) AS I
        invoice_no, customer_name, net_amount, payment_method, sale_date
 FROM invoices ORDER BY sale_date DESC NULLS LAST, id DESC LIMIT 100
 """
+
+
+CHART_SERIES_SQL = f"""
+WITH t AS ({SALES_TREND_SQL}), c AS ({TOP_CATEGORIES_SQL})
+SELECT 'trend' AS series,
+       COALESCE((SELECT list(strftime(day, '%Y-%m-%d') ORDER BY day) FROM t), []) AS labels,
+       COALESCE((SELECT list(CAST(net_total AS DECIMAL(38,6)) ORDER BY day) FROM t), []) AS "values"
+UNION ALL
+SELECT 'categories',
+       COALESCE((SELECT list(category ORDER BY rank) FROM c), []),
+       COALESCE((SELECT list(CAST(revenue AS DECIMAL(38,6)) ORDER BY rank) FROM c), [])
+"""
