@@ -98,9 +98,3 @@ SELECT p.id, CAST(COALESCE(b.returned, 0) AS BIGINT) AS returned,
        CAST(p.quantity + COALESCE(b.returned, 0) AS BIGINT) AS quantity
 FROM products p LEFT JOIN b ON b.product_id = p.id
 """
-
-
-def deduct_stock(spark: SparkSession, root: str) -> DataFrame:
-    from tallyhouse.operators.checkout import deduct_stock as deduct
-
-    return deduct(scan_events(spark, root, "store_events", "checkout"), scan_table(spark, root, "products"))

@@ -36,3 +36,70 @@ def reprint_receipts(spark: SparkSession, root: str, currency: str = ops.CURRENC
 
 def till_receipts(spark: SparkSession, root: str, currency: str = ops.CURRENCY) -> DataFrame:
     return ops.till_receipts(scan_table(spark, root, "invoices"), scan_table(spark, root, "invoice_lines"), currency)
+
+
+def _plain(value: str) -> str:
+    """DuckDB text of a decimal without trailing zeros, keeping one decimal digit."""
+    text = f"CAST({value} AS VARCHAR)"
+    trimmed = f"(CASE WHEN contains({text}, '.') THEN rtrim({text}, '0') ELSE {text} || '.' END)"
+    return f"(CASE WHEN {value} IS NULL THEN 'None' WHEN ends_with({trimmed}, '.') THEN {trimmed} || '0' ELSE {trimmed} END)"
+
+
+def _two(value: str) -> str:
+    """DuckDB text of an amount rounded half up to exactly two decimals."""
+    return f"COALESCE(CAST(CAST(round({value}, 2) AS DECIMAL(38,2)) AS VARCHAR), 'None')"
+
+
+def _none(value: str) -> str:
+    return f"COALESCE(CAST({value} AS VARCHAR), 'None')"
+
+
+_HEADER = ops.RECEIPT_HEADER.replace("'", "''")
+_FOOTER = ops.RECEIPT_FOOTER.replace("'", "''").replace("\n", "' || chr(10) || '")
+_RULE = "-" * 32
+
+REPRINT_RECEIPTS_SQL = f"""
+WITH l AS (
+  SELECT invoice_no,
+         string_agg({_none('product_name')} || ' x' || {_none('quantity')} || ' @ Ksh ' || {_plain('unit_price')}
+                    || ' = Ksh ' || {_plain('total')}, chr(10) ORDER BY id) AS items
+  FROM invoice_lines GROUP BY invoice_no
+)
+SELECT i.id, concat_ws(chr(10),
+  '{_HEADER}',
+  'Invoice: ' || {_none('i.invoice_no')},
+  'Customer: ' || {_none('i.customer_name')} || ' (' || {_none('i.customer_phone')} || ')',
+  'Date: ' || COALESCE(strftime(timezone('UTC', i.sale_date), '%Y-%m-%d %H:%M:%S'), 'None'),
+  'Cashier: ' || {_none('i.cashier')},
+  '{_RULE}', l.items, '{_RULE}',
+  'Subtotal: Ksh ' || {_plain('i.total_amount')},
+  'Discount: Ksh ' || {_plain('i.discount')},
+  'Tax: Ksh ' || {_plain('i.tax')},
+  'Total: Ksh ' || {_plain('i.net_amount')},
+  'Payment: ' || {_none('i.payment_method')},
+  '{_FOOTER}') AS receipt
+FROM invoices i LEFT JOIN l ON l.invoice_no = i.invoice_no
+"""
+
+TILL_RECEIPTS_SQL = f"""
+WITH l AS (
+  SELECT invoice_no,
+         string_agg({_none('product_name')} || ' x' || {_none('quantity')} || ' @ Ksh ' || {_two('unit_price')}
+                    || ' = Ksh ' || {_two('unit_price * quantity')}, chr(10) ORDER BY id) AS items
+  FROM invoice_lines GROUP BY invoice_no
+)
+SELECT i.id, concat_ws(chr(10),
+  '{_HEADER}',
+  'Invoice: ' || {_none('i.invoice_no')},
+  'Cashier: ' || {_none('i.cashier')},
+  'Customer: ' || CASE WHEN COALESCE(i.customer_name, '') = '' THEN 'Walk-in' ELSE i.customer_name END
+    || ' (' || CASE WHEN COALESCE(i.customer_phone, '') = '' THEN '—' ELSE i.customer_phone END || ')',
+  'Payment: ' || {_none('i.payment_method')},
+  l.items,
+  'Subtotal: Ksh ' || {_two('i.total_amount')},
+  'Discount: -Ksh ' || {_two('i.discount')},
+  'Tax (16%): Ksh ' || {_two('0.16 * (i.total_amount - i.discount)')},
+  'TOTAL: Ksh ' || {_two('i.net_amount')},
+  '{_FOOTER}') AS receipt
+FROM invoices i LEFT JOIN l ON l.invoice_no = i.invoice_no
+"""
