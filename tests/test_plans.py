@@ -8,7 +8,10 @@ import pytest
 import tallyhouse.plans
 from tests.conftest import data_root
 
-WRITING_JOBS = {"load_store_tables", "snapshot_tables", "stream_daily_sales", "stream_stock_alerts"}
+WRITING_JOBS = {
+    "load_store_tables", "snapshot_tables", "stream_daily_sales", "stream_stock_alerts", "stream_checkouts",
+    "post_checkouts",
+}
 
 
 def _jobs():
@@ -18,7 +21,7 @@ def _jobs():
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
-                    and name not in WRITING_JOBS):
+                    and name not in WRITING_JOBS and not name.startswith(("apply_", "write_"))):
                 jobs.append(pytest.param(fn, id=f"{info.name}.{name}"))
     return jobs
 
