@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.joins import null_safe_join, attach_scalars
 from tallyhouse.functions.numbers import WIDE_DECIMAL, parse_whole, strip_ws
-from tallyhouse.functions.ranking import assign_ids, ordered_position, seq_chunk
+from tallyhouse.functions.ranking import assign_ids
+from tallyhouse.operators.numbering import number_per_day
 from tallyhouse.functions.requests import (
     CART_IS_ARRAY_FIELDS,
     CHECKOUT_AMOUNT_FIELDS,
@@ -164,36 +165,6 @@ def price_sales(
     return priced.select("seq", "subtotal", "discount", "tax", "net_amount", "points")
 
 
-def _last_number_per_day(stored: DataFrame, day: Column, number_col: str, prefix_day: str) -> DataFrame:
-    """Numeric suffix of the highest-id stored number per day (0 when unreadable)."""
-    last = stored.filter(day.isNotNull()).groupBy(day.alias(prefix_day)).agg(
-        F.max_by(number_col, "id").alias("_last_no")
-    )
-    return last.select(
-        prefix_day, F.coalesce(parse_whole(F.substring_index("_last_no", "-", -1)), F.lit(0)).alias("_offset")
-    )
-
-
-def number_per_day(
-    requests: DataFrame, stored: DataFrame, stored_day: Column, stored_number: str, prefix: str, name: str
-) -> DataFrame:
-    """Gapless ``PREFIX-yyyyMMdd-NNNN`` numbers per UTC day in ``seq`` order.
-
-    Numbering continues after the suffix of the day's highest-id stored
-    number.  ``requests`` needs ``seq`` and ``day``.
-    """
-    offsets = _last_number_per_day(stored, stored_day, stored_number, "day")
-    numbered = ordered_position(
-        requests, [F.col("seq").asc()], [(seq_chunk("seq"), "asc")], name="_n", partition=["day"]
-    )
-    joined = numbered.join(offsets, "day", "left")
-    n = F.col("_n") + F.coalesce(F.col("_offset"), F.lit(0))
-    text = F.concat(
-        F.lit(prefix + "-"), F.date_format("day", "yyyyMMdd"), F.lit("-"), F.format_string("%04d", n)
-    )
-    return joined.withColumn(name, text).drop("_n", "_offset")
-
-
 def with_invoice_numbers(checkouts: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add ``invoice_no`` (``INV-yyyyMMdd-NNNN``) to accepted checkouts, keeping every column."""
     reqs = checkouts.withColumn("day", utc_date("ts"))

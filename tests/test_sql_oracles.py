@@ -1,7 +1,6 @@
 """Each job with SQL beside it returns what DuckDB returns for that SQL."""
 
 import importlib
-import os
 import pkgutil
 
 import pytest
