@@ -139,9 +139,16 @@ def with_prices(
     Tax is on the gross subtotal (``tax_base='gross'``, what the store
     stores) or on the subtotal after discount (``'discounted'``).  Points
     are 1% of the subtotal truncated toward zero, and none without a phone.
+    Checkouts that carry a ``discount_pct`` column instead of an amount, as
+    the till's percentage field does, get ``discount = subtotal × pct / 100``
+    rounded half up to six places.
     """
     if tax_base not in ("gross", "discounted"):
         raise ValueError(f"unknown tax base: {tax_base!r}")
+    if "discount_pct" in checkouts.columns:
+        from_pct = F.round(F.col("subtotal") * F.col("discount_pct") / F.lit(100), 6)
+        amount = F.col("discount") if "discount" in checkouts.columns else F.lit(None)
+        checkouts = checkouts.withColumn("discount", F.coalesce(amount, from_pct).cast("decimal(18,6)"))
     rate = F.lit(Decimal(str(tax_rate)))
     base = F.col("subtotal") if tax_base == "gross" else F.col("subtotal") - F.col("discount")
     tax = F.round(rate * base, 6).cast("decimal(18,6)")

@@ -31,8 +31,15 @@ def search_invoices(invoices: DataFrame, term: str) -> DataFrame:
     )
 
 
-def invoice_details(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every invoice with each of its lines; invoices without lines keep one row."""
+def invoice_details(invoices: DataFrame, lines: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """Every invoice with each of its lines; invoices without lines keep one row.
+
+    ``requested`` (a column ``invoice_no``) limits the result to those
+    invoice numbers, as a batch of look-ups; ``missing_invoices`` lists the
+    requested numbers that match nothing.
+    """
+    if requested is not None:
+        invoices = invoices.join(requested.select("invoice_no").distinct(), "invoice_no", "left_semi")
     header = invoices.select(
         F.col("id").alias("invoice_id"), "invoice_no", "customer_name", "customer_phone", "sale_date",
         "total_amount", "discount", "tax", "net_amount", "payment_method", "cashier",
@@ -47,6 +54,11 @@ def invoice_details(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def missing_invoices(requested: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Requested invoice numbers that match no invoice."""
+    return requested.select("invoice_no").distinct().join(invoices.select("invoice_no"), "invoice_no", "left_anti")
+
+
 def _receipt_lines(lines: DataFrame, render: Column) -> DataFrame:
     """Rendered item lines per invoice number, in line-id order.
 
