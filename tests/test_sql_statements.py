@@ -7,7 +7,7 @@ import pytest
 
 import tallyhouse.plans
 from tests.conftest import data_root
-from tests.oracle import duck, spark_rows, sql_columns, sql_rows
+from tests.sql_compare import duck, spark_rows, sql_columns, sql_rows
 
 
 def _pairs():

@@ -10,7 +10,7 @@ from tallyhouse.plans.streams import STREAM_DAILY_SALES_SQL, STREAM_STOCK_ALERTS
 from tallyhouse.sources.tables import scan_table
 from tallyhouse.streaming import daily_sales, stock_alerts
 from tests.conftest import data_root
-from tests.oracle import duck, spark_rows, sql_rows
+from tests.sql_compare import duck, spark_rows, sql_rows
 
 
 def _split(spark, df, order, parts, folder):
