@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.numbers import plain_decimal_text
 
+# Currency code in price labels.
 CURRENCY = "Ksh"
 
 # Tax rules as configured for the store: (name, rate, categories), in order.

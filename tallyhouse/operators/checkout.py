@@ -28,6 +28,8 @@ from tallyhouse.functions.requests import (
     parse_body,
 )
 
+# Store rules: 16% tax, 1 loyalty point per 100 of subtotal, Cash when no
+# payment method is sent, and the mobile-money method that needs a phone.
 TAX_RATE = Decimal("0.16")
 POINTS_RATE = Decimal("0.01")
 DEFAULT_PAYMENT = "Cash"

@@ -9,6 +9,8 @@ from tallyhouse.functions.dates import utc_text
 from tallyhouse.functions.numbers import plain_decimal_text, two_places_text
 from tallyhouse.functions.text import like_contains_pattern, or_none
 
+# Receipt defaults: currency code, header and footer lines, the 32-dash
+# separator and the rate the till prints tax at.
 CURRENCY = "Ksh"
 RECEIPT_HEADER = "Your Trusted Store"
 RECEIPT_FOOTER = "Thank you for shopping with us!\nVisit again!"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import as_date, on_utc_days, utc_date
 from tallyhouse.functions.joins import attach_scalars
 
+# Daily sales target shown on the dashboard.
 DAILY_TARGET = 100000
 
 
