@@ -6,7 +6,7 @@ import datetime as _dt
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,42 +21,35 @@ def key_status(df: DataFrame, table: str) -> DataFrame:
     lowest key keeps it.  Rows that tie on the key as well keep it only if
     they are identical copies, and then only one copy does; in event tables
     the other copies are ``repeat``.  Nulls never collide.
+
+    Identical rows are first folded into one row with a copy count (a
+    map-side combined aggregate, so a row repeated very often never lands
+    whole in one task); the verdicts are taken on distinct rows and each is
+    expanded back to its copies at the end.
     """
     key = key_column(table)
     cols = df.columns
-    # number identical copies 1, 2, ...; copy groups are small
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    rows = df.withColumn("_copy", copy_no)
-    loses = []
-    copies = []
+    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    keeps_all = F.lit(True)
     for i, col in enumerate((key, *UNIQUE_COLUMNS.get(table, ()))):
-        valued = rows.filter(F.col(col).isNotNull())
+        valued = rows.filter(F.col(col).isNotNull()).select(col, key)
         low = valued.groupBy(col).agg(F.min(key).alias(f"_low{i}"))
-        at_low = valued.join(low, col, "inner").filter(F.col(key).eqNullSafe(F.col(f"_low{i}")))
-        variants = at_low.groupBy(col).agg(
-            F.min(key).alias(f"_low{i}"), F.count_distinct(F.struct(*cols)).alias(f"_variants{i}")
-        )
+        # distinct rows holding the lowest key for the value: one means a plain keeper
+        at_low = valued.join(low, col).filter(F.col(key) == F.col(f"_low{i}"))
+        variants = at_low.groupBy(col).agg(F.min(key).alias(f"_low{i}"), F.count(F.lit(1)).alias(f"_variants{i}"))
         rows = rows.join(variants, col, "left")
-        keeps = (
-            F.col(col).isNull()
-            | (F.col(key).eqNullSafe(F.col(f"_low{i}")) & (F.col(f"_variants{i}") == 1) & (F.col("_copy") == 1))
+        keeps = F.col(col).isNull() | ((F.col(key) == F.col(f"_low{i}")) & (F.col(f"_variants{i}") == 1))
+        keeps_all = keeps_all & F.coalesce(keeps, F.lit(False))
+    copy_status = "repeat" if table in EVENT_TABLES else "duplicate_key"
+    statuses = (
+        F.when(F.col(key).isNull(), F.array_repeat(F.lit("null_key"), F.col("_copies").cast("int")))
+        .when(
+            keeps_all,
+            F.concat(F.array(F.lit("clean")), F.array_repeat(F.lit(copy_status), (F.col("_copies") - 1).cast("int"))),
         )
-        loses.append(~keeps)
-        copies.append(F.col(key).eqNullSafe(F.col(f"_low{i}")) & (F.col(f"_variants{i}") == 1))
-    lost = F.lit(False)
-    for c in loses:
-        lost = lost | c
-    only_copy = F.lit(True)
-    for c in copies:
-        only_copy = only_copy & c
-    repeat = F.lit(table in EVENT_TABLES) & only_copy
-    status = (
-        F.when(F.col(key).isNull(), F.lit("null_key"))
-        .when(lost & repeat, F.lit("repeat"))
-        .when(lost, F.lit("duplicate_key"))
-        .otherwise(F.lit("clean"))
+        .otherwise(F.array_repeat(F.lit("duplicate_key"), F.col("_copies").cast("int")))
     )
-    return rows.withColumn("key_status", status).select(*cols, "key_status")
+    return rows.select(*cols, F.explode(statuses).alias("key_status"))
 
 
 def load_store_tables(

@@ -261,3 +261,26 @@ def test_leaderboard_positions_are_gapless(spark):
     assert ranks == list(range(1, 51))
     first = customers.loyalty_leaderboard(members).filter("rank = 1").collect()[0]
     assert (first.points, first.customer_phone) == (3, "0700000003")
+
+
+def test_key_checks_keep_one_holder_per_key(spark):
+    from tallyhouse.sources.maintenance import key_status
+
+    products = table(spark, "products", [
+        {"id": 1, "barcode": "A", "name": "x", "selling_price": D("1")},
+        {"id": 1, "barcode": "A", "name": "x", "selling_price": D("1")},   # identical copy
+        {"id": 2, "barcode": "A", "name": "y", "selling_price": D("1")},   # loses the barcode to id 1
+        {"id": 3, "barcode": None, "name": "z", "selling_price": D("1")},
+        {"id": 4, "barcode": "B", "name": "p", "selling_price": D("1")},
+        {"id": 4, "barcode": "C", "name": "q", "selling_price": D("1")},   # same id, different row
+        {"id": None, "barcode": "D", "name": "r", "selling_price": D("1")},
+    ])
+    got = sorted((r.id, r.barcode, r.key_status) for r in key_status(products, "products").collect())
+    assert got == sorted([
+        (1, "A", "clean"), (1, "A", "duplicate_key"), (2, "A", "duplicate_key"), (3, None, "clean"),
+        (4, "B", "duplicate_key"), (4, "C", "duplicate_key"), (None, "D", "null_key"),
+    ])
+    ev = events(spark, "scan", [{"barcode": "A"}, {"barcode": "B"}])
+    copies = ev.unionByName(ev.filter("seq = 1"))
+    statuses = sorted((r.seq, r.key_status) for r in key_status(copies, "store_events").collect())
+    assert statuses == [(1, "clean"), (1, "repeat"), (2, "clean")]
