@@ -275,11 +275,11 @@ def test_key_checks_keep_one_holder_per_key(spark):
         {"id": 4, "barcode": "C", "name": "q", "selling_price": D("1")},   # same id, different row
         {"id": None, "barcode": "D", "name": "r", "selling_price": D("1")},
     ])
-    got = sorted((r.id, r.barcode, r.key_status) for r in key_status(products, "products").collect())
+    got = sorted(((r.id, r.barcode, r.key_status) for r in key_status(products, "products").collect()), key=repr)
     assert got == sorted([
         (1, "A", "clean"), (1, "A", "duplicate_key"), (2, "A", "duplicate_key"), (3, None, "clean"),
         (4, "B", "duplicate_key"), (4, "C", "duplicate_key"), (None, "D", "null_key"),
-    ])
+    ], key=repr)
     ev = events(spark, "scan", [{"barcode": "A"}, {"barcode": "B"}])
     copies = ev.unionByName(ev.filter("seq = 1"))
     statuses = sorted((r.seq, r.key_status) for r in key_status(copies, "store_events").collect())
