@@ -39,9 +39,16 @@ def ordered_position(
 
     ``chunk`` lists ``(expression, direction)`` pairs, direction being one of
     ``asc``, ``desc``, ``asc_nulls_last`` or ``desc_nulls_last``.  They must
-    form a prefix of the sort order, so that each chunk is a contiguous run
-    of it.  ``partition`` restarts the numbering per group.  ``order`` must
-    be a total order within each group for the numbers to be repeatable.
+    form a prefix of the sort order, coarse to fine, so that each chunk is a
+    contiguous run of it.  ``partition`` restarts the numbering per group.
+    ``order`` must be a total order within each group for the numbers to be
+    repeatable.
+
+    Rows are numbered within their finest chunk.  The offset of a chunk is
+    the sum, level by level, of the rows in earlier chunks that share its
+    coarser levels; each level's running sum is windowed within its parent
+    chunk, so with a few levels no single task sees more than one parent's
+    children.
     """
     names = [f"_chunk{i}" for i in range(len(chunk))]
     tagged = df.select("*", *[expr.alias(n) for (expr, _), n in zip(chunk, names)])
@@ -51,9 +58,20 @@ def ordered_position(
     numbered = tagged.withColumn("_in_chunk", F.row_number().over(within))
     # counted from the numbered rows, so both branches share one shuffle of the input
     counts = numbered.groupBy(*keys).agg(F.max("_in_chunk").alias("_chunk_rows"))
-    chunk_order = [getattr(F.col(n), direction)() for (_, direction), n in zip(chunk, names)]
-    before = Window.partitionBy(*partition).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_chunk_offset"))
+    offsets = counts.select(*keys, F.lit(0).cast("bigint").alias("_chunk_offset"))
+    for level, ((_, direction), n) in enumerate(zip(chunk, names)):
+        parent = list(partition) + names[:level]
+        here = parent + [n]
+        level_rows = counts.groupBy(*here).agg(F.sum("_chunk_rows").alias("_level_rows"))
+        before = Window.partitionBy(*parent).orderBy(getattr(F.col(n), direction)()).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        level_offsets = level_rows.select(
+            *here, F.coalesce(F.sum("_level_rows").over(before), F.lit(0)).alias("_level_offset")
+        )
+        offsets = null_safe_join(offsets, level_offsets, here, "inner").select(
+            *keys, (F.col("_chunk_offset") + F.col("_level_offset")).alias("_chunk_offset")
+        )
     renamed = offsets.select(*[F.col(k).alias(f"_off_{k}") for k in keys], "_chunk_offset")
     # null-safe: a null group or chunk value is a group like any other
     cond = [numbered[k].eqNullSafe(renamed[f"_off_{k}"]) for k in keys]

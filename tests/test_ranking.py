@@ -48,3 +48,24 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert sorted(a) == sorted(b)
     assert sorted(r.id for r in a) == list(range(11, 17))
     assert dict((r.seq, r.id) for r in a)[2] == 11
+
+
+NAMES = st.lists(
+    st.tuples(st.sampled_from(["Guest", "Ann", "Anna", "Bo", "", None]), st.integers(0, 99)),
+    min_size=0, max_size=40, unique_by=lambda t: t[1],
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=NAMES)
+def test_nested_chunks_match_row_number(spark, rows):
+    df = spark.createDataFrame([(n, f"07{p:08d}") for n, p in rows], "name string, phone string")
+    order = [F.col("name").asc_nulls_last(), F.col("phone").asc()]
+    chunk = [
+        (F.substring("name", 1, 1), "asc_nulls_last"),
+        (F.col("name"), "asc_nulls_last"),
+        (F.substring("phone", 1, 9), "asc"),
+    ]
+    got = ordered_position(df, order, chunk)
+    want = df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(got.select("phone", "position").collect()) == sorted(want.select("phone", "position").collect())
