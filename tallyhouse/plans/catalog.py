@@ -13,6 +13,7 @@ def _products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def low_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Products at or below their own minimum stock level."""
     return ops.low_stock(_products(spark, root))
 
 
@@ -20,6 +21,7 @@ LOW_STOCK_SQL = "SELECT id, name, quantity, min_stock FROM products WHERE quanti
 
 
 def sellable_products(spark: SparkSession, root: str) -> DataFrame:
+    """The till's product list: products in stock, by name then id."""
     return ops.sellable_products(_products(spark, root))
 
 
@@ -29,6 +31,7 @@ SELECT id, name, selling_price, quantity, category FROM products WHERE quantity
 
 
 def products_in_category(spark: SparkSession, root: str, category: str = "all") -> DataFrame:
+    """Products in stock in one category, or all of them with ``'all'``."""
     return ops.products_in_category(_products(spark, root), category)
 
 
@@ -36,6 +39,7 @@ PRODUCTS_IN_CATEGORY_SQL = "SELECT id, name, selling_price, quantity, category F
 
 
 def search_products(spark: SparkSession, root: str, term: str = "beans", on: str = "name") -> DataFrame:
+    """Case-insensitive literal search over names in stock, or over price labels."""
     return ops.search_products(_products(spark, root), term, on)
 
 
@@ -46,6 +50,7 @@ WHERE quantity > 0 AND strpos(lower(name), 'beans') > 0
 
 
 def inventory_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every product with every column except the creation time."""
     return ops.inventory_list(_products(spark, root))
 
 
@@ -55,6 +60,7 @@ SELECT id, barcode, name, category, buying_price, selling_price, quantity, min_s
 
 
 def product_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The till's category buttons, in order of first appearance by product name."""
     return ops.product_categories(_products(spark, root))
 
 
@@ -66,6 +72,7 @@ FROM products WHERE quantity > 0 AND category IS NOT NULL GROUP BY category
 
 
 def category_tax_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Tax rate of each product from the first configured rule listing its category."""
     return ops.category_tax_rates(_products(spark, root))
 
 
@@ -79,6 +86,7 @@ FROM products
 
 
 def supplier_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers with their contact details."""
     return ops.supplier_directory(scan_table(spark, root, "suppliers"))
 
 
@@ -86,6 +94,7 @@ SUPPLIER_DIRECTORY_SQL = "SELECT id, name, contact_person, phone, email, address
 
 
 def staff_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Staff accounts without credentials."""
     return ops.staff_directory(scan_table(spark, root, "staff"))
 
 
@@ -93,6 +102,7 @@ STAFF_DIRECTORY_SQL = "SELECT id, username, role, full_name FROM staff"
 
 
 def opening_movements(spark: SparkSession, root: str) -> DataFrame:
+    """One opening stock-in movement per product, by the system user."""
     return ops.opening_movements(_products(spark, root))
 
 

@@ -13,6 +13,7 @@ from tallyhouse.sources.tables import scan_events, scan_table
 
 
 def audit_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows for every sale, accepted stock count and added product."""
     products = scan_table(spark, root, "products")
     counts = stock_count_requests(scan_events(spark, root, "store_events", "stock_count")).filter(
         F.col("reject_reason").isNull()
@@ -29,6 +30,7 @@ def _delete_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each requested (table, id) deletion and whether that row existed."""
     tables = {name: scan_table(spark, root, name) for name in ops.DELETABLE}
     return ops.delete_by_key(_delete_requests(spark, root), tables)
 
@@ -56,6 +58,7 @@ FROM r
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per table and rule that break a key, unique or not-null rule."""
     names = [t for t in STORE_TABLES if t not in ("stock_events", "store_events")]
     return ops.constraint_violations({t: scan_table(spark, root, t) for t in names})
 

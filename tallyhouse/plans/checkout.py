@@ -19,6 +19,7 @@ def _accepted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout requests read into sale headers, or refused with a reason."""
     return ops.parse_checkouts(_checkout_events(spark, root))
 
 
@@ -83,6 +84,7 @@ FROM parsed
 
 
 def price_sales(spark: SparkSession, root: str, tax_rate: Decimal = ops.TAX_RATE, tax_base: str = "gross") -> DataFrame:
+    """Subtotal, discount, tax, net amount and loyalty points of each accepted checkout."""
     return ops.price_sales(_accepted(spark, root), tax_rate, tax_base)
 
 
@@ -97,6 +99,7 @@ FROM accepted
 
 
 def number_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice numbers for accepted checkouts, per day in arrival order."""
     return ops.number_invoices(_accepted(spark, root), scan_table(spark, root, "invoices"))
 
 
@@ -122,6 +125,7 @@ FROM n LEFT JOIN off USING (day)
 
 
 def append_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice ids and column defaults for accepted checkouts, above the stored maximum."""
     return ops.append_rows(_accepted(spark, root), scan_table(spark, root, "invoices"))
 
 
@@ -135,6 +139,7 @@ FROM accepted
 
 
 def attribute_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Each accepted checkout's seller role, shift and display name, or why it is refused."""
     return ops.attribute_shifts(
         _accepted(spark, root), scan_table(spark, root, "staff"), scan_table(spark, root, "shifts")
     )
@@ -161,10 +166,12 @@ FROM s LEFT JOIN best ON best.seq = s.seq
 
 
 def deduct_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Product stock after subtracting what counted checkouts sold."""
     return ops.deduct_stock(_checkout_events(spark, root), scan_table(spark, root, "products"))
 
 
 def resolve_customer_names(spark: SparkSession, root: str) -> DataFrame:
+    """The customer name the till shows: a member's name replaces the entered one."""
     return ops.resolve_customer_names(_checkout_events(spark, root), scan_table(spark, root, "members"))
 
 
@@ -184,6 +191,7 @@ FROM r LEFT JOIN members m ON m.customer_phone = r.customer_phone AND m.customer
 
 
 def accrue_loyalty(spark: SparkSession, root: str) -> DataFrame:
+    """The next members table after crediting points and spend from accepted checkouts."""
     return ops.accrue_loyalty(scan_table(spark, root, "members"), ops.with_prices(_accepted(spark, root)))
 
 
@@ -214,11 +222,13 @@ FROM members m FULL OUTER JOIN per ON per.customer_phone = m.customer_phone
 
 
 def build_carts(spark: SparkSession, root: str, check_stock: bool = True) -> DataFrame:
+    """Cart lines from add and remove requests, each add checked against stock."""
     carts = ops.cart_events(scan_events(spark, root, "store_events", "cart"))
     return ops.build_carts(carts, scan_table(spark, root, "products"), check_stock)
 
 
 def resolve_barcodes(spark: SparkSession, root: str) -> DataFrame:
+    """Scanned barcodes looked up among products in stock."""
     return ops.resolve_barcodes(scan_events(spark, root, "store_events", "scan"), scan_table(spark, root, "products"))
 
 

@@ -9,6 +9,7 @@ from tallyhouse.sources.tables import scan_events, scan_table
 
 
 def loyalty_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Members ranked by points, then phone."""
     return ops.loyalty_leaderboard(scan_table(spark, root, "members"))
 
 
@@ -20,6 +21,7 @@ FROM members
 
 
 def member_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Members positioned by name, then phone, for the till's picker."""
     return ops.member_directory(scan_table(spark, root, "members"))
 
 
@@ -36,6 +38,7 @@ def _registrations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_members(spark: SparkSession, root: str) -> DataFrame:
+    """The next members table after registrations: the latest per phone wins, with a zero balance."""
     return ops.register_members(scan_table(spark, root, "members"), _registrations(spark, root))
 
 
@@ -60,6 +63,7 @@ SELECT phone, name, CAST(0 AS BIGINT), 'Bronze', CAST(0 AS DECIMAL(18,6)), ts FR
 
 
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Members added by registrations under phones not yet taken; the first request wins."""
     return ops.new_members(scan_table(spark, root, "members"), _registrations(spark, root))
 
 

@@ -9,6 +9,7 @@ from tallyhouse.sources.tables import scan_events, scan_table
 
 
 def delivery_board(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery with its invoice's customer name, latest delivery date first."""
     return ops.delivery_board(scan_table(spark, root, "deliveries"), scan_table(spark, root, "invoices"))
 
 
@@ -21,11 +22,13 @@ FROM deliveries d LEFT JOIN n ON n.invoice_no = d.invoice_no
 
 
 def assign_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The next deliveries table after assignment requests, upserted by invoice number."""
     reqs = ops.assignment_requests(scan_events(spark, root, "store_events", "delivery_assign"))
     return ops.assign_deliveries(scan_table(spark, root, "deliveries"), reqs)
 
 
 def update_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The next deliveries table after edit requests, by delivery id."""
     reqs = ops.update_requests(scan_events(spark, root, "store_events", "delivery_update"))
     return ops.update_deliveries(scan_table(spark, root, "deliveries"), reqs)
 

@@ -9,6 +9,7 @@ from tallyhouse.sources.tables import scan_events, scan_table
 
 
 def expense_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every expense as stored, newest first."""
     return ops.expense_ledger(scan_table(spark, root, "expenses"))
 
 
@@ -20,6 +21,7 @@ def _expense_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """Expense requests checked, stamped with their date and user, or refused."""
     return _expense_requests(spark, root)
 
 

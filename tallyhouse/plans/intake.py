@@ -13,10 +13,12 @@ def _validated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_products(spark: SparkSession, root: str) -> DataFrame:
+    """New-product submissions checked field by field, or refused with the first failure."""
     return _validated(spark, root).drop("ts", "username")
 
 
 def add_products(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue rows for submissions accepted and not refused for a duplicate barcode."""
     return ops.added_products(scan_table(spark, root, "products"), _validated(spark, root))
 
 
@@ -29,6 +31,7 @@ def refused_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers after the latest edit per id; clashing names are refused."""
     edits = ops.supplier_edits(scan_events(spark, root, "store_events", "supplier_edit"))
     return ops.update_suppliers(scan_table(spark, root, "suppliers"), edits)
 

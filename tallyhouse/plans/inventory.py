@@ -15,6 +15,7 @@ def _counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_stock_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's stock after its last valid count."""
     return ops.apply_stock_counts(_counts(spark, root), scan_table(spark, root, "products"))
 
 
@@ -50,6 +51,7 @@ FROM products p LEFT JOIN last ON last.product_id = p.id
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Running stock balance per product after every applied stock event."""
     return ops.stock_ledger(scan_events(spark, root, "stock_events"))
 
 
@@ -79,6 +81,7 @@ def _return_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restock_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Product stock after putting back the lines of returned invoices, once per return."""
     return ops.restock_returns(
         _return_rows(spark, root),
         scan_table(spark, root, "invoices"),

@@ -9,6 +9,7 @@ from tallyhouse.sources.tables import scan_table
 
 
 def search_invoices(spark: SparkSession, root: str, term: str = "a_n") -> DataFrame:
+    """Invoices whose number or customer name matches a LIKE term, newest first."""
     return ops.search_invoices(scan_table(spark, root, "invoices"), term)
 
 
@@ -19,6 +20,7 @@ WHERE invoice_no ILIKE '%a_n%' OR customer_name ILIKE '%a_n%'
 
 
 def invoice_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice with each of its lines; invoices without lines keep one row."""
     return ops.invoice_details(scan_table(spark, root, "invoices"), scan_table(spark, root, "invoice_lines"))
 
 
@@ -31,10 +33,12 @@ FROM invoices i LEFT JOIN invoice_lines l ON l.invoice_no = i.invoice_no
 
 
 def reprint_receipts(spark: SparkSession, root: str, currency: str = ops.CURRENCY) -> DataFrame:
+    """One plain-text receipt per invoice, as reprinted from the stored sale."""
     return ops.reprint_receipts(scan_table(spark, root, "invoices"), scan_table(spark, root, "invoice_lines"), currency)
 
 
 def till_receipts(spark: SparkSession, root: str, currency: str = ops.CURRENCY) -> DataFrame:
+    """One receipt per invoice as printed at checkout, tax on the discounted subtotal."""
     return ops.till_receipts(scan_table(spark, root, "invoices"), scan_table(spark, root, "invoice_lines"), currency)
 
 

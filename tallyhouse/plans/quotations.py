@@ -9,6 +9,7 @@ from tallyhouse.sources.tables import scan_events, scan_table
 
 
 def quotation_list(spark: SparkSession, root: str) -> DataFrame:
+    """The quotation register, highest id first."""
     return ops.quotation_list(scan_table(spark, root, "quotations"))
 
 
@@ -18,6 +19,7 @@ SELECT id, quote_no, customer_name, quote_date, expiry_date, total, status FROM
 
 
 def quotation_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stored quotation item, beside its quotation's id and number."""
     return ops.quotation_lines(scan_table(spark, root, "quotations"))
 
 
@@ -30,14 +32,17 @@ def _created(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_quotations(spark: SparkSession, root: str) -> DataFrame:
+    """Draft quotations built from quote requests and their cart events."""
     return _created(spark, root)
 
 
 def number_quotations(spark: SparkSession, root: str) -> DataFrame:
+    """Quotation numbers for quote requests, per day in arrival order."""
     return _created(spark, root).select("seq", "quote_no")
 
 
 def convert_quotations(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines of conversion requests: quoted items matched to products by name."""
     reqs = ops.conversion_requests(scan_events(spark, root, "store_events", "convert"))
     return ops.convert_quotations(reqs, scan_table(spark, root, "quotations"), scan_table(spark, root, "products"))
 

@@ -18,6 +18,7 @@ def _return_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, root: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
+    """Transactions and net sales per UTC day over an inclusive range."""
     return ops.daily_sales(scan_table(spark, root, "invoices"), from_date, to_date)
 
 
@@ -32,6 +33,7 @@ GROUP BY 1
 
 
 def payment_mix(spark: SparkSession, root: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
+    """Transactions and net sales per payment method over an inclusive range."""
     return ops.payment_mix(scan_table(spark, root, "invoices"), from_date, to_date)
 
 
@@ -44,6 +46,7 @@ GROUP BY payment_method
 
 
 def sales_on_day(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Net sales and transactions on one UTC day."""
     return ops.sales_on_day(scan_table(spark, root, "invoices"), as_of)
 
 
@@ -54,6 +57,7 @@ FROM invoices WHERE CAST(timezone('UTC', sale_date) AS DATE) = DATE '2026-06-30'
 
 
 def lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue over all invoices."""
     return ops.lifetime_revenue(scan_table(spark, root, "invoices"))
 
 
@@ -63,6 +67,7 @@ SELECT CAST(COALESCE(SUM(net_amount), 0) AS DECIMAL(38,6)) AS revenue FROM invoi
 
 
 def sales_trend(spark: SparkSession, root: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Net sales per UTC day from ``days`` before ``as_of`` onward."""
     return ops.sales_trend(scan_table(spark, root, "invoices"), as_of, days)
 
 
@@ -75,6 +80,7 @@ GROUP BY 1
 
 
 def top_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Best sellers of all time by units, with revenue before discount and tax."""
     return ops.top_products(scan_table(spark, root, "invoice_lines"), scan_table(spark, root, "products"), k)
 
 
@@ -99,6 +105,7 @@ TOP_PRODUCTS_SQL = _RANKED_PRODUCTS.format(where="WHERE l.product_id IS NOT NULL
 def top_products_in_range(
     spark: SparkSession, root: str, from_date=FROM_DATE, to_date=TO_DATE, k: int = 10
 ) -> DataFrame:
+    """Best sellers by units among invoices dated in an inclusive range."""
     return ops.top_products_in_range(
         scan_table(spark, root, "invoice_lines"),
         scan_table(spark, root, "invoices"),
@@ -118,6 +125,7 @@ TOP_PRODUCTS_IN_RANGE_SQL = _RANKED_PRODUCTS.format(
 
 
 def top_categories(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Categories with the highest line revenue over all time."""
     return ops.top_categories(scan_table(spark, root, "invoice_lines"), scan_table(spark, root, "products"), k)
 
 
@@ -132,6 +140,7 @@ LIMIT 5
 
 
 def top_product_on_day(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The day's best seller by units, or a placeholder."""
     return ops.top_product_on_day(
         scan_table(spark, root, "invoice_lines"),
         scan_table(spark, root, "invoices"),
@@ -156,6 +165,7 @@ SELECT COALESCE((SELECT name FROM best), 'None') AS name,
 
 
 def returns_on_day(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Return requests on ``as_of`` that name an existing invoice."""
     return ops.returns_on_day(_return_requests(spark, root), scan_table(spark, root, "invoices"), as_of)
 
 
@@ -169,6 +179,7 @@ WHERE CAST(timezone('UTC', ts) AS DATE) = DATE '2026-06-30'
 
 
 def expense_total(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of all expenses."""
     return ops.expense_total(scan_table(spark, root, "expenses"))
 
 
@@ -176,6 +187,7 @@ EXPENSE_TOTAL_SQL = "SELECT CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,2)) AS t
 
 
 def expenses_month_to_date(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Expenses from the first of the month to ``as_of``."""
     return ops.expenses_month_to_date(scan_table(spark, root, "expenses"), as_of)
 
 
@@ -186,6 +198,7 @@ WHERE expense_date BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'
 
 
 def product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue size and products at or below their minimum stock."""
     return ops.product_counts(scan_table(spark, root, "products"))
 
 
@@ -195,6 +208,7 @@ SELECT COUNT(*) AS products, COUNT(*) FILTER (WHERE quantity <= min_stock) AS lo
 
 
 def dashboard(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The one-row store dashboard for ``as_of``."""
     return ops.dashboard(
         scan_table(spark, root, "products"),
         scan_table(spark, root, "invoices"),
@@ -223,6 +237,7 @@ SELECT (SELECT COUNT(*) FROM products) AS total_products,
 
 
 def sales_report(spark: SparkSession, root: str, from_date=FROM_DATE, to_date=TO_DATE, k: int = 10) -> DataFrame:
+    """The sales report for a range: days, payment methods and the ten best sellers."""
     return ops.sales_report(
         scan_table(spark, root, "invoice_lines"),
         scan_table(spark, root, "invoices"),
@@ -247,6 +262,7 @@ SELECT 'product', rank, CAST(id AS VARCHAR), name, qty, CAST(revenue AS DECIMAL(
 
 
 def chart_series(spark: SparkSession, root: str, as_of=AS_OF, days: int = 30, k: int = 5) -> DataFrame:
+    """Chart feeds for the sales trend and the top categories."""
     return ops.chart_series(
         scan_table(spark, root, "invoices"),
         scan_table(spark, root, "invoice_lines"),
@@ -258,6 +274,7 @@ def chart_series(spark: SparkSession, root: str, as_of=AS_OF, days: int = 30, k:
 
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and net spend per (name, phone) pair, highest spend first."""
     return ops.customer_spend(scan_table(spark, root, "invoices"))
 
 
@@ -269,6 +286,7 @@ GROUP BY customer_name, customer_phone
 
 
 def recent_invoices(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` newest invoices."""
     return ops.recent_invoices(scan_table(spark, root, "invoices"), k)
 
 

@@ -9,6 +9,7 @@ from tallyhouse.sources.tables import scan_events, scan_table
 
 
 def process_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Refund records for return requests, or the reason each is refused."""
     reqs = ops.return_requests(scan_events(spark, root, "store_events", "return"))
     return ops.process_returns(reqs, scan_table(spark, root, "invoices"))
 

@@ -9,6 +9,7 @@ from tallyhouse.sources.tables import scan_events, scan_table
 
 
 def shift_report(spark: SparkSession, root: str) -> DataFrame:
+    """All shifts of known staff with their username, latest start first."""
     return ops.shift_report(scan_table(spark, root, "shifts"), scan_table(spark, root, "staff"))
 
 
@@ -19,6 +20,7 @@ FROM shifts s JOIN staff u ON u.id = s.user_id
 
 
 def active_shifts(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
+    """Open shifts, optionally of one user."""
     return ops.active_shifts(scan_table(spark, root, "shifts"), user_id)
 
 
@@ -26,6 +28,7 @@ ACTIVE_SHIFTS_SQL = "SELECT id, user_id, cashier_name, start_time FROM shifts WH
 
 
 def shift_cashier_names(spark: SparkSession, root: str, fallback: str = "Cashier") -> DataFrame:
+    """Display name of each sale's shift, or a fallback."""
     return ops.shift_cashier_names(scan_table(spark, root, "invoices"), scan_table(spark, root, "shifts"), fallback)
 
 
@@ -36,6 +39,7 @@ FROM invoices i LEFT JOIN shifts s ON s.id = i.shift_id
 
 
 def shift_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each shift's stored total plus the net amounts of its invoices."""
     return ops.shift_totals(scan_table(spark, root, "shifts"), scan_table(spark, root, "invoices"))
 
 
@@ -48,6 +52,7 @@ FROM shifts s LEFT JOIN a ON a.shift_id = s.id
 
 
 def build_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Shifts rebuilt from start and end requests, per user in arrival order."""
     events = ops.shift_events(scan_events(spark, root, "store_events", ["shift_start", "shift_end"]))
     return ops.build_shifts(events, scan_table(spark, root, "staff"))
 

@@ -17,6 +17,7 @@ from tallyhouse.streaming import checkouts, daily_sales, stock_alerts
 
 
 def stream_daily_sales(spark: SparkSession, root: str, lateness: str = "1 day") -> DataFrame:
+    """Daily net sales and transactions from the invoices read as a stream."""
     base = run_folder(spark, "stream-daily-sales")
     source = daily_sales.invoice_stream(spark, root, pattern="invoices.parquet")
     out = os.path.join(base, "out")
@@ -36,6 +37,7 @@ GROUP BY 1
 
 
 def stream_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stock balance and low-stock flag per product from the stock events read as a stream."""
     base = run_folder(spark, "stream-stock-alerts")
     source = stock_alerts.stock_event_stream(spark, root, pattern="stock_events.parquet")
     out = os.path.join(base, "out")

@@ -13,10 +13,12 @@ SNAPSHOT_AT = _dt.datetime(2026, 6, 30, 23, 59, 59)
 
 
 def load_store_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Read every table with its schema, quarantine rows that break keys, write clean copies."""
     return ops.load_store_tables(spark, root, run_folder(spark, "store-tables"))
 
 
 def snapshot_tables(spark: SparkSession, root: str, at: _dt.datetime = SNAPSHOT_AT) -> DataFrame:
+    """Copy every table to a timestamped backup folder and count the copies."""
     return ops.snapshot_tables(spark, root, run_folder(spark, "snapshots"), at)
 
 
