@@ -35,11 +35,6 @@ def parse_decimal(text: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(WIDE_DECIMAL))
 
 
-def round_half_up(value: Column, places: int, type_name: str) -> Column:
-    """Round half away from zero to ``places`` and cast to ``type_name``."""
-    return F.round(value, places).cast(type_name)
-
-
 def plain_decimal_text(value: Column) -> Column:
     """Print a decimal the way the store prints floats.
 
@@ -54,8 +49,3 @@ def plain_decimal_text(value: Column) -> Column:
 def two_places_text(value: Column) -> Column:
     """Round half up to two places and print exactly two decimals."""
     return F.round(value, 2).cast("decimal(38,2)").cast("string")
-
-
-def is_numeric_json(value: Column) -> Column:
-    """True when a field read as ``double`` from JSON held a number."""
-    return value.isNotNull()

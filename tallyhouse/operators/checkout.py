@@ -11,22 +11,21 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.joins import null_safe_join, attach_scalars
+from tallyhouse.functions.joins import attach_scalars, null_safe_join
 from tallyhouse.functions.numbers import WIDE_DECIMAL, parse_whole, strip_ws
 from tallyhouse.functions.ranking import assign_ids
-from tallyhouse.operators.numbering import number_per_day
 from tallyhouse.functions.requests import (
     CART_IS_ARRAY_FIELDS,
     CHECKOUT_AMOUNT_FIELDS,
     CHECKOUT_FIELDS,
-    TEXT,
     EXACT,
+    TEXT,
     is_json_object,
     parse_body,
 )
+from tallyhouse.operators.numbering import number_per_day
 
 # Store rules: 16% tax, 1 loyalty point per 100 of subtotal, Cash when no
 # payment method is sent, and the mobile-money method that needs a phone.
@@ -35,18 +34,6 @@ POINTS_RATE = Decimal("0.01")
 DEFAULT_PAYMENT = "Cash"
 MPESA = "MPESA"
 
-ITEM = T.StructType(
-    [
-        T.StructField("position", T.IntegerType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("price", T.DecimalType(18, 2)),
-        T.StructField("total", T.DecimalType(18, 2)),
-    ]
-)
-
-
 def _zero() -> Column:
     return F.lit(0).cast(WIDE_DECIMAL)
 

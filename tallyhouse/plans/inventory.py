@@ -101,3 +101,24 @@ SELECT p.id, CAST(COALESCE(b.returned, 0) AS BIGINT) AS returned,
        CAST(p.quantity + COALESCE(b.returned, 0) AS BIGINT) AS quantity
 FROM products p LEFT JOIN b ON b.product_id = p.id
 """
+
+
+def stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Final stock balance and low-stock flag per catalogue product, from the whole ledger."""
+    return ops.final_balances(ops.stock_ledger(scan_events(spark, root, "stock_events")), scan_table(spark, root, "products"))
+
+
+STOCK_ALERTS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (seq) seq, product_id, kind, quantity FROM stock_events),
+a AS (SELECT * FROM ev WHERE quantity IS NOT NULL AND kind IN ('count', 'sale', 'return')
+        AND NOT (kind = 'count' AND quantity < 0)),
+e AS (SELECT *, SUM(CASE WHEN kind = 'count' THEN 1 ELSE 0 END)
+                OVER (PARTITION BY product_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS epoch FROM a),
+b AS (SELECT seq, product_id,
+             SUM(CASE WHEN kind = 'sale' THEN -quantity ELSE quantity END)
+               OVER (PARTITION BY product_id, epoch ORDER BY seq ROWS UNBOUNDED PRECEDING) AS balance FROM e),
+l AS (SELECT product_id, arg_max_null(balance, seq) AS balance, MAX(seq) AS last_seq FROM b GROUP BY product_id)
+SELECT l.product_id, CAST(l.balance AS BIGINT) AS balance, p.min_stock,
+       COALESCE(l.balance <= p.min_stock, false) AS low, l.last_seq
+FROM l JOIN products p ON p.id = l.product_id
+"""

@@ -155,3 +155,8 @@ SELECT id AS quotation_id, quote_no, CAST(pos AS INTEGER) AS pos,
                   * TRY_CAST(json_extract(item, '$.qty') AS BIGINT), 2) AS DECIMAL(18,2)) AS line_total
 FROM i
 """
+
+
+def unreadable_quotations(spark: SparkSession, root: str) -> DataFrame:
+    """Quotations whose stored item list does not parse."""
+    return ops.unreadable_quotations(scan_table(spark, root, "quotations"))
