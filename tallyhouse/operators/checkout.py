@@ -193,7 +193,7 @@ def attribute_shifts(checkouts: DataFrame, staff: DataFrame, shifts: DataFrame)
     sales through the UTC days they span, so each sale meets only the shifts
     of its seller on its own day instead of every shift of that seller.
     """
-    users = staff.select(F.col("id").alias("user_id"), "role", "full_name")
+    users = staff.select(F.col("id").alias("user_id"), "role", "full_name", F.lit(True).alias("_known"))
     sales = checkouts.select("seq", "ts", "user_id").join(users, "user_id", "left")
 
     horizon = checkouts.agg(F.max(utc_date("ts")).alias("_horizon"))
@@ -211,7 +211,8 @@ def attribute_shifts(checkouts: DataFrame, staff: DataFrame, shifts: DataFrame)
         ),
     ).drop("_horizon")
 
-    cashier_sales = sales.filter(F.col("role").isNotNull() & (F.col("role") != "admin")).select(
+    is_cashier = F.col("_known").isNotNull() & ~F.coalesce(F.col("role") == "admin", F.lit(False))
+    cashier_sales = sales.filter(is_cashier).select(
         "seq", "ts", "user_id", utc_date("ts").alias("day")
     )
     open_at_sale = (
@@ -223,8 +224,8 @@ def attribute_shifts(checkouts: DataFrame, staff: DataFrame, shifts: DataFrame)
         )
     )
     joined = sales.join(open_at_sale, "seq", "left")
-    is_admin = F.col("role") == "admin"
-    unknown = F.col("role").isNull()
+    is_admin = F.coalesce(F.col("role") == "admin", F.lit(False))
+    unknown = F.col("_known").isNull()
     no_shift = ~unknown & ~is_admin & F.col("shift").isNull()
     return joined.select(
         "seq",

@@ -147,20 +147,22 @@ def attribute_shifts(spark: SparkSession, root: str) -> DataFrame:
 
 ATTRIBUTE_SHIFTS_SQL = f"""
 WITH {ACCEPTED_CHECKOUTS_CTE},
-s AS (SELECT a.seq, a.ts, a.user_id, u.role, u.full_name FROM accepted a LEFT JOIN staff u ON u.id = a.user_id),
+s AS (SELECT a.seq, a.ts, a.user_id, u.role, u.full_name, u.id IS NOT NULL AS known,
+             COALESCE(u.role = 'admin', false) AS admin
+      FROM accepted a LEFT JOIN staff u ON u.id = a.user_id),
 best AS (
   SELECT s.seq, arg_max_null(sh.id, (sh.start_time, sh.id)) AS shift_id,
          arg_max_null(sh.cashier_name, (sh.start_time, sh.id)) AS cashier_name
   FROM s JOIN shifts sh ON sh.user_id = s.user_id AND sh.start_time <= s.ts
                          AND (sh.end_time IS NULL OR s.ts < sh.end_time)
-  WHERE s.role IS NOT NULL AND s.role <> 'admin'
+  WHERE s.known AND NOT s.admin
   GROUP BY s.seq
 )
 SELECT s.seq, s.role,
-       CASE WHEN s.role IS NOT NULL AND s.role <> 'admin' THEN best.shift_id END AS shift_id,
-       CASE WHEN s.role = 'admin' THEN s.full_name WHEN s.role IS NOT NULL THEN best.cashier_name END AS cashier,
-       CASE WHEN s.role IS NULL THEN 'unknown_user'
-            WHEN s.role <> 'admin' AND best.seq IS NULL THEN 'no_shift' END AS reject_reason
+       CASE WHEN s.known AND NOT s.admin THEN best.shift_id END AS shift_id,
+       CASE WHEN s.admin THEN s.full_name WHEN s.known THEN best.cashier_name END AS cashier,
+       CASE WHEN NOT s.known THEN 'unknown_user'
+            WHEN NOT s.admin AND best.seq IS NULL THEN 'no_shift' END AS reject_reason
 FROM s LEFT JOIN best ON best.seq = s.seq
 """
 

@@ -284,3 +284,16 @@ def test_key_checks_keep_one_holder_per_key(spark):
     copies = ev.unionByName(ev.filter("seq = 1"))
     statuses = sorted((r.seq, r.key_status) for r in key_status(copies, "store_events").collect())
     assert statuses == [(1, "clean"), (1, "repeat"), (2, "clean")]
+
+
+def test_staff_without_a_role_sell_as_cashiers(spark):
+    staff = table(spark, "staff", [{"id": 7, "username": "n", "role": None, "full_name": "No Role"}])
+    shifts_table = table(spark, "shifts", [{"id": 3, "user_id": 7, "cashier_name": "Till 3",
+                                            "start_time": ts("2024-01-05T08:00:00"), "end_time": None}])
+    sale = {"cart": [{"id": 1, "quantity": 1, "total": 1}]}
+    reqs = events(spark, "checkout", [sale, sale], user_id=7, times=["2024-01-05T07:00:00", "2024-01-05T09:00:00"])
+    reqs = reqs.unionByName(events(spark, "checkout", [sale], start_seq=5, user_id=99))
+    out = checkout.attribute_shifts(checkout.accepted_checkouts(reqs), staff, shifts_table).orderBy("seq").collect()
+    assert [(r.shift_id, r.cashier, r.reject_reason) for r in out] == [
+        (None, None, "no_shift"), (3, "Till 3", None), (None, None, "unknown_user")
+    ]
