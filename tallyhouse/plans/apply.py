@@ -153,9 +153,10 @@ def apply_expenses(spark: SparkSession, root: str) -> DataFrame:
 def apply_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Quote requests: new draft quotations with their items as JSON text."""
     stored = scan_table(spark, root, "quotations")
+    requests = scan_events(spark, root, "store_events", ["cart", "quote"])
     created = quotations.create_quotations(
-        cart_events(scan_events(spark, root, "store_events", "cart")),
-        quotations.quote_requests(scan_events(spark, root, "store_events", "quote")),
+        cart_events(requests.filter(F.col("kind") == "cart")),
+        quotations.quote_requests(requests.filter(F.col("kind") == "quote")),
         scan_table(spark, root, "products"),
         stored,
     )

@@ -15,10 +15,12 @@ from tallyhouse.sources.tables import scan_events, scan_table
 def audit_entries(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows for every sale, accepted stock count and added product."""
     products = scan_table(spark, root, "products")
-    counts = stock_count_requests(scan_events(spark, root, "store_events", "stock_count")).filter(
+    # one scan of the request table serves both kinds
+    requests = scan_events(spark, root, "store_events", ["stock_count", "product_add"])
+    counts = stock_count_requests(requests.filter(F.col("kind") == "stock_count")).filter(
         F.col("reject_reason").isNull()
     )
-    validated = validate_products(scan_events(spark, root, "store_events", "product_add"))
+    validated = validate_products(requests.filter(F.col("kind") == "product_add"))
     added = added_products(products, validated).select("seq", "name").join(
         validated.select("seq", "ts", "username"), "seq", "inner"
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import quotations as ops
+from tallyhouse.operators.checkout import cart_events
 from tallyhouse.sources.tables import scan_events, scan_table
 
 
@@ -24,10 +26,10 @@ def quotation_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _created(spark: SparkSession, root: str) -> DataFrame:
-    from tallyhouse.operators.checkout import cart_events
-
-    carts = cart_events(scan_events(spark, root, "store_events", "cart"))
-    quotes = ops.quote_requests(scan_events(spark, root, "store_events", "quote"))
+    # one scan of the request table serves both kinds
+    requests = scan_events(spark, root, "store_events", ["cart", "quote"])
+    carts = cart_events(requests.filter(F.col("kind") == "cart"))
+    quotes = ops.quote_requests(requests.filter(F.col("kind") == "quote"))
     return ops.create_quotations(carts, quotes, scan_table(spark, root, "products"), scan_table(spark, root, "quotations"))
 
 
