@@ -68,3 +68,53 @@ def stream_checkouts(spark: SparkSession, root: str) -> DataFrame:
     source = checkouts.request_stream(spark, root, pattern="store_events.parquet")
     checkouts.run_checkout_stream(spark, source, root, out, os.path.join(base, "checkpoint"))
     return checkouts.posted_invoices(spark, out)
+
+
+def _stream_checkouts_sql() -> str:
+    from tallyhouse.plans.checkout import ACCEPTED_CHECKOUTS_CTE
+
+    return f"""
+WITH {ACCEPTED_CHECKOUTS_CTE},
+s AS (SELECT a.*, u.id IS NOT NULL AS known, COALESCE(u.role = 'admin', false) AS admin, u.full_name
+      FROM accepted a LEFT JOIN staff u ON u.id = a.user_id),
+best AS (
+  SELECT s.seq, arg_max_null(sh.id, (sh.start_time, sh.id)) AS shift_id,
+         arg_max_null(sh.cashier_name, (sh.start_time, sh.id)) AS cashier_name
+  FROM s JOIN shifts sh ON sh.user_id = s.user_id AND sh.start_time <= s.ts
+                         AND (sh.end_time IS NULL OR s.ts < sh.end_time)
+  WHERE s.known AND NOT s.admin
+  GROUP BY s.seq
+),
+sold AS (
+  SELECT s.*, CASE WHEN s.admin THEN NULL ELSE best.shift_id END AS shift_id,
+         CASE WHEN s.admin THEN s.full_name ELSE best.cashier_name END AS cashier
+  FROM s LEFT JOIN best ON best.seq = s.seq
+  WHERE s.known AND (s.admin OR best.seq IS NOT NULL)
+),
+last AS (
+  SELECT CAST(timezone('UTC', sale_date) AS DATE) AS day, arg_max_null(invoice_no, id) AS no
+  FROM invoices WHERE sale_date IS NOT NULL GROUP BY 1
+),
+off AS (
+  SELECT day, COALESCE(TRY_CAST(CASE WHEN regexp_full_match(split_part(no, '-', -1), '[+-]?[0-9]+')
+                                     THEN split_part(no, '-', -1) END AS BIGINT), 0) AS o
+  FROM last
+),
+n AS (
+  SELECT sold.*, CAST(timezone('UTC', ts) AS DATE) AS day,
+         ROW_NUMBER() OVER (PARTITION BY CAST(timezone('UTC', ts) AS DATE) ORDER BY seq) AS r,
+         (SELECT COALESCE(MAX(id), 0) FROM invoices) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+  FROM sold
+)
+SELECT new_id AS id,
+       'INV-' || strftime(n.day, '%Y%m%d') || '-' || lpad(CAST(r + COALESCE(o, 0) AS VARCHAR), 4, '0') AS invoice_no,
+       customer_name, customer_phone, subtotal AS total_amount, discount,
+       CAST(round(0.16 * subtotal, 6) AS DECIMAL(18,6)) AS tax,
+       CAST(round(subtotal - discount + round(0.16 * subtotal, 6), 6) AS DECIMAL(18,6)) AS net_amount,
+       payment_method, CAST(NULL AS DECIMAL(18,2)) AS cash_tendered, CAST(NULL AS DECIMAL(18,2)) AS change_given,
+       cashier, ts AS sale_date, CAST(1 AS BIGINT) AS branch_id, shift_id
+FROM n LEFT JOIN off ON off.day = n.day
+"""
+
+
+STREAM_CHECKOUTS_SQL = _stream_checkouts_sql()

@@ -55,3 +55,16 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY COLUMNS(*)) AS _copy FROM {t}) r
 
 
 LOAD_STORE_TABLES_SQL = _status_sql()
+
+
+def _snapshot_sql() -> str:
+    from tallyhouse.sources.maintenance import backup_name
+    from tallyhouse.sources.schemas import STORE_TABLES
+
+    name = backup_name(SNAPSHOT_AT)
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{name}' AS backup, COUNT(*) AS rows FROM {t}" for t in STORE_TABLES
+    )
+
+
+SNAPSHOT_TABLES_SQL = _snapshot_sql()
