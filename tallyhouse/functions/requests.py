@@ -9,9 +9,10 @@ then reads as null) and, for exact money, a second time as a wide decimal.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,3 +52,29 @@ CHECKOUT_FIELDS = {
 }
 CHECKOUT_AMOUNT_FIELDS = {"cart": CART_AMOUNTS}
 CART_IS_ARRAY_FIELDS = {"cart": T.ArrayType(TEXT)}
+
+
+def parsed_once(parsed: DataFrame, label: str) -> DataFrame:
+    """Keep downstream filters from re-running the JSON parse.
+
+    Spark's optimizer moves a filter on a parsed field below the projection
+    that parses it, by inlining the parse into the filter; a request body
+    would then be parsed once per reference, and before de-duplication.
+    Observing the parsed rows (a row-count metric, readable from the
+    query's observed metrics) is a plan boundary that filters do not cross,
+    so each body is parsed once.
+    """
+    return parsed.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
+
+
+def read_requests(
+    events: DataFrame, fields: Mapping[str, T.DataType], label: str, keep: tuple[str, ...] = ("seq", "ts", "user_id", "username")
+) -> DataFrame:
+    """Requests with their bodies read once.
+
+    Columns: the ``keep`` columns present in ``events``, ``_obj`` (the body
+    is a JSON object) and ``_b`` (a struct of the named fields).
+    """
+    cols = [c for c in keep if c in events.columns]
+    parsed = events.select(*cols, is_json_object("body").alias("_obj"), parse_body("body", fields).alias("_b"))
+    return parsed_once(parsed, label)

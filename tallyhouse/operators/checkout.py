@@ -24,6 +24,8 @@ from tallyhouse.functions.requests import (
     TEXT,
     is_json_object,
     parse_body,
+    parsed_once,
+    read_requests,
 )
 from tallyhouse.operators.numbering import number_per_day
 
@@ -40,7 +42,7 @@ def _zero() -> Column:
 
 def read_checkout_bodies(events: DataFrame) -> DataFrame:
     """Checkout requests with their bodies read: shape, exact amounts and raw cart."""
-    return events.select(
+    parsed = events.select(
         "seq",
         "ts",
         "user_id",
@@ -50,6 +52,7 @@ def read_checkout_bodies(events: DataFrame) -> DataFrame:
         parse_body("body", CHECKOUT_AMOUNT_FIELDS)["cart"].alias("_amounts"),
         parse_body("body", CART_IS_ARRAY_FIELDS)["cart"].alias("_raw_cart"),
     )
+    return parsed_once(parsed, "checkout_requests")
 
 
 def checkout_requests(events: DataFrame) -> DataFrame:
@@ -274,11 +277,11 @@ def deduct_stock(events: DataFrame, products: DataFrame) -> DataFrame:
 
 def resolve_customer_names(events: DataFrame, members: DataFrame) -> DataFrame:
     """The customer name the till shows: a member's name replaces the entered one."""
-    b = parse_body("body", {"customer_name": TEXT, "customer_phone": TEXT})
-    reqs = events.filter(is_json_object("body")).select(
+    r = read_requests(events, {"customer_name": TEXT, "customer_phone": TEXT}, "checkout_customers")
+    reqs = r.filter("_obj").select(
         "seq",
-        F.coalesce(b["customer_phone"], F.lit("")).alias("customer_phone"),
-        F.coalesce(b["customer_name"], F.lit("")).alias("entered_name"),
+        F.coalesce(F.col("_b.customer_phone"), F.lit("")).alias("customer_phone"),
+        F.coalesce(F.col("_b.customer_name"), F.lit("")).alias("entered_name"),
     )
     known = members.filter(F.col("customer_phone") != "").select(
         "customer_phone", F.col("customer_name").alias("member_name"), F.lit(True).alias("member")
@@ -335,15 +338,16 @@ def accrue_loyalty(members: DataFrame, sales: DataFrame) -> DataFrame:
 
 def cart_events(events: DataFrame) -> DataFrame:
     """Cart add/remove requests with readable bodies."""
-    b = parse_body("body", {"cart_id": TEXT, "action": TEXT, "product_id": TEXT, "price": EXACT, "qty": TEXT})
-    return events.filter(is_json_object("body")).select(
+    fields = {"cart_id": TEXT, "action": TEXT, "product_id": TEXT, "price": EXACT, "qty": TEXT}
+    r = read_requests(events, fields, "cart_requests")
+    return r.filter("_obj").select(
         "seq",
         "ts",
-        parse_whole(b["cart_id"]).alias("cart_id"),
-        b["action"].alias("action"),
-        parse_whole(b["product_id"]).alias("product_id"),
-        b["price"].alias("price"),
-        parse_whole(b["qty"]).alias("qty"),
+        parse_whole(F.col("_b.cart_id")).alias("cart_id"),
+        F.col("_b.action").alias("action"),
+        parse_whole(F.col("_b.product_id")).alias("product_id"),
+        F.col("_b.price").alias("price"),
+        parse_whole(F.col("_b.qty")).alias("qty"),
     )
 
 
@@ -383,8 +387,8 @@ def build_carts(carts: DataFrame, products: DataFrame, check_stock: bool = True)
 
 def resolve_barcodes(scans: DataFrame, products: DataFrame) -> DataFrame:
     """Scanned barcodes looked up among products in stock (exact text)."""
-    b = parse_body("body", {"barcode": TEXT})
-    reqs = scans.filter(is_json_object("body")).select("seq", b["barcode"].alias("barcode"))
+    r = read_requests(scans, {"barcode": TEXT}, "scans")
+    reqs = r.filter("_obj").select("seq", F.col("_b.barcode").alias("barcode"))
     in_stock = (
         products.filter((F.col("quantity") > 0) & F.col("barcode").isNotNull())
         .groupBy("barcode")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import strict_iso_date, utc_date
 from tallyhouse.functions.numbers import parse_whole
 from tallyhouse.functions.ranking import assign_ids
-from tallyhouse.functions.requests import TEXT, is_json_object, parse_body
+from tallyhouse.functions.requests import TEXT, read_requests
 
 DELIVERY_COLUMNS = ("id", "invoice_no", "delivery_address", "delivery_date", "status", "driver_name", "tracking_info")
 
@@ -35,10 +35,12 @@ def delivery_board(deliveries: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def assignment_requests(events: DataFrame) -> DataFrame:
     """Readable delivery assignments that name an invoice and an address."""
-    b = parse_body("body", {f: TEXT for f in ("invoice_no", "address", "driver", "tracking", "delivery_date")})
+    fields = {f: TEXT for f in ("invoice_no", "address", "driver", "tracking", "delivery_date")}
+    r = read_requests(events, fields, "delivery_assignments")
+    b = F.col("_b")
     date = F.when(b["delivery_date"].isNull(), utc_date("ts")).otherwise(strict_iso_date(b["delivery_date"]))
     return (
-        events.filter(is_json_object("body"))
+        r.filter("_obj")
         .select(
             "seq",
             b["invoice_no"].alias("invoice_no"),
@@ -82,9 +84,11 @@ def assign_deliveries(deliveries: DataFrame, requests: DataFrame) -> DataFrame:
 
 def update_requests(events: DataFrame) -> DataFrame:
     """Readable delivery edits that carry a numeric id; absent text is ''."""
-    b = parse_body("body", {f: TEXT for f in ("id", "address", "delivery_date", "driver", "tracking", "status")})
+    fields = {f: TEXT for f in ("id", "address", "delivery_date", "driver", "tracking", "status")}
+    r = read_requests(events, fields, "delivery_edits")
+    b = F.col("_b")
     return (
-        events.filter(is_json_object("body"))
+        r.filter("_obj")
         .select(
             "seq",
             parse_whole(b["id"]).alias("id"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.numbers import parse_decimal
 from tallyhouse.functions.ranking import assign_ids
-from tallyhouse.functions.requests import TEXT, is_json_object, parse_body
+from tallyhouse.functions.requests import TEXT, read_requests
 
 
 def expense_ledger(expenses: DataFrame) -> DataFrame:
@@ -24,15 +24,16 @@ def expense_requests(events: DataFrame) -> DataFrame:
     Refused: unreadable bodies, amounts that are absent or not decimal
     numbers, and negative amounts.
     """
-    b = parse_body("body", {"category": TEXT, "amount": TEXT, "description": TEXT})
+    r = read_requests(events, {"category": TEXT, "amount": TEXT, "description": TEXT}, "expense_requests")
+    b = F.col("_b")
     amount = parse_decimal(b["amount"])
     reason = (
-        F.when(~is_json_object("body"), F.lit("bad_json"))
+        F.when(~F.col("_obj"), F.lit("bad_json"))
         .when(amount.isNull(), F.lit("invalid_amount"))
         .when(amount < 0, F.lit("negative_amount"))
     )
     ok = reason.isNull()
-    return events.select(
+    return r.select(
         "seq",
         F.when(ok, F.coalesce(b["category"], F.lit(""))).alias("category"),
         F.when(ok, F.round(amount, 2)).cast("decimal(18,2)").alias("amount"),

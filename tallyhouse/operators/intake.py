@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_decimal, parse_whole
 from tallyhouse.functions.ranking import assign_ids
-from tallyhouse.functions.requests import TEXT, is_json_object, parse_body
+from tallyhouse.functions.requests import TEXT, read_requests
 
 PRODUCT_FIELDS = (
     "name", "barcode", "category", "buying_price", "selling_price", "quantity", "min_stock", "unit", "supplier",
@@ -25,14 +25,15 @@ GENERATED_BARCODE_PREFIX = "890"
 
 def validate_products(events: DataFrame) -> DataFrame:
     """Check new-product submissions field by field; the first failure is the reason."""
-    b = parse_body("body", {f: TEXT for f in PRODUCT_FIELDS})
+    r = read_requests(events, {f: TEXT for f in PRODUCT_FIELDS}, "product_submissions")
+    b = F.col("_b")
 
     def field(name: str) -> Column:
         raw = b[name]
         return F.coalesce(raw, F.lit(PRODUCT_DEFAULTS[name])) if name in PRODUCT_DEFAULTS else raw
 
     parsed: dict[str, Column] = {}
-    reason = F.when(~is_json_object("body"), F.lit("bad_json")).when(
+    reason = F.when(~F.col("_obj"), F.lit("bad_json")).when(
         b["name"].isNull() | b["selling_price"].isNull(), F.lit("missing_field")
     )
     for name, kind in CHECKED_NUMBERS:
@@ -40,7 +41,7 @@ def validate_products(events: DataFrame) -> DataFrame:
         parsed[name] = value
         reason = reason.when(value.isNull(), F.lit("invalid_number")).when(value < 0, F.lit(f"{name}_negative"))
     ok = reason.isNull()
-    return events.select(
+    return r.select(
         "seq",
         "ts",
         "username",
@@ -94,9 +95,10 @@ SUPPLIER_FIELDS = ("name", "contact_person", "phone", "email", "address")
 
 def supplier_edits(events: DataFrame) -> DataFrame:
     """Readable supplier edits with an integer id; absent fields are ''."""
-    b = parse_body("body", {"id": TEXT, **{f: TEXT for f in SUPPLIER_FIELDS}})
+    r = read_requests(events, {"id": TEXT, **{f: TEXT for f in SUPPLIER_FIELDS}}, "supplier_edits")
+    b = F.col("_b")
     return (
-        events.filter(is_json_object("body"))
+        r.filter("_obj")
         .select("seq", parse_whole(b["id"]).alias("id"), *[F.coalesce(b[f], F.lit("")).alias(f) for f in SUPPLIER_FIELDS])
         .filter(F.col("id").isNotNull())
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.requests import TEXT, parse_body
+from tallyhouse.functions.requests import TEXT, read_requests
 from tallyhouse.operators import reports as ops
 from tallyhouse.plans import AS_OF, FROM_DATE, TO_DATE
 from tallyhouse.sources.tables import scan_events, scan_table
@@ -13,8 +14,8 @@ from tallyhouse.sources.tables import scan_events, scan_table
 def _return_requests(spark: SparkSession, root: str) -> DataFrame:
     """Return requests, one per seq, with the invoice named in the body."""
     ev = scan_events(spark, root, "store_events", "return")
-    body = parse_body("body", {"invoice": TEXT})
-    return ev.select("seq", "ts", body["invoice"].alias("invoice"))
+    r = read_requests(ev, {"invoice": TEXT}, "return_requests")
+    return r.select("seq", "ts", F.col("_b.invoice").alias("invoice"))
 
 
 def daily_sales(spark: SparkSession, root: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
