@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checkout import checkout_requests
-from tallyhouse.operators.posting import accepted, decide_checkouts, post_sales, refused
+from tallyhouse.operators.posting import accepted, attribute_sellers, number_sales, post_sales, refused
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import scan_table
 
@@ -79,8 +79,11 @@ def post_batch(spark: SparkSession, events: DataFrame, base: str, out: str, batc
     # only decisions within this batch's seq range can be copies of its rows
     earlier = tables["decided"].join(lo_hi, (F.col("seq") >= F.col("lo")) & (F.col("seq") <= F.col("hi")), "left_semi")
     fresh = checkouts.join(earlier, "seq", "left_anti")
-    requests = checkout_requests(fresh).checkpoint()
-    verdicts = decide_checkouts(requests, tables["staff"], tables["shifts"], tables["invoices"]).checkpoint()
+    requests = checkout_requests(fresh).persist()
+    decided = attribute_sellers(requests, tables["staff"], tables["shifts"]).persist()
+    verdicts = number_sales(decided, tables["invoices"]).checkpoint()
+    decided.unpersist()
+    requests.unpersist()
     posting = post_sales(
         accepted(verdicts), tables["invoices"], tables["invoice_lines"], tables["products"], tables["members"],
         tables["shifts"],
