@@ -66,9 +66,11 @@ def _receipt_lines(lines: DataFrame, render: Column) -> DataFrame:
 
     Lines are rendered and collected per invoice number before the join, so
     each invoice meets one row of at most a cart's worth of text; lines of
-    unknown invoices fall away in that join.
+    unknown invoices fall away in that join.  An invoice has only a few
+    lines, so a map-side partial collect saves nothing: the lines are
+    shuffled by invoice number directly and collected once.
     """
-    return lines.groupBy("invoice_no").agg(
+    return lines.repartition("invoice_no").groupBy("invoice_no").agg(
         F.sort_array(F.collect_list(F.struct(F.col("id"), render.alias("text")))).alias("items")
     ).select("invoice_no", F.transform("items", lambda x: x["text"]).alias("item_text"))
 
