@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import changes, customers, deliveries, expenses, intake, inventory, quotations, returns
+from tallyhouse.operators import changes, checkout, customers, deliveries, expenses, intake, inventory, quotations, returns
+from tallyhouse.operators import shifts as shift_ops
 from tallyhouse.operators.checkout import cart_events
 from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import scan_events, scan_table
@@ -163,3 +164,23 @@ def apply_quotes(spark: SparkSession, root: str) -> DataFrame:
     return write_tables(spark, run_folder(spark, "quotes"), {
         "quotations": ("appended", quotations.stored_quotations(created, stored)),
     })
+
+
+def apply_shift_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales posted to their shifts: the next shifts table."""
+    stored = scan_table(spark, root, "shifts")
+    totals = shift_ops.shift_totals(stored, scan_table(spark, root, "invoices")).select("id", "total_sales")
+    next_shifts = stored.drop("total_sales").join(totals, "id").select(
+        *[F.col(c).cast("decimal(18,6)").alias(c) if c == "total_sales" else F.col(c) for c in stored.columns]
+    )
+    return write_tables(spark, run_folder(spark, "shift-totals"), {"shifts": ("rewritten", next_shifts)})
+
+
+def apply_loyalty(spark: SparkSession, root: str) -> DataFrame:
+    """Points and spend from accepted checkouts: the next members table."""
+    sales = checkout.with_prices(checkout.accepted_checkouts(scan_events(spark, root, "store_events", "checkout")))
+    members = checkout.accrue_loyalty(scan_table(spark, root, "members"), sales).select(
+        "customer_phone", "customer_name", "points", "tier",
+        F.col("total_spent").cast("decimal(18,6)").alias("total_spent"), "joined_date",
+    )
+    return write_tables(spark, run_folder(spark, "loyalty"), {"members": ("rewritten", members)})
