@@ -73,3 +73,28 @@ def test_percentage_discount_and_requested_details(spark):
         )
     ).collect()[0]
     assert (priced.discount, priced.net_amount) == (Decimal("42.100000"), Decimal("446.260000"))
+
+
+def test_two_batches_of_stock_changes_equal_one(spark):
+    from tallyhouse.operators import inventory
+
+    root = data_root("sf0.001")
+    products = scan_table(spark, root, "products")
+    counts = inventory.stock_count_requests(scan_events(spark, root, "store_events", "stock_count"))
+    middle = counts.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    first, second = counts.filter(F.col("seq") <= middle), counts.filter(F.col("seq") > middle)
+
+    def next_products(current, batch):
+        applied = inventory.apply_stock_counts(batch, current).select("id", "quantity")
+        return current.drop("quantity").join(applied, "id")
+
+    stepwise = next_products(next_products(products, first), second)
+    together = next_products(products, counts)
+    assert sorted(stepwise.select("id", "quantity").collect()) == sorted(together.select("id", "quantity").collect())
+
+    raw = scan_events(spark, root, "store_events", "checkout")
+    cut = raw.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    once = checkout.deduct_stock(raw, products).select("id", "quantity")
+    half = checkout.deduct_stock(raw.filter(F.col("seq") <= cut), products).select("id", "quantity")
+    twice = checkout.deduct_stock(raw.filter(F.col("seq") > cut), half.join(products.drop("quantity"), "id"))
+    assert sorted(twice.select("id", "quantity").collect()) == sorted(once.collect())
