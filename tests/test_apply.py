@@ -1,4 +1,7 @@
-"""Jobs that write next table versions: they run and keep row counts whole."""
+"""Jobs that write next table versions: they run and keep row counts whole.
+
+Inputs built here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""Properties that tie the jobs together."""
+"""Properties that tie the jobs together.
+
+Inputs built here are made up for the tests.
+"""
 
 from decimal import Decimal
 

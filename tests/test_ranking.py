@@ -1,4 +1,7 @@
-"""Chunked numbering and running sums equal their single-window forms."""
+"""Chunked numbering and running sums equal their single-window forms.
+
+Inputs built here are made up for the tests.
+"""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st

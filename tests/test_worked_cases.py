@@ -1,4 +1,8 @@
-"""Small cases worked out by hand from the store's rules."""
+"""Small cases worked out by hand from the store's rules.
+
+All names, phone numbers, barcodes and request bodies here are made up for
+the tests, including the deliberately cut-short JSON bodies.
+"""
 
 import datetime as dt
 from decimal import Decimal
@@ -82,7 +86,7 @@ def test_refunds_and_repeats(spark):
     reqs = returns.return_requests(events(
         spark, "return",
         [{"invoice": "INV-1", "reason": "Damaged"}, {"invoice": "INV-1", "reason": "Other"},
-         {"invoice": "inv-1", "reason": "Other"}, "{"],
+         {"invoice": "inv-1", "reason": "Other"}, "{"],  # the last body is cut short on purpose
         times=["2024-01-06T09:00:00", "2024-01-06T09:00:00", "2024-01-06T09:01:00", "2024-01-06T09:02:00"],
     ))
     out = returns.process_returns(reqs, inv).orderBy("seq").collect()
