@@ -76,8 +76,9 @@ def post_batch(spark: SparkSession, events: DataFrame, base: str, out: str, batc
     tables = current_tables(spark, base, out, before=batch_id)
     checkouts = events.filter(F.col("kind") == "checkout").distinct()
     lo_hi = checkouts.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"))
-    # only decisions within this batch's seq range can be copies of its rows
-    earlier = tables["decided"].join(lo_hi, (F.col("seq") >= F.col("lo")) & (F.col("seq") <= F.col("hi")), "left_semi")
+    # only decisions within this batch's seq range can be copies of its rows;
+    # the range bounds are scalar subqueries, so no join is needed to apply them
+    earlier = tables["decided"].filter(F.col("seq").between(lo_hi.select("lo").scalar(), lo_hi.select("hi").scalar()))
     fresh = checkouts.join(earlier, "seq", "left_anti")
     requests = checkout_requests(fresh).persist()
     decided = attribute_sellers(requests, tables["staff"], tables["shifts"]).persist()
