@@ -64,3 +64,34 @@ def test_stock_alert_stream_equals_batch(spark):
     stock_alerts.run_stock_alerts(spark, stock_alerts.stock_event_stream(spark, incoming, files_per_batch=1), products, out, ckpt)
     got = spark_rows(stock_alerts.latest_balances(spark, out))
     assert got == sql_rows(duck(root), STREAM_STOCK_ALERTS_SQL)
+
+
+def test_daily_sales_stream_counts_rows_within_lateness_once(spark):
+    from decimal import Decimal
+
+    from tests.frames import table, ts
+
+    work = tempfile.mkdtemp(prefix="tallyhouse-late-")
+    incoming = os.path.join(work, "in")
+    # made-up invoices: a late row within the allowed lateness, and a copy of an invoice number
+    first = table(spark, "invoices", [
+        {"id": 1, "invoice_no": "INV-A", "net_amount": Decimal("10"), "sale_date": ts("2024-01-10T10:00:00")},
+    ])
+    second = table(spark, "invoices", [
+        {"id": 2, "invoice_no": "INV-B", "net_amount": Decimal("5"), "sale_date": ts("2024-01-09T23:00:00")},
+        {"id": 3, "invoice_no": "INV-A", "net_amount": Decimal("10"), "sale_date": ts("2024-01-10T10:00:00")},
+        {"id": 4, "invoice_no": None, "net_amount": Decimal("1"), "sale_date": ts("2024-01-10T11:00:00")},
+    ])
+    first.coalesce(1).write.parquet(os.path.join(work, "p1"))
+    second.coalesce(1).write.parquet(os.path.join(work, "p2"))
+    os.makedirs(incoming)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    for part in ("p1", "p2"):
+        for name in os.listdir(os.path.join(work, part)):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(work, part, name), os.path.join(incoming, f"{part}-{name}"))
+        daily_sales.run_daily_sales(
+            spark, daily_sales.invoice_stream(spark, incoming, files_per_batch=1), out, ckpt, "2 days"
+        )
+    got = {r.day.isoformat(): (r.transactions, r.net_total) for r in daily_sales.latest_totals(spark, out).collect()}
+    assert got == {"2024-01-09": (1, Decimal("5.000000")), "2024-01-10": (2, Decimal("11.000000"))}
