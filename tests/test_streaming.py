@@ -95,3 +95,34 @@ def test_daily_sales_stream_counts_rows_within_lateness_once(spark):
         )
     got = {r.day.isoformat(): (r.transactions, r.net_total) for r in daily_sales.latest_totals(spark, out).collect()}
     assert got == {"2024-01-09": (1, Decimal("5.000000")), "2024-01-10": (2, Decimal("11.000000"))}
+
+
+def test_stock_alert_stream_skips_a_copy_in_a_later_file(spark):
+    from tests.frames import table, ts
+
+    work = tempfile.mkdtemp(prefix="tallyhouse-copy-")
+    incoming = os.path.join(work, "in")
+    t0 = ts("2024-01-01T00:00:00")
+    # made-up stock events; the sale with seq 2 arrives again in the second file
+    first = table(spark, "stock_events", [
+        {"seq": 1, "ts": t0, "product_id": 7, "kind": "count", "quantity": 10},
+        {"seq": 2, "ts": t0, "product_id": 7, "kind": "sale", "quantity": 3},
+    ])
+    second = table(spark, "stock_events", [
+        {"seq": 2, "ts": t0, "product_id": 7, "kind": "sale", "quantity": 3},
+        {"seq": 3, "ts": t0, "product_id": 7, "kind": "return", "quantity": 1},
+        {"seq": 4, "ts": t0, "product_id": 7, "kind": "count", "quantity": -2},
+    ])
+    products = table(spark, "products", [{"id": 7, "name": "Tea", "selling_price": None, "min_stock": 8}])
+    first.coalesce(1).write.parquet(os.path.join(work, "p1"))
+    second.coalesce(1).write.parquet(os.path.join(work, "p2"))
+    os.makedirs(incoming)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    for part in ("p1", "p2"):
+        for name in os.listdir(os.path.join(work, part)):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(work, part, name), os.path.join(incoming, f"{part}-{name}"))
+        stream = stock_alerts.stock_event_stream(spark, incoming, files_per_batch=1)
+        stock_alerts.run_stock_alerts(spark, stream, products, out, ckpt)
+    row = stock_alerts.latest_balances(spark, out).collect()[0]
+    assert (row.product_id, row.balance, row.min_stock, row.low, row.last_seq) == (7, 8, 8, True, 3)
