@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import rules
+from tallyhouse.llm import byte_pairs, packing, quality, rules, token_counts
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -15,3 +16,30 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts, distances and verdict of every document."""
     judged = rules.judge(table(spark, root, "documents").select("doc_id", "text"))
     return judged.select("doc_id", *rules.COUNTS, *rules.VERDICTS, *rules.DISTANCES)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score of every document, learnt without the held-out quarter of the labels."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = quality.fit(docs, table(spark, root, "labels").where(~held_out))
+    return quality.with_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens; equal texts are one duplicate cluster."""
+    docs = table(spark, root, "documents").select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text")
+    counted = token_counts.with_document_counts(docs, byte_pairs.default_ranks())
+    return packing.pack(counted, n_docs=docs.count())
+
+
+def section_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every paragraph of every document."""
+    return token_counts.section_counts(table(spark, root, "documents"), byte_pairs.default_ranks())
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
+    return byte_pairs.digests(table(spark, root, "documents"), byte_pairs.default_ranks())
