@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import byte_pairs, packing, quality, rules, token_counts
+from tallyhouse.llm import archives, byte_pairs, extraction, packing, quality, rules, token_counts, vectors
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,3 +43,20 @@ def section_tokens(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
     return byte_pairs.digests(table(spark, root, "documents"), byte_pairs.default_ranks())
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to WARC archives and read back: payload length and digest, record type and original."""
+    records = archives.archived(spark, table(spark, root, "pages"), with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector, by exact inner product."""
+    vectors_ = vectors.whole_numbers(table(spark, root, "embeddings"))
+    return vectors.nearest(vectors_, vectors_.where("vec_id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.main_texts(table(spark, root, "pages").select("page_id", "url", "html"))
