@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import archives, byte_pairs, extraction, packing, quality, rules, token_counts, vectors
+from tallyhouse.llm import archives, byte_pairs, extraction, near_copies, packing, quality, rules, token_counts, vectors
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,3 +60,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return extraction.main_texts(table(spark, root, "pages").select("page_id", "url", "html"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Number of shingles and group of near copies of every document."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = near_copies.set_sizes(docs).join(near_copies.groups(docs), "doc_id", "left")
+    return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
