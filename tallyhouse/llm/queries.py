@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import archives, byte_pairs, extraction, near_copies, packing, quality, rules, token_counts, vectors
+from tallyhouse.llm import archives, byte_pairs, extraction, near_copies, packing, quality, repeats, rules, token_counts, vectors
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,13 +18,22 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("doc_id", *rules.COUNTS, *rules.VERDICTS, *rules.DISTANCES)
 
 
+def held_out() -> Column:
+    """Whether a document belongs to the quarter that no score is learnt from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+
+
+def labelled_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality labels to learn from."""
+    return table(spark, root, "labels").where(~held_out())
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score of every document, learnt without the held-out quarter of the labels."""
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     docs = table(spark, root, "documents").select("doc_id", "text")
-    model = quality.fit(docs, table(spark, root, "labels").where(~held_out))
+    model = quality.fit(docs, labelled_quality(spark, root))
     return quality.with_scores(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
 
@@ -67,3 +76,9 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     found = near_copies.set_sizes(docs).join(near_copies.groups(docs), "doc_id", "left")
     return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur twice or more."""
+    left = repeats.without_repeats(table(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
