@@ -1,34 +1,25 @@
 """Where jobs may write intermediate and output data.
 
 Jobs that must materialise data write under the folder the cluster names
-in ``spark.checkpoint.dir`` (or the one set with ``setCheckpointDir``),
-which every executor can reach.  Each run takes a fresh sub-folder.
+in ``spark.checkpoint.dir`` (or the one set with ``setCheckpointDir``), or, where
+none is named, in the session's warehouse.  Every executor can reach both.
+Each run takes a fresh sub-folder.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
-
-    On a cluster it must be configured.  A single-machine ``local[...]``
-    session without one gets a new folder under the system temporary
-    folder, which there is reachable by every task.
-    """
+    """The cluster's shared checkpoint folder; sets one in the warehouse if none is configured."""
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and spark.sparkContext.master.startswith("local"):
-            folder = tempfile.mkdtemp(prefix="tallyhouse-")
-        if not folder:
-            raise RuntimeError("spark.checkpoint.dir is not set: name a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(folder)
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        spark.sparkContext.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
         folder = spark.sparkContext.getCheckpointDir()
     return folder
 
