@@ -18,6 +18,7 @@ gives an empty result.  Only the text is judged, never the stated language.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -212,4 +213,7 @@ def judge(docs: DataFrame, settings: RuleSettings = RuleSettings(), text_col: st
         F.coalesce("word_distance", F.lit(0.0)) <= settings.max_word_distance
     )
     kept = [F.col(f"`{name}`") for name in measured.columns if name not in (*VERDICTS, "_words", "_rest")]
-    return measured.select(*kept, failed.alias("base_failed"), (~failed & near).alias("kept"))
+    judged = measured.select(*kept, failed.alias("base_failed"), (~failed & near).alias("kept"))
+    # A filter on the verdict must not be pushed below the steps it is made from: each would be
+    # worked out again for every use in the next.  Observing the rows keeps it above them.
+    return judged.observe(f"judged-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
