@@ -14,8 +14,9 @@ among their first quarter.  Documents meet on those prefix shingles:
 3. Only documents of one list that are still in different groups are compared
    with each other, so no link between groups is missed.
 
-Length and position filters drop pairs before the sets are fetched, a suffix
-filter before they are intersected, and each remaining pair is verified once.
+Length and position filters drop pairs before anything is fetched.  A suffix
+filter then bounds the overlap by counts of both sets' shingles in ranges of
+hashes, and each remaining pair is verified once with the whole sets.
 
 Shingles are compared by 64-bit hashes.  The order uses the counts of the
 ``most_common`` frequent shingles; any order gives the same groups, only the
@@ -29,7 +30,7 @@ document; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,8 @@ from tallyhouse.llm.hashing import portions, shingle_sets
 from tallyhouse.session import run_folder
 
 AT_ONCE = 1 << 21
+SLOTS = 1 << 20
+PARTS = 512
 ENTRIES = "h long, doc_id long, n int, place int, same long"
 
 
@@ -79,6 +82,13 @@ def _prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int, buc
     shared = docs.sparkSession.sparkContext.broadcast((common[order], order + 1))
     entry = np.dtype([("h", "<u8"), ("doc", "<u4"), ("place", "<u4")])
 
+    def planes(numbers: np.ndarray) -> bytes:
+        """Small numbers with their bytes sorted by weight, so that the zeros compress."""
+        return np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+    def numbers(raw: bytes) -> np.ndarray:
+        return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, ranks = shared.value
         for ids, sets in _sets(batches, width):
@@ -109,7 +119,9 @@ def _prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int, buc
                 yield pd.DataFrame(
                     {
                         "bucket": [bucket],
-                        "entries": [some.tobytes()],
+                        "h": [some["h"].tobytes()],
+                        "doc": [planes(some["doc"])],
+                        "place": [planes(some["place"])],
                         "ids": [ids[docs_here].astype(np.int64).tobytes()],
                         "n": [sizes[docs_here].tobytes()],
                         "same": [same[docs_here].tobytes()],
@@ -117,23 +129,23 @@ def _prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int, buc
                 )
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        rows = [np.frombuffer(x, entry) for x in group["entries"]]
-        h = np.concatenate([x["h"] for x in rows])
+        docs_of = [numbers(x) for x in group["doc"]]
+        h = np.concatenate([np.frombuffer(x, np.uint64) for x in group["h"]])
         order = np.argsort(h, kind="stable")
         h = h[order]
         twice = np.zeros(len(h), bool)
         twice[1:] = h[1:] == h[:-1]
         twice[:-1] |= twice[1:]
-        doc = np.concatenate([np.frombuffer(ids, np.int64)[x["doc"]] for ids, x in zip(group["ids"], rows, strict=True)])
-        n = np.concatenate([np.frombuffer(n, np.int32)[x["doc"]] for n, x in zip(group["n"], rows, strict=True)])
-        same = np.concatenate([np.frombuffer(s, np.int64)[x["doc"]] for s, x in zip(group["same"], rows, strict=True)])
-        place = np.concatenate([x["place"] for x in rows]).astype(np.int32)
+        doc = np.concatenate([np.frombuffer(ids, np.int64)[x] for ids, x in zip(group["ids"], docs_of, strict=True)])
+        n = np.concatenate([np.frombuffer(n, np.int32)[x] for n, x in zip(group["n"], docs_of, strict=True)])
+        same = np.concatenate([np.frombuffer(s, np.int64)[x] for s, x in zip(group["same"], docs_of, strict=True)])
+        place = np.concatenate([numbers(x) for x in group["place"]]).astype(np.int32)
         order = order[twice]
         return pd.DataFrame(
             {"h": h[twice].view(np.int64), "doc_id": doc[order], "n": n[order], "place": place[order], "same": same[order]}
         )
 
-    packed = docs.mapInPandas(pack, "bucket int, entries binary, ids binary, n binary, same binary")
+    packed = docs.mapInPandas(pack, "bucket int, h binary, doc binary, place binary, ids binary, n binary, same binary")
     return packed.groupBy("bucket").applyInPandas(meet, ENTRIES)
 
 
@@ -145,42 +157,66 @@ def _may_link(a: str, b: str, percent: int) -> str:
     )
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """Number of shingles in each of ``PARTS`` equal ranges of hashes."""
+    return np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=PARTS).astype("<u4")
+
+
+def needed(n: int, m: int, percent: int) -> int:
+    """Common shingles that two sets of these sizes need to be linked."""
+    return -(-percent * (n + m) // (100 + percent))
+
+
+def may_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """The suffix filter: two sets share no more in a range of hashes than the smaller one has there."""
+    return int(np.minimum(a, b).sum()) >= needed(int(a.sum()), int(b.sum()), percent)
+
+
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets overlap enough; first by a bound on both halves (the suffix filter), then exactly."""
-    need = -(-percent * (len(a) + len(b)) // (100 + percent))
-    half = a[len(a) // 2]
-    i, j = len(a) // 2, int(np.searchsorted(b, half))
-    if min(i, j) + min(len(a) - i, len(b) - j) < need:
-        return False
+    """Whether two sorted sets overlap enough."""
     at = np.searchsorted(a, b)
-    return int((a[np.minimum(at, len(a) - 1)] == b).sum()) >= need
+    return int((a[np.minimum(at, len(a) - 1)] == b).sum()) >= needed(len(a), len(b), percent)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) that are linked; the sets are made once, for their documents only."""
+def _passing(
+    pairs: DataFrame,
+    docs: DataFrame,
+    width: int,
+    describe: Callable[[np.ndarray], np.ndarray],
+    test: Callable[[np.ndarray, np.ndarray], bool],
+    kind: str,
+    folder: str,
+) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose descriptions pass a test; only documents in pairs are described."""
     spark = docs.sparkSession
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    pairs.write.parquet(f"{folder}-pairs")
+    pairs = spark.read.schema("a long, b long").parquet(f"{folder}-pairs")
+    # Most texts are in no pair.  A table of at most SLOTS hash slots, sent to every executor, passes
+    # over nearly all of them without a shuffle; those it lets through too many find no pair to join.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot.alias("slot")).distinct()
+    likely = docs.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").select("doc_id", "text")
 
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, sets in _sets(batches, width):
-            yield pd.DataFrame({"doc_id": ids, "shingles": [found.tobytes() for found in sets]})
+            yield pd.DataFrame({"doc_id": ids, "about": [describe(found).tobytes() for found in sets]})
 
-    docs.join(ids, "doc_id", "left_semi").mapInPandas(make, "doc_id long, shingles binary").write.parquet(f"{folder}/sets")
-    sets = spark.read.schema("doc_id long, shingles binary").parquet(f"{folder}/sets").dropDuplicates(["doc_id"])
-
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = [
-                linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
-                for x, y in zip(batch["x"], batch["y"], strict=True)
-            ]
-            yield batch.loc[keep, ["a", "b"]]
-
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInPandas(verify, "a long, b long")
+            both = zip(batch["x"], batch["y"], strict=True)
+            yield batch.loc[[test(np.frombuffer(x, kind), np.frombuffer(y, kind)) for x, y in both], ["a", "b"]]
+
+    likely.mapInPandas(make, "doc_id long, about binary").write.parquet(f"{folder}-about")
+    about = spark.read.schema("doc_id long, about binary").parquet(f"{folder}-about")
+    first = about.select(F.col("doc_id").alias("a"), F.col("about").alias("x"))
+    second = about.select(F.col("doc_id").alias("b"), F.col("about").alias("y"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInPandas(run, "a long, b long")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """Those of ``pairs`` that are linked: the suffix filter on profiles first, then the whole sets."""
+    near = _passing(pairs, docs, width, profile, lambda x, y: may_overlap(x, y, percent), "<u4", f"{folder}-profiles")
+    return _passing(near, docs, width, lambda found: found, lambda x, y: linked(x, y, percent), "<u8", f"{folder}-sets")
 
 
 def groups(

@@ -41,7 +41,7 @@ from tallyhouse.llm.hashing import Spans, portions
 from tallyhouse.session import run_folder
 
 PIECE = 32
-AT_ONCE = 1 << 21
+AT_ONCE = 1 << 20
 FOUND = "h long, doc_id long, at long, low long, high long"
 SPANS = "doc_id long, low long, high long"
 
