@@ -205,15 +205,23 @@ def judge(docs: DataFrame, settings: RuleSettings = RuleSettings(), text_col: st
     over ``max_repeat_percent`` of their words in repeated windows.  ``kept``
     is false for those and for texts far from every language profile.
     """
-    measured = with_distances(with_counts(docs, text_col), settings, text_col)
+    results = (*COUNTS, *DISTANCES, *VERDICTS)
+    names = [name for name in docs.columns if name not in (text_col, *results)]
+    # The other columns travel in one struct, so none can clash with a working column.
+    row = F.struct(*(F.col(f"`{name}`") for name in names)) if names else F.struct(F.lit(0).alias("none"))
+    given = docs.select(row.alias("row"), F.col(f"`{text_col}`").alias("text"))
+    measured = with_distances(with_counts(given), settings)
     failed = (F.col("n_words") < settings.min_words) | (
         100 * F.col("n_repeat_words") > settings.max_repeat_percent * F.col("n_words")
     )
     near = (F.coalesce("class_distance", F.lit(0.0)) <= settings.max_class_distance) & (
         F.coalesce("word_distance", F.lit(0.0)) <= settings.max_word_distance
     )
-    kept = [F.col(f"`{name}`") for name in measured.columns if name not in (*VERDICTS, "_words", "_rest")]
-    judged = measured.select(*kept, failed.alias("base_failed"), (~failed & near).alias("kept"))
+    judged = measured.select(
+        *(F.col("row")[name].alias(name) if name != text_col else F.col("text").alias(name)
+          for name in docs.columns if name not in results),
+        *COUNTS, *DISTANCES, failed.alias("base_failed"), (~failed & near).alias("kept"),
+    )
     # A filter on the verdict must not be pushed below the steps it is made from: each would be
     # worked out again for every use in the next.  Observing the rows keeps it above them.
     return judged.observe(f"judged-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
