@@ -16,10 +16,19 @@ from tallyhouse.sources.tables import scan_table
 from tallyhouse.streaming import checkouts, daily_sales, stock_alerts
 
 
+def stream_path(root: str, name: str) -> str:
+    """A table as a stream source, be it one file or a folder of files.
+
+    A file stream takes a single file only through a path with a wildcard, so
+    the last letter is written as one.
+    """
+    return f"{root}/{name}.parque[t]"
+
+
 def stream_daily_sales(spark: SparkSession, root: str, lateness: str = "1 day") -> DataFrame:
     """Daily net sales and transactions from the invoices read as a stream."""
     base = run_folder(spark, "stream-daily-sales")
-    source = daily_sales.invoice_stream(spark, root, pattern="invoices.parquet")
+    source = daily_sales.invoice_stream(spark, stream_path(root, "invoices"))
     out = os.path.join(base, "out")
     daily_sales.run_daily_sales(spark, source, out, os.path.join(base, "checkpoint"), lateness)
     return daily_sales.latest_totals(spark, out)
@@ -39,7 +48,7 @@ GROUP BY 1
 def stream_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stock balance and low-stock flag per product from the stock events read as a stream."""
     base = run_folder(spark, "stream-stock-alerts")
-    source = stock_alerts.stock_event_stream(spark, root, pattern="stock_events.parquet")
+    source = stock_alerts.stock_event_stream(spark, stream_path(root, "stock_events"))
     out = os.path.join(base, "out")
     stock_alerts.run_stock_alerts(spark, source, scan_table(spark, root, "products"), out, os.path.join(base, "checkpoint"))
     return stock_alerts.latest_balances(spark, out)
@@ -65,7 +74,7 @@ def stream_checkouts(spark: SparkSession, root: str) -> DataFrame:
     """Post the checkout requests under ``root`` as a stream; return the invoices it posted."""
     base = run_folder(spark, "stream-checkouts")
     out = os.path.join(base, "out")
-    source = checkouts.request_stream(spark, root, pattern="store_events.parquet")
+    source = checkouts.request_stream(spark, stream_path(root, "store_events"))
     checkouts.run_checkout_stream(spark, source, root, out, os.path.join(base, "checkpoint"))
     return checkouts.posted_invoices(spark, out)
 

@@ -32,7 +32,8 @@ OUTPUT_SCHEMA = T.StructType(
 def daily_totals(invoices: DataFrame, lateness: str = "1 day") -> DataFrame:
     """Streaming day totals, one invoice number counted once."""
     keyed = invoices.withColumn("_row_key", F.when(F.col("invoice_no").isNull(), F.col("id")))
-    once = keyed.withWatermark("sale_date", lateness).dropDuplicatesWithinWatermark(["invoice_no", "_row_key"])
+    # a row exactly ``lateness`` old still counts, so the watermark trails by a second more
+    once = keyed.withWatermark("sale_date", f"{lateness} 1 second").dropDuplicatesWithinWatermark(["invoice_no", "_row_key"])
     # one state row per calendar day, so the aggregate's state stays tiny
     # and a row without a sale date still counts, under a null day
     return once.groupBy(utc_date("sale_date").alias("day")).agg(
