@@ -50,10 +50,15 @@ def on_utc_days(ts: Column | str, first_day, last_day=None) -> Column:
     return cond
 
 
-def utc_text(ts: Column | str, pattern: str) -> Column:
-    """Format a timestamp as UTC wall-clock text, whatever the session zone."""
+def utc_text(ts: Column | str) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session zone.
+
+    Counted from the epoch without a zone, since some UTC times do not exist
+    on the clocks of a zone with daylight saving.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), pattern)
+    since = F.make_dt_interval(secs=F.unix_seconds(c).cast("decimal(18,6)"))
+    return (F.expr("timestamp_ntz'1970-01-01 00:00:00'") + since).cast("string")
 
 
 def strict_iso_date(text: Column) -> Column:

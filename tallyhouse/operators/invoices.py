@@ -104,7 +104,7 @@ def reprint_receipts(
         F.lit(header),
         F.concat(F.lit("Invoice: "), or_none(F.col("invoice_no"))),
         F.concat(F.lit("Customer: "), or_none(F.col("customer_name")), F.lit(" ("), or_none(F.col("customer_phone")), F.lit(")")),
-        F.concat(F.lit("Date: "), F.coalesce(utc_text("sale_date", "yyyy-MM-dd HH:mm:ss"), F.lit("None"))),
+        F.concat(F.lit("Date: "), F.coalesce(utc_text("sale_date"), F.lit("None"))),
         F.concat(F.lit("Cashier: "), or_none(F.col("cashier"))),
         F.lit(RULE),
     ]
