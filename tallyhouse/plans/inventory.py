@@ -104,8 +104,8 @@ FROM products p LEFT JOIN b ON b.product_id = p.id
 
 
 def stock_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Final stock balance and low-stock flag per catalogue product, from the whole ledger."""
-    return ops.final_balances(ops.stock_ledger(scan_events(spark, root, "stock_events")), scan_table(spark, root, "products"))
+    """Final stock balance and low-stock flag per catalogue product, from all stock events."""
+    return ops.stock_levels(ops.stock_summaries(scan_table(spark, root, "stock_events")), scan_table(spark, root, "products"))
 
 
 STOCK_ALERTS_SQL = """
@@ -122,3 +122,25 @@ SELECT l.product_id, CAST(l.balance AS BIGINT) AS balance, p.min_stock,
        COALESCE(l.balance <= p.min_stock, false) AS low, l.last_seq
 FROM l JOIN products p ON p.id = l.product_id
 """
+
+
+def stock_shrinkage(spark: SparkSession, root: str) -> DataFrame:
+    """Units lost and found at each product's physical counts, and the value of the loss."""
+    return ops.stock_shrinkage(scan_events(spark, root, "stock_events"), scan_table(spark, root, "products"))
+
+
+STOCK_SHRINKAGE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (seq) seq, product_id, kind, quantity FROM stock_events),
+e AS (SELECT *, SUM(CASE WHEN kind = 'count' THEN 1 ELSE 0 END) OVER (PARTITION BY product_id ORDER BY seq) AS book
+      FROM ev WHERE product_id IS NOT NULL AND quantity IS NOT NULL AND kind IN ('count', 'sale', 'return')
+        AND NOT (kind = 'count' AND quantity < 0)),
+b AS (SELECT product_id, book, SUM(CASE WHEN kind = 'count' THEN quantity END) AS counted,
+             SUM(CASE kind WHEN 'sale' THEN -quantity WHEN 'return' THEN quantity ELSE 0 END) AS moved
+      FROM e WHERE book > 0 GROUP BY product_id, book),
+d AS (SELECT product_id, LEAD(counted) OVER (PARTITION BY product_id ORDER BY book) - counted - moved AS diff FROM b),
+t AS (SELECT product_id, COUNT(*) AS counts, CAST(SUM(greatest(-diff, 0)) AS BIGINT) AS missing,
+             CAST(SUM(greatest(diff, 0)) AS BIGINT) AS surplus
+      FROM d WHERE diff IS NOT NULL GROUP BY product_id)
+SELECT t.product_id, counts, missing, surplus, CAST(missing * p.buying_price AS DECIMAL(38,2)) AS missing_value
+FROM t LEFT JOIN products p ON p.id = t.product_id
+"""

@@ -2,123 +2,64 @@
 
 Balances follow the stock ledger: copies of an event count once, null
 quantities and negative counts are skipped, the balance starts at 0, counts
-overwrite, sales subtract and returns add, in ``seq`` order.  The state per
-product is its balance and the ``seq`` of its last applied event; an event
-at or below that ``seq`` is a copy already applied and is skipped, so a
-replayed file never counts twice.
+overwrite, sales subtract and returns add, in ``seq`` order.
+
+Events may arrive in any order.  Every micro-batch adds to three tables, in a
+folder of its own that a repeated batch replaces:
+
+- ``events``: the events that arrived;
+- ``chunks``: a summary of each product and chunk of ``seq`` that they touch,
+  made anew from all events known of it;
+- ``balances``: the stock of each touched product, from its summaries.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tallyhouse.functions.ranking import seq_chunk
+from tallyhouse.operators.inventory import applied_events, stock_levels, stock_summaries
 from tallyhouse.sources.schemas import SCHEMAS
 
-STATE_SCHEMA = T.StructType([T.StructField("balance", T.LongType()), T.StructField("last_seq", T.LongType())])
-BALANCE_SCHEMA = T.StructType(
-    [
-        T.StructField("product_id", T.LongType()),
-        T.StructField("balance", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("balance", T.LongType()),
-        T.StructField("min_stock", T.LongType()),
-        T.StructField("low", T.BooleanType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-
-
-def fold_events(balance: int, last_seq: int, seqs: np.ndarray, kinds: np.ndarray, qtys: np.ndarray):
-    """Apply events (any order, copies allowed) after ``last_seq`` to ``balance``."""
-    order = np.argsort(seqs, kind="stable")
-    seqs, kinds, qtys = seqs[order], kinds[order], qtys[order]
-    fresh = seqs > last_seq
-    if fresh.any():
-        keep = np.ones(len(seqs), dtype=bool)
-        keep[1:] = seqs[1:] != seqs[:-1]
-        fresh &= keep
-    seqs, kinds, qtys = seqs[fresh], kinds[fresh], qtys[fresh]
-    if len(seqs) == 0:
-        return balance, last_seq
-    counts = np.flatnonzero(kinds == "count")
-    signed = np.where(kinds == "sale", -qtys, qtys)
-    if len(counts):
-        j = counts[-1]
-        balance = int(qtys[j]) + int(signed[j + 1 :].sum())
-    else:
-        balance = int(balance) + int(signed.sum())
-    return balance, int(seqs[-1])
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        balance, last_seq = state.get
-    else:
-        balance, last_seq = 0, -(2**63)
-    balance, new_last = fold_events(
-        balance,
-        last_seq,
-        pdf["seq"].to_numpy(dtype=np.int64),
-        pdf["kind"].to_numpy(dtype=object),
-        pdf["quantity"].to_numpy(dtype=np.int64),
-    )
-    if new_last == last_seq:
-        return
-    state.update((balance, new_last))
-    yield pd.DataFrame({"product_id": [key[0]], "balance": [balance], "last_seq": [new_last]})
-
-
-def applied_events(events: DataFrame) -> DataFrame:
-    """Stock events that change a balance."""
-    return events.filter(
-        F.col("quantity").isNotNull()
-        & F.col("kind").isin("count", "sale", "return")
-        & ~((F.col("kind") == "count") & (F.col("quantity") < 0))
-    ).select("seq", "product_id", "kind", "quantity")
-
-
-def balances(events: DataFrame) -> DataFrame:
-    """Streaming balance per product, updated by each micro-batch."""
-    # ship the state function by value, so executors need numpy and pandas
-    # but not this package
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (
-        applied_events(events)
-        .groupBy("product_id")
-        .applyInPandasWithState(_update, BALANCE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    )
+COLUMNS = {
+    "events": "seq long, product_id long, kind string, quantity long, chunk long",
+    "chunks": "product_id long, chunk long, change long, resets boolean, last_seq long",
+    "balances": "product_id long, balance long, min_stock long, low boolean, last_seq long",
+}
 
 
-def _writer(out: str, products: DataFrame):
-    levels = products.select(F.col("id").alias("product_id"), "min_stock")
+def _written(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """One of the tables, with the ``batch_id`` that wrote each row."""
+    return spark.read.schema(f"{COLUMNS[name]}, batch_id long").parquet(os.path.join(out, name))
+
 
+def _writer(out: str, products: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(levels, "product_id", "inner").select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "product_id",
-            "balance",
-            "min_stock",
-            F.coalesce(F.col("balance") <= F.col("min_stock"), F.lit(False)).alias("low"),
-            "last_seq",
+        spark = batch.sparkSession
+
+        def save(rows: DataFrame, name: str) -> None:
+            rows.write.mode("overwrite").parquet(os.path.join(out, name, f"batch_id={batch_id}"))
+
+        save(applied_events(batch).withColumn("chunk", seq_chunk("seq")), "events")
+        events = _written(spark, out, "events")
+        touched = events.where(F.col("batch_id") == batch_id).select("product_id", "chunk").distinct()
+        # files hold few chunks each, so this range lets the scan skip most of the older events
+        first, last = touched.agg(F.min("chunk"), F.max("chunk")).first()
+        known = events.where(F.col("chunk").between(first, last)).join(touched, ["product_id", "chunk"], "left_semi")
+        save(stock_summaries(known), "chunks")
+
+        summary = F.max_by(F.struct("change", "resets", "last_seq"), "batch_id").alias("summary")
+        chunks = (
+            _written(spark, out, "chunks")
+            .join(touched.select("product_id").distinct(), "product_id", "left_semi")
+            .groupBy("product_id", "chunk")
+            .agg(summary)
+            .select("product_id", "chunk", "summary.*")
         )
-        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        save(stock_levels(chunks, products), "balances")
 
     return write
 
@@ -126,9 +67,7 @@ def _writer(out: str, products: DataFrame):
 def run_stock_alerts(spark: SparkSession, source: DataFrame, products: DataFrame, out: str, checkpoint: str) -> None:
     """Run the stream over everything available now, then stop."""
     query = (
-        balances(source)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        source.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_writer(out, products))
         .trigger(availableNow=True)
         .start()
@@ -138,10 +77,8 @@ def run_stock_alerts(spark: SparkSession, source: DataFrame, products: DataFrame
 
 def latest_balances(spark: SparkSession, out: str) -> DataFrame:
     """The current result: each product's last emitted balance."""
-    written = spark.read.schema(OUTPUT_SCHEMA).parquet(out)
-    return written.groupBy("product_id").agg(
-        F.max_by(F.struct("balance", "min_stock", "low", "last_seq"), "last_seq").alias("r")
-    ).select("product_id", "r.balance", "r.min_stock", "r.low", "r.last_seq")
+    row = F.max_by(F.struct("balance", "min_stock", "low", "last_seq"), "batch_id").alias("row")
+    return _written(spark, out, "balances").groupBy("product_id").agg(row).select("product_id", "row.*")
 
 
 def stock_event_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None):

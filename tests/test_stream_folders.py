@@ -14,8 +14,8 @@ def test_folder_table_equals_single_file(spark, sf001, tmp_path, job):
         source = os.path.join(sf001, f"{name}.parquet")
         if name in ("invoices", "store_events"):
             spark.read.parquet(source).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
-        elif name == "stock_events":
-            spark.read.parquet(source).repartitionByRange(3, "seq").write.parquet(str(tmp_path / f"{name}.parquet"))
+        elif name == "stock_events":  # in no order of seq
+            spark.read.parquet(source).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
         else:
             os.symlink(source, tmp_path / f"{name}.parquet")
     run = getattr(streams, job)

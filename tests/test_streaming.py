@@ -126,3 +126,29 @@ def test_stock_alert_stream_skips_a_copy_in_a_later_file(spark):
         stock_alerts.run_stock_alerts(spark, stream, products, out, ckpt)
     row = stock_alerts.latest_balances(spark, out).collect()[0]
     assert (row.product_id, row.balance, row.min_stock, row.low, row.last_seq) == (7, 8, 8, True, 3)
+
+
+def test_stock_alert_stream_takes_events_in_any_order(spark):
+    from tests.frames import table, ts
+
+    work = tempfile.mkdtemp(prefix="tallyhouse-order-")
+    incoming = os.path.join(work, "in")
+    os.makedirs(incoming)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    # made-up stock events: a sale, then a whole earlier count, arrive after later events
+    files = [
+        [(1, "count", 10), (3, "return", 1), (300_000, "sale", 2)],
+        [(2, "sale", 2), (3, "return", 1)],
+        [(299_999, "count", 50)],
+    ]
+    products = table(spark, "products", [{"id": 7, "name": "Tea", "min_stock": 8}])
+    got = []
+    for k, rows in enumerate(files):
+        made = [{"seq": s, "ts": ts("2024-01-01T00:00:00"), "product_id": 7, "kind": kind, "quantity": q} for s, kind, q in rows]
+        path = os.path.join(work, f"p{k}")
+        table(spark, "stock_events", made).coalesce(1).write.parquet(path)
+        _stage([path], incoming, 1)
+        stock_alerts.run_stock_alerts(spark, stock_alerts.stock_event_stream(spark, incoming), products, out, ckpt)
+        row = stock_alerts.latest_balances(spark, out).collect()[0]
+        got.append((row.balance, row.low, row.last_seq))
+    assert got == [(9, False, 300_000), (7, True, 300_000), (48, False, 300_000)]
