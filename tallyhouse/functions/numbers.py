@@ -35,6 +35,26 @@ def parse_decimal(text: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(WIDE_DECIMAL))
 
 
+def is_decimal(text: Column) -> Column:
+    """Whether a text is a decimal number, however large."""
+    return F.coalesce(strip_ws(text).rlike(DECIMAL_PATTERN), F.lit(False))
+
+
+def is_negative(text: Column) -> Column:
+    """Whether a decimal number in text is below zero, however large."""
+    return strip_ws(text).try_cast("double") < 0
+
+
+def parse_money(text: Column) -> Column:
+    """Money from text, rounded half up to two places; null when ``decimal(18,2)`` cannot hold it."""
+    return F.round(parse_decimal(text), 2).try_cast("decimal(18,2)")
+
+
+def is_finite(number: Column) -> Column:
+    """Whether a double is a number: not null, NaN or infinite."""
+    return F.coalesce(F.abs(number) < F.lit(float("inf")), F.lit(False))
+
+
 def plain_decimal_text(value: Column) -> Column:
     """Print a decimal the way the store prints floats.
 

@@ -32,13 +32,20 @@ def parse_body(body: Column | str, fields: Mapping[str, T.DataType]) -> Column:
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the body is a well-formed JSON object."""
+    """True when the body is one well-formed JSON object and nothing else.
+
+    JSON functions stop at the end of the first value, so text after it would
+    pass unseen.  Put into an array, the body must be its only element, and
+    must leave room for another behind it.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(c).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.coalesce(c.rlike(r"^\s*\{") & alone & followed, F.lit(False))
 
 
-# Fields of a checkout body.  The cart is read twice: once to learn which
-# values are JSON numbers, once for exact decimal amounts.
+# Fields of a checkout body.  The amounts are read twice: once to learn which
+# values are JSON numbers and how large, once as exact decimals.
 CART_SHAPE = T.ArrayType(
     body_schema({"id": TEXT, "name": TEXT, "quantity": NUMBER, "price": NUMBER, "total": NUMBER})
 )
@@ -48,9 +55,9 @@ CHECKOUT_FIELDS = {
     "customer_name": TEXT,
     "customer_phone": TEXT,
     "payment_method": TEXT,
-    "discount": EXACT,
+    "discount": NUMBER,
 }
-CHECKOUT_AMOUNT_FIELDS = {"cart": CART_AMOUNTS}
+CHECKOUT_AMOUNT_FIELDS = {"cart": CART_AMOUNTS, "discount": EXACT}
 CART_IS_ARRAY_FIELDS = {"cart": T.ArrayType(TEXT)}
 
 

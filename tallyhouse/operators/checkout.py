@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.joins import attach_scalars, null_safe_join
-from tallyhouse.functions.numbers import WIDE_DECIMAL, parse_whole, strip_ws
+from tallyhouse.functions.numbers import WIDE_DECIMAL, is_finite, parse_whole, strip_ws
 from tallyhouse.functions.ranking import assign_ids
 from tallyhouse.functions.requests import (
     CART_IS_ARRAY_FIELDS,
@@ -35,6 +35,9 @@ TAX_RATE = Decimal("0.16")
 POINTS_RATE = Decimal("0.01")
 DEFAULT_PAYMENT = "Cash"
 MPESA = "MPESA"
+# Checkouts with a quantity or amount of this size or more are refused: tax,
+# totals and stock made from them would not fit their columns.
+TOO_LARGE = 10**11
 
 def _zero() -> Column:
     return F.lit(0).cast(WIDE_DECIMAL)
@@ -49,7 +52,7 @@ def read_checkout_bodies(events: DataFrame) -> DataFrame:
         "username",
         is_json_object("body").alias("_obj"),
         parse_body("body", CHECKOUT_FIELDS).alias("_b"),
-        parse_body("body", CHECKOUT_AMOUNT_FIELDS)["cart"].alias("_amounts"),
+        parse_body("body", CHECKOUT_AMOUNT_FIELDS).alias("_exact"),
         parse_body("body", CART_IS_ARRAY_FIELDS)["cart"].alias("_raw_cart"),
     )
     return parsed_once(parsed, "checkout_requests")
@@ -60,20 +63,31 @@ def checkout_requests(events: DataFrame) -> DataFrame:
 
     Columns: seq, ts, user_id, username, customer_name, customer_phone,
     payment_method, discount, lines, subtotal, items, reject_reason.
+
+    A checkout with a quantity or amount of ``TOO_LARGE`` or more is refused
+    as ``out_of_range``.
     """
     r = read_checkout_bodies(events)
-    cart = F.col("_b.cart")
-    bad_item = F.exists(cart, lambda x: x.isNull() | x["quantity"].isNull() | x["total"].isNull())
+    cart, amounts, exact_discount = F.col("_b.cart"), F.col("_exact.cart"), F.col("_exact.discount")
+    bad_item = F.exists(cart, lambda x: x.isNull() | ~is_finite(x["quantity"]) | ~is_finite(x["total"]))
+
+    def large(number: Column) -> Column:
+        return is_finite(number) & (F.abs(number) >= TOO_LARGE)
+
+    large_item = F.exists(cart, lambda x: large(x["quantity"]) | large(x["total"]) | large(x["price"]))
+    large_discount = large(F.col("_b.discount")) | F.coalesce(F.abs(exact_discount) >= TOO_LARGE, F.lit(False))
     bad_json = ~F.col("_obj") | F.col("_raw_cart").isNull() | cart.isNull() | bad_item
     method = F.coalesce(F.col("_b.payment_method"), F.lit(DEFAULT_PAYMENT))
     phone = F.coalesce(F.col("_b.customer_phone"), F.lit(""))
+    subtotal = F.aggregate(
+        amounts, _zero(), lambda acc, x: (acc + F.coalesce(x["total"], _zero())).cast(WIDE_DECIMAL)
+    )
     reason = (
         F.when(bad_json, F.lit("bad_json"))
         .when(F.size("_raw_cart") == 0, F.lit("empty_cart"))
         .when((method == F.lit(MPESA)) & (strip_ws(phone) == ""), F.lit("mpesa_without_phone"))
-    )
-    subtotal = F.aggregate(
-        "_amounts", _zero(), lambda acc, x: (acc + F.coalesce(x["total"], _zero())).cast(WIDE_DECIMAL)
+        .when(large_item | large_discount, F.lit("out_of_range"))
+        .when(F.abs(subtotal) >= TOO_LARGE, F.lit("out_of_range"))
     )
     items = F.transform(
         cart,
@@ -82,8 +96,8 @@ def checkout_requests(events: DataFrame) -> DataFrame:
             parse_whole(x["id"]).alias("product_id"),
             x["name"].alias("name"),
             x["quantity"].cast("bigint").alias("quantity"),
-            F.round(F.col("_amounts")[i]["price"], 2).cast("decimal(18,2)").alias("price"),
-            F.round(F.col("_amounts")[i]["total"], 2).cast("decimal(18,2)").alias("total"),
+            F.round(amounts[i]["price"], 2).cast("decimal(18,2)").alias("price"),
+            F.round(amounts[i]["total"], 2).cast("decimal(18,2)").alias("total"),
         ),
     )
     ok = F.col("reject_reason").isNull()
@@ -96,7 +110,7 @@ def checkout_requests(events: DataFrame) -> DataFrame:
         F.when(ok, F.coalesce(F.col("_b.customer_name"), F.lit(""))).alias("customer_name"),
         F.when(ok, phone).alias("customer_phone"),
         F.when(ok, method).alias("payment_method"),
-        F.when(ok, F.round(F.coalesce(F.col("_b.discount"), _zero()), 6)).cast("decimal(18,6)").alias("discount"),
+        F.when(ok, F.round(F.coalesce(exact_discount, _zero()), 6)).cast("decimal(18,6)").alias("discount"),
         F.when(ok, F.size(cart)).cast("bigint").alias("lines"),
         F.when(ok, F.round(subtotal, 2)).cast("decimal(18,2)").alias("subtotal"),
         F.when(ok, items).alias("items"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.numbers import parse_decimal
+from tallyhouse.functions.numbers import is_decimal, is_negative, parse_money
 from tallyhouse.functions.ranking import assign_ids
 from tallyhouse.functions.requests import TEXT, read_requests
 
@@ -22,21 +22,23 @@ def expense_requests(events: DataFrame) -> DataFrame:
     """Expense requests checked and stamped with their UTC date and user.
 
     Refused: unreadable bodies, amounts that are absent or not decimal
-    numbers, and negative amounts.
+    numbers, negative amounts, and amounts too large for the ledger
+    (``out_of_range``).
     """
     r = read_requests(events, {"category": TEXT, "amount": TEXT, "description": TEXT}, "expense_requests")
     b = F.col("_b")
-    amount = parse_decimal(b["amount"])
+    amount = parse_money(b["amount"])
     reason = (
         F.when(~F.col("_obj"), F.lit("bad_json"))
-        .when(amount.isNull(), F.lit("invalid_amount"))
-        .when(amount < 0, F.lit("negative_amount"))
+        .when(~is_decimal(b["amount"]), F.lit("invalid_amount"))
+        .when(is_negative(b["amount"]), F.lit("negative_amount"))
+        .when(amount.isNull(), F.lit("out_of_range"))
     )
     ok = reason.isNull()
     return r.select(
         "seq",
         F.when(ok, F.coalesce(b["category"], F.lit(""))).alias("category"),
-        F.when(ok, F.round(amount, 2)).cast("decimal(18,2)").alias("amount"),
+        F.when(ok, amount).alias("amount"),
         F.when(ok, F.coalesce(b["description"], F.lit(""))).alias("description"),
         F.when(ok, utc_date("ts")).alias("expense_date"),
         F.when(ok, F.col("username")).alias("user"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import parse_decimal, parse_whole
+from tallyhouse.functions.numbers import is_decimal, is_negative, parse_money, parse_whole
 from tallyhouse.functions.ranking import assign_ids
 from tallyhouse.functions.requests import TEXT, read_requests
 
@@ -24,7 +24,10 @@ GENERATED_BARCODE_PREFIX = "890"
 
 
 def validate_products(events: DataFrame) -> DataFrame:
-    """Check new-product submissions field by field; the first failure is the reason."""
+    """Check new-product submissions field by field; the first failure is the reason.
+
+    A price too large for the catalogue is ``out_of_range``.
+    """
     r = read_requests(events, {f: TEXT for f in PRODUCT_FIELDS}, "product_submissions")
     b = F.col("_b")
 
@@ -37,9 +40,15 @@ def validate_products(events: DataFrame) -> DataFrame:
         b["name"].isNull() | b["selling_price"].isNull(), F.lit("missing_field")
     )
     for name, kind in CHECKED_NUMBERS:
-        value = parse_decimal(field(name)) if kind == "decimal" else parse_whole(field(name))
+        text = field(name)
+        value = parse_money(text) if kind == "decimal" else parse_whole(text)
+        valid = is_decimal(text) if kind == "decimal" else value.isNotNull()
         parsed[name] = value
-        reason = reason.when(value.isNull(), F.lit("invalid_number")).when(value < 0, F.lit(f"{name}_negative"))
+        reason = (
+            reason.when(~valid, F.lit("invalid_number"))
+            .when(is_negative(text), F.lit(f"{name}_negative"))
+            .when(value.isNull(), F.lit("out_of_range"))
+        )
     ok = reason.isNull()
     return r.select(
         "seq",
@@ -48,8 +57,8 @@ def validate_products(events: DataFrame) -> DataFrame:
         b["name"].alias("name"),
         F.when(ok, b["barcode"]).alias("barcode"),
         F.when(ok, field("category")).alias("category"),
-        F.when(ok, F.round(parsed["buying_price"], 2)).cast("decimal(18,2)").alias("buying_price"),
-        F.when(ok, F.round(parsed["selling_price"], 2)).cast("decimal(18,2)").alias("selling_price"),
+        F.when(ok, parsed["buying_price"]).alias("buying_price"),
+        F.when(ok, parsed["selling_price"]).alias("selling_price"),
         F.when(ok, parsed["quantity"]).cast("bigint").alias("quantity"),
         F.when(ok, parsed["min_stock"]).cast("bigint").alias("min_stock"),
         F.when(ok, field("unit")).alias("unit"),
