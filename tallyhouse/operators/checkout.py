@@ -267,7 +267,12 @@ def counted_for_stock(events: DataFrame) -> DataFrame:
     )
     return r.filter(counted).select(
         "seq", F.explode("_b.cart").alias("item")
-    ).select("seq", parse_whole(F.col("item.id")).alias("product_id"), F.col("item.quantity").alias("quantity"))
+    ).select(
+        "seq",
+        parse_whole(F.col("item.id")).alias("product_id"),
+        # nothing can be taken off the shelf by a quantity that is no number or beyond all stock
+        F.when(is_finite(F.col("item.quantity")) & (F.abs("item.quantity") < TOO_LARGE), F.col("item.quantity")).alias("quantity"),
+    )
 
 
 def deduct_stock(events: DataFrame, products: DataFrame) -> DataFrame:
