@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.joins import attach_scalars, null_safe_join
+from tallyhouse.functions.joins import attach_scalars, look_up, null_safe_join
 from tallyhouse.functions.numbers import WIDE_DECIMAL, is_finite, parse_whole, strip_ws
 from tallyhouse.functions.ranking import assign_ids
 from tallyhouse.functions.requests import (
@@ -305,7 +305,7 @@ def resolve_customer_names(events: DataFrame, members: DataFrame) -> DataFrame:
     known = members.filter(F.col("customer_phone") != "").select(
         "customer_phone", F.col("customer_name").alias("member_name"), F.lit(True).alias("member")
     )
-    joined = reqs.join(known, "customer_phone", "left")
+    joined = look_up(reqs, known, "customer_phone", F.col("customer_phone") != "", "seq")
     member = F.coalesce(F.col("member"), F.lit(False))
     return joined.select(
         "seq",

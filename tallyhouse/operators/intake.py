@@ -70,25 +70,50 @@ def validate_products(events: DataFrame) -> DataFrame:
 def add_products(products: DataFrame, validated: DataFrame) -> DataFrame:
     """Accepted submissions appended with new ids, or refused as duplicates.
 
-    A sent barcode that is already in the catalogue, or was sent by an
-    earlier accepted submission, refuses the submission
-    (``duplicate_barcode``).  Absent or empty barcodes become ``890`` plus
-    the new id on ten digits.  Returns every accepted submission with its
-    ``id`` (null when refused) and ``reject_reason``.
+    Absent or empty barcodes become ``890`` plus the new id on ten digits.  A
+    submission whose barcode is already in the catalogue, or is that of an
+    earlier added one, is refused (``duplicate_barcode``) and uses up no id.
+    Returns every accepted submission with its ``id`` (null when refused) and
+    ``reject_reason``.
     """
     accepted = validated.filter(F.col("reject_reason").isNull())
-    sent = F.col("barcode").isNotNull() & (F.col("barcode") != "")
+    sent = F.coalesce(F.col("barcode") != "", F.lit(False))
     firsts = accepted.filter(sent).groupBy("barcode").agg(F.min("seq").alias("_first"))
-    stored = products.select("barcode").filter(F.col("barcode").isNotNull()).distinct().withColumn("_stored", F.lit(True))
-    checked = accepted.join(firsts, "barcode", "left").join(stored, "barcode", "left")
+    stored = products.select("barcode").filter(F.col("barcode").isNotNull()).distinct()
+    checked = accepted.join(firsts, "barcode", "left").join(stored.withColumn("_stored", F.lit(True)), "barcode", "left")
     dup = sent & (F.col("_stored").isNotNull() | (F.col("seq") > F.col("_first")))
-    checked = checked.withColumn("reject_reason", F.when(dup, F.lit("duplicate_barcode"))).drop("_first", "_stored")
-
-    added = assign_ids(checked.filter(F.col("reject_reason").isNull()), products)
-    generated = F.concat(F.lit(GENERATED_BARCODE_PREFIX), F.format_string("%010d", F.col("id")))
-    added = added.withColumn("barcode", F.when(sent, F.col("barcode")).otherwise(generated))
-    refused = checked.filter(F.col("reject_reason").isNotNull()).withColumn("id", F.lit(None).cast("bigint"))
-    return added.unionByName(refused)
+    checked = checked.withColumn("_sent", sent).withColumn("_dup", dup).drop("_first", "_stored")
+
+    # A refusal shifts all later ids, and so the barcodes made from them.  Each turn settles the
+    # earliest clash of a made barcode; without one, which is the usual case, there is one turn.
+    while True:
+        added = assign_ids(checked.filter(~F.col("_dup")), products)
+        made = F.concat(F.lit(GENERATED_BARCODE_PREFIX), F.format_string("%010d", F.col("id")))
+        added = added.withColumn("barcode", F.when(F.col("_sent"), F.col("barcode")).otherwise(made))
+        clash = _first_clash(added, stored)
+        if clash is None:
+            break
+        checked = checked.withColumn("_dup", F.col("_dup") | clash)
+    refused = checked.filter("_dup").withColumn("id", F.lit(None).cast("bigint"))
+    refused = refused.withColumn("reject_reason", F.lit("duplicate_barcode"))
+    return added.unionByName(refused).drop("_sent", "_dup")
+
+
+def _first_clash(added: DataFrame, stored: DataFrame) -> Column | None:
+    """The submissions to refuse for the earliest made barcode that is also a sent or stored one, if there is any."""
+    made = added.filter(~F.col("_sent")).select("barcode", F.col("seq").alias("made"))
+    others = added.filter("_sent").select("barcode", F.col("seq").alias("other"))
+    others = others.unionByName(stored.withColumn("other", F.lit(None).cast("bigint")))
+    others = others.filter(F.col("barcode").startswith(GENERATED_BARCODE_PREFIX))
+    pair = made.join(others, "barcode").orderBy(F.greatest("made", "other")).first()
+    if pair is None:
+        return None
+    if pair["other"] is not None and pair["other"] > pair["made"]:
+        return F.col("seq") == pair["other"]
+    # The id stays free, so submissions without a barcode are refused until a sent barcode uses it.
+    until = added.filter(F.col("_sent") & (F.col("seq") > pair["made"])).agg(F.min("seq")).first()[0]
+    run = ~F.col("_sent") & (F.col("seq") >= pair["made"])
+    return run if until is None else run & (F.col("seq") < until)
 
 
 def added_products(products: DataFrame, validated: DataFrame) -> DataFrame:
