@@ -12,19 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_folder
-from tallyhouse.sources.tables import scan_table
+from tallyhouse.sources.tables import scan_table, stream_path
 from tallyhouse.streaming import checkouts, daily_sales, stock_alerts
 
 
-def stream_path(root: str, name: str) -> str:
-    """A table as a stream source, be it one file or a folder of files.
-
-    A file stream takes a single file only through a path with a wildcard, so
-    the last letter is written as one.
-    """
-    return f"{root}/{name}.parque[t]"
-
-
 def stream_daily_sales(spark: SparkSession, root: str, lateness: str = "1 day") -> DataFrame:
     """Daily net sales and transactions from the invoices read as a stream."""
     base = run_folder(spark, "stream-daily-sales")
