@@ -34,7 +34,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
@@ -47,6 +47,12 @@ PARTS = 512
 ENTRIES = "h long, doc_id long, n int, place int, same long"
 
 
+def row_key() -> Column:
+    """What a row is compared under: its ``doc_id`` or, without one, a number from 2^62 on made from its text."""
+    of_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), of_text)
+
+
 def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Document ids and shingle sets, about ``AT_ONCE`` bytes of text at a time."""
     for batch in batches:
@@ -222,9 +228,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, folde
 def groups(
     docs: DataFrame, width: int = 5, percent: int = 75, most_common: int = 1 << 17, bucket_docs: int = 2_000
 ) -> DataFrame:
-    """The group of every document that is linked: ``doc_id`` and ``component_id``, the smallest id of the group."""
+    """The group of every document that is linked: ``doc_id`` and ``component_id``, the smallest id of the group.
+
+    Both are values of ``row_key``, so rows without an id are compared too.
+    """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-copies")
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(row_key().alias("doc_id"), "text")
     buckets = min(1 << 16, max(32, docs.count() // bucket_docs))
     _prefixes(docs, common_shingles(docs, width, most_common), width, percent, buckets).write.parquet(f"{folder}/entries")
     entries = spark.read.schema(ENTRIES).parquet(f"{folder}/entries")

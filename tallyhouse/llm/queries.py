@@ -38,10 +38,14 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens; equal texts are one duplicate cluster."""
-    docs = table(spark, root, "documents").select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text")
-    counted = token_counts.with_document_counts(docs, byte_pairs.default_ranks())
-    return packing.pack(counted, n_docs=docs.count())
+    """All documents packed into sequences of 4096 tokens; near copies and equal texts are one duplicate cluster."""
+    docs = table(spark, root, "documents").select("doc_id", "source", "text")
+    keyed = docs.withColumns({"_key": near_copies.row_key(), "_same": F.xxhash64("text")})
+    counted = token_counts.with_document_counts(keyed, byte_pairs.default_ranks())
+    copies = near_copies.groups(docs).withColumnRenamed("doc_id", "_key")
+    # Equal texts without words and repeated rows are in no group, but have equal hashes.
+    clustered = counted.join(copies, "_key", "left").withColumn("cluster", F.coalesce("component_id", "_same"))
+    return packing.pack(clustered, n_docs=docs.count())
 
 
 def section_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 
 from tallyhouse.llm import (
-    archives, byte_pairs, extraction, near_copies, packing, quality, repeats, rules, token_counts, vectors,
+    archives, byte_pairs, extraction, near_copies, packing, quality, queries, repeats, rules, token_counts, vectors,
 )
 from tallyhouse.llm.blocks import blocks
 
@@ -147,6 +147,22 @@ def test_packing_keeps_conflicts_apart(spark):
     assert total == Counter({row[0]: row[1] for row in rows if row[1]})
 
 
+def test_copies_never_share_a_sequence(spark, tmp_path):
+    base = prose(120, 1)
+    edited, blank = base.replace(base.split()[60], "changed"), " \n" * 9
+    copies = [(1, base), (2, edited), (3, base.upper()), (None, base), (None, edited), (4, blank), (5, blank), (6, prose(90, 8)), (6, prose(90, 8))]
+    rows = [(i, text, f"s{k}") for k, (i, text) in enumerate(copies)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    bins = {}
+    for row in queries.packed_sequences(spark, str(tmp_path)).collect():
+        bins.setdefault(row["bin_id"], []).append(row["doc_id"])
+    assert sum(map(len, bins.values())) == len(rows)
+    for placed in bins.values():
+        assert len(placed) <= 3
+        assert sum(i in (None, 1, 2, 3) for i in placed) <= 1
+        assert sum(i in (4, 5) for i in placed) <= 1 and placed.count(6) <= 1
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", "é" * 5000), (9, "u", "same\r\n\r\n")]
     found = {row["page_id"]: row for row in archives.archived(spark, spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
