@@ -30,9 +30,16 @@ def keep_by_score(spark: SparkSession, docs: DataFrame, root: str, least: float
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    others = near_copies.groups(docs).where("doc_id <> component_id")
-    return docs.join(others, "doc_id", "left_anti").select(*COLUMNS)
+    """One document of each group of near copies, the one with the smallest id, and one row of each repeated row."""
+    others = near_copies.groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_key"))
+    row = ["_key", "_same"]
+    rows = docs.withColumns({"_key": near_copies.row_key(), "_same": F.xxhash64("text")})
+    # Written first, so that the few repeated rows are known to be few and no other text is moved.
+    folder = run_folder(spark, "repeated-rows")
+    rows.groupBy(row).count().where("count > 1").select(row).write.parquet(folder)
+    repeated = spark.read.schema("_key long, _same long").parquet(folder)
+    single = rows.join(repeated, row, "left_anti").unionByName(rows.join(repeated, row, "left_semi").dropDuplicates(row))
+    return single.join(others, "_key", "left_anti").select(*COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

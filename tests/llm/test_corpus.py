@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tallyhouse.llm import (
     archives, byte_pairs, extraction, near_copies, packing, quality, queries, repeats, rules, token_counts, vectors,
 )
@@ -117,6 +118,14 @@ def test_repeats_match_every_window(docs, empty, texts):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_a_repeated_row_keeps_its_text(spark):
+    first, second = prose(120, 1), prose(120, 2)
+    rows = [(1, first), (1, first), (2, second), (3, second), (3, second)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.cut_repeats(spark, corpus_pipeline.keep_one_of_copies(spark, docs, ""), "")
+    assert sorted((row["doc_id"], row["text"]) for row in left.collect()) == [(1, first), (2, second)]
+
+
 def test_nearest_vectors_are_exact(spark):
     rows = [(i, [float(x) for x in random.integers(-3, 4, 6)]) for i in range(300)]
     rows += [(300, None), (301, [float("nan")] * 6), (302, [None] * 6), (303, rows[0][1]), (304, rows[0][1])]
