@@ -17,10 +17,14 @@ _WORD = re.compile(r"[a-z]+")
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data dfn del em font i img ins kbd label mark nobr q s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    # Formulas stand in the sentence around them.
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+    "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+    "munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style noscript template textarea title iframe noembed noframes xmp select svg math".split())
+RAW = frozenset("script style noscript template textarea title iframe noembed noframes xmp select svg".split())
 # Elements that end when one of these begins beside them.
 ENDS_BEFORE = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -91,7 +95,7 @@ def blocks(page: str | None) -> list[Block]:
             links = 1
         if name == "br":
             parts.append(" ")
-        if name in INLINE:
+        if name in INLINE or name == "svg" and tag["attributes"].endswith("/"):
             continue
         close()
         if name in RAW:

@@ -197,6 +197,14 @@ def test_page_texts():
     assert right.mean() > 0.97
 
 
+def test_drawings_and_formulas_lose_no_text():
+    page = (
+        '<article><p>See <svg class="icon" /> here.</p><p>If <math><msup><mi>x</mi><mn>2</mn></msup><mspace/></math> grows.</p>'
+        "<math/><p>Next.</p><svg><text>drawn</text></svg><p>Last.</p><svg/><p>End.</p></article>"
+    )
+    assert [block.text for block in blocks(page)] == ["See here.", "If x2 grows.", "Next.", "Last.", "End."]
+
+
 def test_quality_scores_separate_held_out_documents(spark):
     rows = [(i, prose(80, i) if i % 2 else " ".join(w + "###" for w in prose(80, i).split()), i % 2) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
