@@ -24,7 +24,8 @@ work differs.
 
 Defined results: a document without words has no shingle and is linked with
 nothing; a null text is an empty one; rows that repeat an id count as one
-document; an empty table gives an empty result.
+document; rows without an id are compared under a key made from their text; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -76,8 +76,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Number of shingles and group of near copies of every document."""
-    docs = table(spark, root, "documents").select("doc_id", "text")
+    """Number of shingles and group of near copies of every document; one without an id is listed under its key."""
+    docs = table(spark, root, "documents").select(near_copies.row_key().alias("doc_id"), "text")
     found = near_copies.set_sizes(docs).join(near_copies.groups(docs), "doc_id", "left")
     return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 

@@ -24,8 +24,8 @@ second.
 
 Defined results: a null text is an empty one; texts shorter than ``length``
 lose nothing; repeated rows are copies of each other, so both go; rows that
-share an id with different texts are not told apart; an empty table gives an
-empty result.
+share an id with different texts are not told apart; rows without an id are
+compared like all others; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.hashing import Spans, portions
+from tallyhouse.llm.near_copies import row_key
 from tallyhouse.session import run_folder
 
 PIECE = 32
@@ -163,11 +164,12 @@ def repeats(rights: list[bytes], lefts: list[bytes], length: int) -> Iterator[tu
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, bucket_docs: int = 2_000) -> DataFrame:
-    """Spans of repeated text: ``doc_id``, ``low`` and ``high`` in bytes; the spans of a document may overlap."""
+    """Spans of repeated text: ``doc_id`` (the ``row_key``), ``low`` and ``high`` in bytes.
+
+    The spans of a document may overlap.
+    """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
-    docs = docs.where("doc_id is not null and octet_length(text) >= %d" % length).select(
-        F.col("doc_id").cast("long"), "text"
-    )
+    docs = docs.where("octet_length(text) >= %d" % length).select(row_key().alias("doc_id"), "text")
     buckets = min(1 << 16, max(32, docs.count() // bucket_docs))
     _shared(docs, length, buckets).write.parquet(f"{folder}/anchors")
     found = spark.read.schema(FOUND).parquet(f"{folder}/anchors")
@@ -230,7 +232,9 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     added = ("n_bytes", "n_removed", "n_spans", "kept")
     others = [name for name in docs.columns if name not in (*added, "text")]
-    by_doc = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("_spans"))
+    by_doc = repeated_spans(docs, length).groupBy(F.col("doc_id").alias("_key")).agg(
+        F.collect_set(F.struct("low", "high")).alias("_spans")
+    )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -250,6 +254,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             )
 
     schema = "".join(f"`{name}` {docs.schema[name].dataType.simpleString()}, " for name in others)
-    joined = docs.select(*(f"`{name}`" for name in (*others, "text"))).join(by_doc, "doc_id", "left")
+    keyed = docs.select(*(f"`{name}`" for name in (*others, "text")), row_key().alias("_key"))
+    joined = keyed.join(by_doc, "_key", "left").drop("_key")
     return joined.mapInPandas(cut, f"{schema}text string, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -126,6 +126,20 @@ def test_a_repeated_row_keeps_its_text(spark):
     assert sorted((row["doc_id"], row["text"]) for row in left.collect()) == [(1, first), (2, second)]
 
 
+def test_rows_without_an_id_are_compared(spark, tmp_path):
+    base, passage = prose(120, 1), prose(60, 2)
+    rows = [(1, base), (None, base), (None, base.upper()), (2, passage + " " + prose(80, 5)), (None, prose(80, 6) + " " + passage)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.near_copy_groups(spark, str(tmp_path)).collect()
+    assert sorted(Counter(row["component_id"] for row in found).values()) == [1, 1, 3]
+    assert sum(row["component_id"] == 1 for row in found) == 3
+    kept = corpus_pipeline.keep_one_of_copies(spark, docs, "")
+    assert sorted(row["text"] for row in kept.collect()) == sorted([base, rows[3][1], rows[4][1]])
+    left = {row["doc_id"]: row["text"] for row in corpus_pipeline.cut_repeats(spark, kept, "").collect()}
+    assert left[1] == base and passage not in left[2] and passage not in left[None]
+
+
 def test_nearest_vectors_are_exact(spark):
     rows = [(i, [float(x) for x in random.integers(-3, 4, 6)]) for i in range(300)]
     rows += [(300, None), (301, [float("nan")] * 6), (302, [None] * 6), (303, rows[0][1]), (304, rows[0][1])]
