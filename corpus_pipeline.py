@@ -23,9 +23,11 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return rules.judge(docs).where("kept").select(*COLUMNS)
 
 
-def keep_by_score(spark: SparkSession, docs: DataFrame, root: str, least: float = 0.5) -> DataFrame:
-    """Documents whose learned quality score is ``least`` or more."""
+def keep_by_score(spark: SparkSession, docs: DataFrame, root: str, least: float = quality.GOOD) -> DataFrame:
+    """Documents whose learned quality score is ``least`` or more; all, if there are no labels to learn from."""
     model = quality.fit(table(spark, root, "documents"), labelled_quality(spark, root))
+    if not model.learnt:
+        return docs.select(*COLUMNS)
     return quality.with_scores(docs, model, score_col="_score").where(F.col("_score") >= least).select(*COLUMNS)
 
 

@@ -45,6 +45,8 @@ _CLASS = np.zeros((256, len(_GROUPS)))
 for _k, _group in enumerate(_GROUPS):
     _CLASS[list(_group), _k] = 1
 N_STATISTICS = len(_GROUPS) + 9
+# Documents of this score or more count as good.
+GOOD = 0.7
 
 
 def statistics(texts: list[str | None]) -> np.ndarray:
@@ -85,6 +87,11 @@ class QualityModel:
     steps: np.ndarray
     shares: np.ndarray
 
+    @property
+    def learnt(self) -> bool:
+        """Whether there were labels to learn from; if not, every score is 0.5."""
+        return bool(self.weights.any())
+
     def features(self, rows: np.ndarray) -> np.ndarray:
         scaled = np.clip((rows - self.centre) / self.scale, -6, 6)
         waves = np.cos(scaled @ self.directions + self.phases) * np.sqrt(2 / len(self.phases))

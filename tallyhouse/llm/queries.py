@@ -33,7 +33,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     model = quality.fit(docs, labelled_quality(spark, root))
     return quality.with_scores(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted")
     )
 
 

@@ -227,3 +227,17 @@ def test_quality_scores_separate_held_out_documents(spark):
     assert all((row["score"] >= 0.7) == bool(row["quality"]) for row in scored)
     odd = quality.with_scores(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), model).collect()
     assert all(0 <= row["score"] <= 1 for row in odd)
+
+
+def test_only_good_documents_are_kept_by_score(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, prose(80, i), "en", "s", 1) for i in range(3)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_by_score(spark, docs, str(tmp_path)).count() == 3
+    size = quality.N_STATISTICS
+    for score, kept in ((0.6, 0), (0.7, 3)):
+        model = quality.QualityModel(
+            np.zeros(size), np.ones(size), np.zeros((size, 1)), np.zeros(1), np.ones(size + 2), np.array([0.0]), np.array([score])
+        )
+        monkeypatch.setattr(quality, "fit", lambda *_, model=model: model)
+        assert corpus_pipeline.keep_by_score(spark, docs, str(tmp_path)).count() == kept
