@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import archives, byte_pairs, extraction, near_copies, packing, quality, repeats, rules, token_counts, vectors
+from tallyhouse.llm import (
+    archives, byte_pairs, collocations, divergence, extraction, near_copies, packing, quality, repeats, rules,
+    sentence_pieces, token_counts, vectors,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -86,3 +89,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes that occur twice or more."""
     left = repeats.without_repeats(table(spark, root, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return divergence.audit(table(spark, root, "documents"))
+
+
+def piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and the digest of the text they decode to."""
+    return sentence_pieces.digests(table(spark, root, "documents"), sentence_pieces.default_model())
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 word sequences of each language that stick together most."""
+    return collocations.collocations(table(spark, root, "documents"))
