@@ -24,26 +24,51 @@ gives an empty result.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.hashing import LOWER
 from tallyhouse.session import run_folder
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-# Stands between the language and the term; no term holds it.
+# Stands between the language and the term; neither holds it.
 SEPARATOR = "\0"
 SCALE = 1_000_000_000
 SMOOTH = 5
-CELLS = 1 << 22
+CELLS = 1 << 18
 
+# Terms are made of letters and of bytes beyond ASCII; all other bytes become spaces.
+_READ = LOWER.copy()
+_READ[[byte for byte in range(128) if not chr(byte).isalpha()]] = ord(" ")
+READ = _READ.tobytes()
 
-def lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+def marked_terms(docs: DataFrame, once: bool = False) -> DataFrame:
+    """The terms of every text that has some, each after its language; with ``once``, without repeats.
+
+    The language is quoted, so that it holds no space.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, marked = [], []
+            for k, (lang, text) in enumerate(zip(*[batch.column(name).to_pylist() for name in ("lang", "text")], strict=True)):
+                mark = (quote(lang, safe="") + SEPARATOR).encode()
+                terms = text.encode().translate(READ).split()
+                if terms:
+                    kept.append(k)
+                    marked.append((mark + (b" " + mark).join(set(terms) if once else terms)).decode())
+            rows = batch.select(["lang", "source"]).take(pa.array(kept, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pc.split_pattern(pa.array(marked, pa.string()), " ")], ["lang", "source", "terms"])
+
+    return docs.mapInArrow(read, "lang string, source string, terms array<string>")
 
 
 def _share(count: Column, total: str, kept: str) -> Column:
@@ -57,25 +82,21 @@ def _share(count: Column, total: str, kept: str) -> Column:
 def source_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """The kept terms (``lang``, ``term``, ``no``), and how often each source uses them (``lang``, ``source``, ``no``, ``n``)."""
     spark = docs.sparkSession
-    found = F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(TERM), F.lit(0))
-    marked = F.transform(found, lambda term: F.concat("lang", F.lit(SEPARATOR), term))
-    bags = docs.select("lang", "source", marked.alias("_terms"))
     # The vectorizer refuses an empty vocabulary, so these rows share a term that no text can hold.
-    some = spark.range(min_docs).select(F.array(F.lit("")).alias("_terms"))
-    counter = CountVectorizer(inputCol="_terms", outputCol="_vector", minDF=float(min_docs), vocabSize=2**31 - 1)
-    model = counter.fit(bags.select("_terms").union(some))
+    some = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
+    counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1)
+    model = counter.fit(marked_terms(docs, once=True).select("terms").union(some))
 
     names = pd.DataFrame({"name": model.vocabulary})
     names["no"] = np.arange(len(names), dtype=np.int32)
-    name, cut = F.col("name"), F.length(F.substring_index("name", SEPARATOR, -1))
     terms = (
         spark.createDataFrame(names, "name string, no int")
         .where("name <> ''")
-        .select(name.substr(F.lit(1), F.length("name") - cut - 1).alias("lang"), F.substring_index("name", SEPARATOR, -1).alias("term"), "no")
+        .select(F.url_decode(F.substring_index("name", SEPARATOR, 1)).alias("lang"), F.substring_index("name", SEPARATOR, -1).alias("term"), "no")
     )
-    vector = F.unwrap_udt("_vector")
+    vector = F.unwrap_udt("vector")
     entries = F.explode(F.arrays_zip(vector["indices"].alias("no"), vector["values"].alias("n")))
-    uses = model.transform(bags).select("lang", "source", entries.alias("entry")).select("lang", "source", "entry.*")
+    uses = model.transform(marked_terms(docs)).select("lang", "source", entries.alias("entry")).select("lang", "source", "entry.*")
     return terms, uses.groupBy("lang", "source", "no").agg(F.sum(F.col("n").cast("long")).alias("n"))
 
 

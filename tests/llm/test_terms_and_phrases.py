@@ -27,7 +27,7 @@ def rows():
         parts = rng.choices(words, k=rng.randint(0, 60)) + rng.choices(fixed, k=rng.randint(0, 3))
         rng.shuffle(parts)
         text = "".join(part + rng.choice([" ", " ", " ", "  ", "\t", ", ", ".\n", "\x0b"]) for part in parts)
-        out.append((i, text, rng.choice(["en", "en", "fr", None, "", "und"]), rng.choice(["a", "b", "é", None, "Z"])))
+        out.append((i, text, rng.choice(["en", "en", "fr", None, "", "und", "é +%2 "]), rng.choice(["a", "b", "é", None, "Z"])))
     out += [(900, None, "en", "a"), (901, "", "xx", "silent"), (902, " .;\n ", "fr", None), (903, "one " * 3000, "en", "b")]
     return out + out[:9]
 
@@ -132,7 +132,7 @@ def test_pieces_agree_with_the_library(spark, docs, rows):
 def test_a_full_table_starts_anew():
     pieces = sentence_pieces.SentencePieces(sentence_pieces.default_model(), remember=3)
     texts = ["one two three four", "five six one", "two two nine ten eleven"]
-    assert [ids for ids, _ in pieces.encode(texts, at_once=1)] == pieces.model.encode(texts)
+    assert list(pieces.encode(texts, at_once=1)) == pieces.model.encode(texts)
 
 
 def test_empty_tables_give_empty_results(empty):
