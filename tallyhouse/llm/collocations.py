@@ -196,12 +196,13 @@ def _scored(counts: DataFrame, opened: DataFrame, totals: DataFrame, covered: in
     return scored.groupBy("lang", "phrase", "a", "n").agg(lowest).select("lang", "phrase", "a", "lowest.l", "lowest.r", "n", "lowest.score")
 
 
-def collocations(docs: DataFrame, least: int = 100, top: int = 2000, covered: int = 100, first_open: int = 32) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 100, top: int = 2000, covered: int = 100, first_open: int = 2, widen: int = 8) -> DataFrame:
     """The ``top`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
     Phrases have ``least`` occurrences or more.  One is dropped if a longer phrase that contains it has ``covered``
     percent of its occurrences.  Ties go to the more frequent phrase, then to the first in byte order.  The search
-    begins with words of up to ``first_open`` times ``least`` occurrences.
+    begins with words of up to ``first_open`` times ``least`` occurrences, and goes on to those up to ``widen`` times
+    as frequent while it has found too few phrases.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "collocations")
 
@@ -226,11 +227,14 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, covered: in
         best = stored(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top), f"best-{turn}")
 
         closed = words.join(reach, "lang").where("n > reach").groupBy("lang").agg(F.min("n").alias("next"))
-        last = best.where(F.col("rank") == top).select("lang", "score")
+        last = best.groupBy("lang").agg(F.max("rank").alias("found"), F.min("score").alias("score"))
         bound = _ratio([F.col("n")], [F.col("next")])
-        # With enough phrases found, only words whose bound reaches the last one's score can matter; else all do.
-        needed = F.coalesce(_ratio([F.col("n")], [F.col("score")]), F.lit((1 << 63) - 1))
-        unsettled = closed.join(totals, "lang").join(last, "lang", "left").where(F.col("score").isNull() | (F.col("score") <= bound))
+        # With enough phrases found, only words whose bound reaches the last one's score can matter.
+        enough = F.coalesce(F.col("found") == top, F.lit(False))
+        wider = F.least(F.lit(widen), F.coalesce(F.ceil(2 * top / F.col("found")), F.lit(widen)))
+        needed = F.when(enough, _ratio([F.col("n")], [F.greatest("score", F.lit(1))])).otherwise(F.greatest("reach", "next") * wider)
+        unsettled = closed.join(reach, "lang").join(totals, "lang").join(last, "lang", "left")
+        unsettled = unsettled.where(~enough | (F.col("score") <= bound))
         reach = stored(unsettled.select("lang", needed.alias("reach")), f"reach-{turn}")
         settled.append(best.join(reach, "lang", "left_anti"))
         if reach.isEmpty():
