@@ -46,7 +46,7 @@ class SentencePieces:
         self.by_word = plain and not any(MARK in piece.lstrip(MARK) for piece in pieces)
         self.remember = remember
         self.known: dict[str, tuple[int, ...]] = {}
-        self.joined: dict[str, str] = {}
+        self.digits = [str(i) for i in range(self.model.get_piece_size())]
 
     def words(self, text: str) -> list[str]:
         """The marked words of a text."""
@@ -59,24 +59,20 @@ class SentencePieces:
         """Segments the marked words that are not in the table yet."""
         if len(self.known) > self.remember:
             self.known.clear()
-            self.joined.clear()
         new = list(words - self.known.keys())
         # The model puts the first marker before a word itself, but not before an empty one.
         found = self.model.encode([word[1:] for word in new], num_threads=1)
-        for word, ids in zip(new, found, strict=True):
-            if word == MARK:
-                ids = [self.model.piece_to_id(MARK)]
-            self.known[word] = tuple(ids)
-            self.joined[word] = ",".join(map(str, ids))
-
-    def encode(self, texts: list[str | None], at_once: int = 1 << 22) -> Iterator[tuple[list[int], str]]:
-        """The ids of each text, and the same joined by commas; about ``at_once`` characters are split at a time."""
+        self.known.update(zip(new, map(tuple, found), strict=True))
+        if MARK in words:
+            self.known[MARK] = (self.model.piece_to_id(MARK),)
+
+    def encode(self, texts: list[str | None], at_once: int = 1 << 22) -> Iterator[list[int]]:
+        """The ids of each text; about ``at_once`` characters are split at a time."""
         for part in portions([len(text or "") for text in texts], at_once):
             split = [self.words(text or "") for text in texts[part]]
             self.learn(set().union(*split))
             for words in split:
-                ids = list(chain.from_iterable(map(self.known.__getitem__, words)))
-                yield ids, ",".join(map(self.joined.__getitem__, words))
+                yield list(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
@@ -101,8 +97,7 @@ def encoded(docs: DataFrame, model_path: str, key: str = "doc_id", text_col: str
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = loaded(model_path).encode(batch["text"].tolist())
-            yield pd.DataFrame({key: batch[key], "ids": [ids for ids, _ in found]})
+            yield pd.DataFrame({key: batch[key], "ids": list(loaded(model_path).encode(batch["text"].tolist()))})
 
     chosen = docs.select(docs[key], docs[text_col].alias("text"))
     return chosen.mapInPandas(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>")
@@ -121,6 +116,10 @@ def decoded(rows: DataFrame, model_path: str, key: str = "doc_id", ids_col: str
     return chosen.mapInPandas(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, text string")
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def digests(docs: DataFrame, model_path: str, key: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encodes every text and decodes its ids: ``key``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``."""
 
@@ -128,8 +127,8 @@ def digests(docs: DataFrame, model_path: str, key: str = "doc_id", text_col: str
         pieces = loaded(model_path)
         for batch in batches:
             rows = [
-                (len(ids), hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(pieces.decode(ids).encode()).hexdigest())
-                for ids, joined in pieces.encode(batch["text"].tolist())
+                (len(ids), sha256(",".join(map(pieces.digits.__getitem__, ids))), sha256(pieces.decode(ids)))
+                for ids in pieces.encode(batch["text"].tolist())
             ]
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             out.insert(0, key, batch[key].to_numpy())
