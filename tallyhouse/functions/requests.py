@@ -49,7 +49,7 @@ def is_json_object(body: Column | str) -> Column:
 CART_SHAPE = T.ArrayType(
     body_schema({"id": TEXT, "name": TEXT, "quantity": NUMBER, "price": NUMBER, "total": NUMBER})
 )
-CART_AMOUNTS = T.ArrayType(body_schema({"price": EXACT, "total": EXACT}))
+CART_AMOUNTS = T.ArrayType(body_schema({"quantity": EXACT, "price": EXACT, "total": EXACT}))
 CHECKOUT_FIELDS = {
     "cart": CART_SHAPE,
     "customer_name": TEXT,

@@ -27,7 +27,7 @@ from tallyhouse.functions.requests import (
     parsed_once,
     read_requests,
 )
-from tallyhouse.operators.numbering import number_per_day
+from tallyhouse.operators.numbering import last_invoice_numbers, number_per_day
 
 # Store rules: 16% tax, 1 loyalty point per 100 of subtotal, Cash when no
 # payment method is sent, and the mobile-money method that needs a phone.
@@ -35,9 +35,9 @@ TAX_RATE = Decimal("0.16")
 POINTS_RATE = Decimal("0.01")
 DEFAULT_PAYMENT = "Cash"
 MPESA = "MPESA"
-# Checkouts with a quantity or amount of this size or more are refused: tax,
-# totals and stock made from them would not fit their columns.
-TOO_LARGE = 10**11
+PRICE = "decimal(18,2)"
+AMOUNT = "decimal(18,6)"
+
 
 def _zero() -> Column:
     return F.lit(0).cast(WIDE_DECIMAL)
@@ -64,30 +64,40 @@ def checkout_requests(events: DataFrame) -> DataFrame:
     Columns: seq, ts, user_id, username, customer_name, customer_phone,
     payment_method, discount, lines, subtotal, items, reject_reason.
 
-    A checkout with a quantity or amount of ``TOO_LARGE`` or more is refused
-    as ``out_of_range``.
+    A checkout is refused as ``out_of_range`` when a column of the invoice or
+    its lines cannot hold one of its numbers, the tax and net amount included.
     """
     r = read_checkout_bodies(events)
     cart, amounts, exact_discount = F.col("_b.cart"), F.col("_exact.cart"), F.col("_exact.discount")
     bad_item = F.exists(cart, lambda x: x.isNull() | ~is_finite(x["quantity"]) | ~is_finite(x["total"]))
 
-    def large(number: Column) -> Column:
-        return is_finite(number) & (F.abs(number) >= TOO_LARGE)
+    def held(number: Column, places: int, kind: str) -> Column:
+        return F.round(number, places).try_cast(kind)
+
+    def unheld(x: Column, exact: Column) -> Column:
+        """Whether a line of the invoice could not hold a number of the item."""
+        return (
+            exact["quantity"].try_cast("bigint").isNull()
+            | held(exact["total"], 2, PRICE).isNull()
+            | (is_finite(x["price"]) & held(exact["price"], 2, PRICE).isNull())
+        )
 
-    large_item = F.exists(cart, lambda x: large(x["quantity"]) | large(x["total"]) | large(x["price"]))
-    large_discount = large(F.col("_b.discount")) | F.coalesce(F.abs(exact_discount) >= TOO_LARGE, F.lit(False))
+    large_item = F.exists(F.zip_with(cart, amounts, unheld), lambda x: x)
     bad_json = ~F.col("_obj") | F.col("_raw_cart").isNull() | cart.isNull() | bad_item
     method = F.coalesce(F.col("_b.payment_method"), F.lit(DEFAULT_PAYMENT))
     phone = F.coalesce(F.col("_b.customer_phone"), F.lit(""))
     subtotal = F.aggregate(
-        amounts, _zero(), lambda acc, x: (acc + F.coalesce(x["total"], _zero())).cast(WIDE_DECIMAL)
+        amounts, _zero(), lambda acc, x: (acc + F.coalesce(x["total"], _zero())).try_cast(WIDE_DECIMAL)
     )
+    total = held(subtotal, 2, PRICE)
+    discount = held(F.when(F.col("_b.discount").isNull(), _zero()).otherwise(exact_discount), 6, AMOUNT)
+    tax = held(F.lit(TAX_RATE) * total, 6, AMOUNT)
+    large_sale = (total - discount + tax).try_cast(AMOUNT).isNull()
     reason = (
         F.when(bad_json, F.lit("bad_json"))
         .when(F.size("_raw_cart") == 0, F.lit("empty_cart"))
         .when((method == F.lit(MPESA)) & (strip_ws(phone) == ""), F.lit("mpesa_without_phone"))
-        .when(large_item | large_discount, F.lit("out_of_range"))
-        .when(F.abs(subtotal) >= TOO_LARGE, F.lit("out_of_range"))
+        .when(large_item | large_sale, F.lit("out_of_range"))
     )
     items = F.transform(
         cart,
@@ -95,9 +105,9 @@ def checkout_requests(events: DataFrame) -> DataFrame:
             i.cast("int").alias("position"),
             parse_whole(x["id"]).alias("product_id"),
             x["name"].alias("name"),
-            x["quantity"].cast("bigint").alias("quantity"),
-            F.round(amounts[i]["price"], 2).cast("decimal(18,2)").alias("price"),
-            F.round(amounts[i]["total"], 2).cast("decimal(18,2)").alias("total"),
+            amounts[i]["quantity"].try_cast("bigint").alias("quantity"),
+            held(amounts[i]["price"], 2, PRICE).alias("price"),
+            held(amounts[i]["total"], 2, PRICE).alias("total"),
         ),
     )
     ok = F.col("reject_reason").isNull()
@@ -110,9 +120,9 @@ def checkout_requests(events: DataFrame) -> DataFrame:
         F.when(ok, F.coalesce(F.col("_b.customer_name"), F.lit(""))).alias("customer_name"),
         F.when(ok, phone).alias("customer_phone"),
         F.when(ok, method).alias("payment_method"),
-        F.when(ok, F.round(F.coalesce(exact_discount, _zero()), 6)).cast("decimal(18,6)").alias("discount"),
+        F.when(ok, discount).alias("discount"),
         F.when(ok, F.size(cart)).cast("bigint").alias("lines"),
-        F.when(ok, F.round(subtotal, 2)).cast("decimal(18,2)").alias("subtotal"),
+        F.when(ok, total).alias("subtotal"),
         F.when(ok, items).alias("items"),
         "reject_reason",
     )
@@ -181,7 +191,7 @@ def price_sales(
 def with_invoice_numbers(checkouts: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add ``invoice_no`` (``INV-yyyyMMdd-NNNN``) to accepted checkouts, keeping every column."""
     reqs = checkouts.withColumn("day", utc_date("ts"))
-    return number_per_day(reqs, invoices, utc_date("sale_date"), "invoice_no", "INV", "invoice_no").drop("day")
+    return number_per_day(reqs, last_invoice_numbers(invoices), "INV", "invoice_no").drop("day")
 
 
 def number_invoices(checkouts: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -266,12 +276,11 @@ def counted_for_stock(events: DataFrame) -> DataFrame:
         & ~((method == F.lit(MPESA)) & (strip_ws(phone) == ""))
     )
     return r.filter(counted).select(
-        "seq", F.explode("_b.cart").alias("item")
+        "seq", F.explode(F.arrays_zip(F.col("_b.cart").alias("item"), F.col("_exact.cart").alias("exact"))).alias("_i")
     ).select(
         "seq",
-        parse_whole(F.col("item.id")).alias("product_id"),
-        # nothing can be taken off the shelf by a quantity that is no number or beyond all stock
-        F.when(is_finite(F.col("item.quantity")) & (F.abs("item.quantity") < TOO_LARGE), F.col("item.quantity")).alias("quantity"),
+        parse_whole(F.col("_i.item.id")).alias("product_id"),
+        F.when(is_finite(F.col("_i.item.quantity")), F.col("_i.exact.quantity")).alias("quantity"),
     )
 
 
@@ -279,7 +288,8 @@ def deduct_stock(events: DataFrame, products: DataFrame) -> DataFrame:
     """Product stock after subtracting what counted checkouts sold.
 
     Sold quantities are summed per product before meeting the catalogue,
-    so a product on a large share of all lines is reduced map-side.
+    so a product on a large share of all lines is reduced map-side.  Stock
+    that its column cannot hold becomes null.
     """
     sold = (
         counted_for_stock(events)
@@ -290,8 +300,8 @@ def deduct_stock(events: DataFrame, products: DataFrame) -> DataFrame:
     joined = products.select("id", "quantity").join(
         sold.withColumnRenamed("product_id", "id"), "id", "left"
     )
-    s = F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
-    return joined.select("id", s.alias("sold"), (F.col("quantity") - s).cast("bigint").alias("quantity"))
+    s = F.coalesce(F.col("sold"), F.lit(0))
+    return joined.select("id", s.try_cast("bigint").alias("sold"), (F.col("quantity") - s).try_cast("bigint").alias("quantity"))
 
 
 def resolve_customer_names(events: DataFrame, members: DataFrame) -> DataFrame:

@@ -105,22 +105,19 @@ def number_invoices(spark: SparkSession, root: str) -> DataFrame:
 
 NUMBER_INVOICES_SQL = f"""
 WITH {ACCEPTED_CHECKOUTS_CTE},
-last AS (
-  SELECT CAST(timezone('UTC', sale_date) AS DATE) AS day, arg_max_null(invoice_no, id) AS no
-  FROM invoices WHERE sale_date IS NOT NULL GROUP BY 1
-),
 off AS (
-  SELECT day, COALESCE(TRY_CAST(CASE WHEN regexp_full_match(split_part(no, '-', -1), '[+-]?[0-9]+')
-                                     THEN split_part(no, '-', -1) END AS BIGINT), 0) AS o
-  FROM last
+  SELECT regexp_extract(invoice_no, '^INV-([0-9]{8})-([0-9]+)$', 1) AS day,
+         MAX(TRY_CAST(regexp_extract(invoice_no, '^INV-([0-9]{8})-([0-9]+)$', 2) AS BIGINT)) AS o
+  FROM invoices GROUP BY 1
 ),
 n AS (
   SELECT seq, CAST(timezone('UTC', ts) AS DATE) AS day,
          ROW_NUMBER() OVER (PARTITION BY CAST(timezone('UTC', ts) AS DATE) ORDER BY seq) AS r
   FROM accepted
 )
-SELECT seq, 'INV-' || strftime(n.day, '%Y%m%d') || '-' || lpad(CAST(r + COALESCE(o, 0) AS VARCHAR), 4, '0') AS invoice_no
-FROM n LEFT JOIN off USING (day)
+SELECT seq, 'INV-' || strftime(n.day, '%Y%m%d') || '-' || CASE WHEN r + COALESCE(o, 0) < 10000
+         THEN lpad(CAST(r + COALESCE(o, 0) AS VARCHAR), 4, '0') ELSE CAST(r + COALESCE(o, 0) AS VARCHAR) END AS invoice_no
+FROM n LEFT JOIN off ON off.day = strftime(n.day, '%Y%m%d')
 """
 
 

@@ -27,6 +27,8 @@ def test_checkouts(spark):
         (_cart(rest=', "discount": 1e13'), "out_of_range"),
         (_cart(rest=', "discount": 1e40'), "out_of_range"),
         (_cart(price='"NaN"'), None),
+        (_cart(total="1e12"), "out_of_range"),
+        (_cart(quantity="9223372036854775808"), "out_of_range"),
     ]
     requests = events(spark, "checkout", [body for body, _ in cases])
     got = checkout.parse_checkouts(requests).orderBy("seq").collect()
@@ -36,6 +38,18 @@ def test_checkouts(spark):
     assert [r.total for r in checkout.checkout_lines(accepted).collect()] == [Decimal("5.00")] * 2
 
 
+def test_large_sales_that_fit_their_columns(spark):
+    bodies = [_cart(total="200000000000.00", price="200000000000.00"), _cart(quantity="900000000000000001"), _cart(quantity="9000000000000000000")]
+    requests = events(spark, "checkout", bodies)
+    sales = checkout.with_prices(checkout.accepted_checkouts(requests)).orderBy("seq").collect()
+    assert [r.net_amount for r in sales] == [Decimal("232000000000"), Decimal("5.8"), Decimal("5.8")]
+    assert [r["items"][0].quantity for r in sales] == [1, 900000000000000001, 9000000000000000000]
+    stock = table(spark, "products", [{"id": 1, "name": "Tea", "quantity": 4}])
+    assert checkout.deduct_stock(requests.where("seq < 3"), stock).collect()[0].sold == 900000000000000002
+    # together they pass what the column can hold
+    assert checkout.deduct_stock(requests, stock).collect()[0].quantity is None
+
+
 def test_expenses(spark):
     cases = [("1e3", None), ("1e17", "out_of_range"), ("1e40", "out_of_range"), ("-1e40", "negative_amount"),
              ("nan", "invalid_amount"), ("-0", None), ("999999999999999.994", None)]

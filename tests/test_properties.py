@@ -31,6 +31,7 @@ def test_invoice_numbers_are_unique_and_gapless_per_day(spark):
     per_day = parts.groupBy("day").agg(F.min("n").alias("lo"), F.max("n").alias("hi"), F.count("*").alias("k"))
     assert per_day.filter(F.col("hi") - F.col("lo") + 1 != F.col("k")).count() == 0
     assert nums.select("invoice_no").distinct().count() == nums.count()
+    assert nums.join(scan_table(spark, root, "invoices"), "invoice_no", "left_semi").count() == 0
 
 
 def test_results_do_not_depend_on_partitioning(spark):

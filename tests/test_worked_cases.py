@@ -168,6 +168,16 @@ def test_invoice_numbers_continue_and_are_never_cut(spark):
     assert [r.id for r in ids] == [5, 6]
 
 
+def test_invoice_numbers_follow_the_greatest_stored_one(spark):
+    stored = [("INV-20240105-0007", "2024-01-04T22:30:00"), ("INV-20240105-0003", "2024-01-05T09:00:00"), (None, None),
+              ("INV-20240105-9x", "2024-01-05T09:00:00"), ("INV-20240106-0002", "2024-01-05T22:00:00")]
+    inv = table(spark, "invoices", [{"id": i, "invoice_no": no, "sale_date": when and ts(when)} for i, (no, when) in enumerate(stored)])
+    sale = {"cart": [{"id": 1, "quantity": 1, "total": 1}]}
+    reqs = events(spark, "checkout", [sale] * 3, times=["2024-01-05T10:00:00", "2024-01-05T11:00:00", "2024-01-06T10:00:00"])
+    out = checkout.number_invoices(checkout.accepted_checkouts(reqs), inv).orderBy("seq").collect()
+    assert [r.invoice_no for r in out] == ["INV-20240105-0008", "INV-20240105-0009", "INV-20240106-0003"]
+
+
 def test_invoice_search_uses_like_wildcards(spark):
     inv = table(spark, "invoices", [{"id": i, "invoice_no": f"X{i}", "customer_name": n}
                                     for i, n in enumerate(["Ann", "AMN", "An", None])])
