@@ -158,3 +158,38 @@ def update_suppliers(suppliers: DataFrame, edits: DataFrame) -> DataFrame:
         *[F.when(take, F.col(f"e.{f}")).otherwise(F.col(f)).alias(f) for f in SUPPLIER_FIELDS],
         change.alias("change"),
     )
+
+
+def _added(requests: DataFrame, stored: DataFrame, key: str, missing: str, taken: str) -> DataFrame:
+    """Requests for new rows under a name of their own, each with its ``id`` or ``reject_reason``.
+
+    The first request for a name that no stored row has gets it.  Ids continue
+    above the stored ones, in request order.
+    """
+    named = F.col("_obj") & (F.coalesce(F.col(key), F.lit("")) != "")
+    free = requests.where(named).groupBy(key).agg(F.min("seq").alias("seq")).join(stored.select(key), key, "left_anti")
+    reason = (
+        F.when(~F.col("_obj"), "bad_json").when(~named, missing).when(F.col("id").isNull(), taken)
+    )
+    return requests.join(assign_ids(free.select("seq"), stored), "seq", "left").withColumn("reject_reason", reason)
+
+
+def add_suppliers(events: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """New suppliers from submitted forms, or why a form was refused."""
+    details = ("contact_person", "phone", "email", "address")
+    forms = read_requests(events, {name: TEXT for name in ("name", *details)}, "new_suppliers")
+    forms = forms.select("seq", "_obj", "_b.*")
+    decided = _added(forms, suppliers, "name", "missing_name", "name_taken")
+    sent = [F.when(F.col("id").isNotNull(), F.coalesce(name, F.lit(""))).alias(name) for name in details]
+    return decided.select("seq", "id", "name", *sent, "reject_reason")
+
+
+def add_staff(events: DataFrame, staff: DataFrame) -> DataFrame:
+    """New cashier accounts from submitted forms, or why a form was refused; no credentials are kept."""
+    forms = read_requests(events, {"name": TEXT}, "new_staff").select("seq", "ts", "_obj", F.col("_b.name").alias("username"))
+    decided = _added(forms, staff, "username", "missing_username", "username_taken")
+    added = F.col("id").isNotNull()
+    return decided.select(
+        "seq", "id", "username", F.when(added, "cashier").alias("role"), F.when(added, F.col("username")).alias("full_name"),
+        F.when(added, F.col("ts")).alias("created_at"), "reject_reason",
+    )

@@ -98,6 +98,14 @@ FROM accepted
 """
 
 
+# The greatest number stored for each day, from the text of the invoice numbers.
+STORED_NUMBERS_CTE = """off AS (
+  SELECT regexp_extract(invoice_no, '^INV-([0-9]{8})-([0-9]+)$', 1) AS day,
+         MAX(TRY_CAST(regexp_extract(invoice_no, '^INV-([0-9]{8})-([0-9]+)$', 2) AS BIGINT)) AS o
+  FROM invoices GROUP BY 1
+)"""
+
+
 def number_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Invoice numbers for accepted checkouts, per day in arrival order."""
     return ops.number_invoices(_accepted(spark, root), scan_table(spark, root, "invoices"))
@@ -105,11 +113,7 @@ def number_invoices(spark: SparkSession, root: str) -> DataFrame:
 
 NUMBER_INVOICES_SQL = f"""
 WITH {ACCEPTED_CHECKOUTS_CTE},
-off AS (
-  SELECT regexp_extract(invoice_no, '^INV-([0-9]{8})-([0-9]+)$', 1) AS day,
-         MAX(TRY_CAST(regexp_extract(invoice_no, '^INV-([0-9]{8})-([0-9]+)$', 2) AS BIGINT)) AS o
-  FROM invoices GROUP BY 1
-),
+{STORED_NUMBERS_CTE},
 n AS (
   SELECT seq, CAST(timezone('UTC', ts) AS DATE) AS day,
          ROW_NUMBER() OVER (PARTITION BY CAST(timezone('UTC', ts) AS DATE) ORDER BY seq) AS r

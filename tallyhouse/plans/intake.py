@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import intake as ops
+from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import scan_events, scan_table
 
 
@@ -149,3 +151,59 @@ SELECT id, seq,
        ts AS created_at
 FROM added
 """
+
+
+def _write_added(spark: SparkSession, decided: DataFrame, stored: DataFrame, name: str) -> tuple[str, DataFrame]:
+    """Write the new rows beside the stored ones as the next table, and the refused requests with their reason."""
+    out = run_folder(spark, f"new-{name}")
+    decided.write.parquet(f"{out}/decided")
+    decided = spark.read.schema(decided.schema).parquet(f"{out}/decided")
+    added = decided.where("reject_reason is null").select(*stored.columns)
+    stored.union(added).write.parquet(f"{out}/{name}")
+    decided.where("reject_reason is not null").select("seq", "reject_reason").write.parquet(f"{out}/refused")
+    return out, decided
+
+
+def add_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Add suppliers from submitted forms; writes the next suppliers table and the refused forms."""
+    stored = scan_table(spark, root, "suppliers")
+    # The forms sent for suppliers; an id in them is not used.
+    forms = scan_events(spark, root, "store_events", "supplier_edit")
+    return _write_added(spark, ops.add_suppliers(forms, stored), stored, "suppliers")[1]
+
+
+def add_staff(spark: SparkSession, root: str) -> DataFrame:
+    """Add cashier accounts from submitted forms; writes the next staff table, an audit row for each and the refused forms."""
+    stored = scan_table(spark, root, "staff")
+    forms = scan_events(spark, root, "store_events", "register")
+    out, decided = _write_added(spark, ops.add_staff(forms, stored), stored, "staff")
+    decided.where("reject_reason is null").select(
+        F.lit("INSERT").alias("action"), F.col("seq").alias("ref"), F.lit("staff").alias("table_name"),
+        F.col("username").alias("record_id"), F.concat(F.lit("Added user "), "username").alias("new_value"), F.col("created_at").alias("at"),
+    ).write.parquet(f"{out}/audit")
+    return decided
+
+
+def _added_sql(table: str, key: str, kind: str, noun: str, columns: str) -> str:
+    return f"""
+WITH ev AS (SELECT DISTINCT ON (seq) seq, ts, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS body
+            FROM store_events WHERE kind = '{kind}'),
+r AS (SELECT *, json_extract_string(body, '$.name') AS {key} FROM ev),
+free AS (SELECT MIN(seq) AS seq FROM r WHERE {key} <> '' AND {key} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL) GROUP BY {key}),
+n AS (SELECT seq, ROW_NUMBER() OVER (ORDER BY seq) + (SELECT COALESCE(MAX(id), 0) FROM {table}) AS id FROM free)
+SELECT seq, id, {key}, {columns},
+       CASE WHEN body IS NULL THEN 'bad_json' WHEN COALESCE({key}, '') = '' THEN 'missing_{noun}' WHEN id IS NULL THEN '{noun}_taken' END AS reject_reason
+FROM r LEFT JOIN n USING (seq)
+"""
+
+
+ADD_SUPPLIERS_SQL = _added_sql(
+    "suppliers", "name", "supplier_edit", "name",
+    ", ".join(f"CASE WHEN id IS NOT NULL THEN COALESCE(json_extract_string(body, '$.{c}'), '') END AS {c}"
+              for c in ("contact_person", "phone", "email", "address")),
+)
+ADD_STAFF_SQL = _added_sql(
+    "staff", "username", "register", "username",
+    "CASE WHEN id IS NOT NULL THEN 'cashier' END AS role, CASE WHEN id IS NOT NULL THEN username END AS full_name, "
+    "CASE WHEN id IS NOT NULL THEN ts END AS created_at",
+)

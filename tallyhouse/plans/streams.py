@@ -71,7 +71,7 @@ def stream_checkouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_checkouts_sql() -> str:
-    from tallyhouse.plans.checkout import ACCEPTED_CHECKOUTS_CTE
+    from tallyhouse.plans.checkout import ACCEPTED_CHECKOUTS_CTE, STORED_NUMBERS_CTE
 
     return f"""
 WITH {ACCEPTED_CHECKOUTS_CTE},
@@ -91,15 +91,7 @@ sold AS (
   FROM s LEFT JOIN best ON best.seq = s.seq
   WHERE s.known AND (s.admin OR best.seq IS NOT NULL)
 ),
-last AS (
-  SELECT CAST(timezone('UTC', sale_date) AS DATE) AS day, arg_max_null(invoice_no, id) AS no
-  FROM invoices WHERE sale_date IS NOT NULL GROUP BY 1
-),
-off AS (
-  SELECT day, COALESCE(TRY_CAST(CASE WHEN regexp_full_match(split_part(no, '-', -1), '[+-]?[0-9]+')
-                                     THEN split_part(no, '-', -1) END AS BIGINT), 0) AS o
-  FROM last
-),
+{STORED_NUMBERS_CTE},
 n AS (
   SELECT sold.*, CAST(timezone('UTC', ts) AS DATE) AS day,
          ROW_NUMBER() OVER (PARTITION BY CAST(timezone('UTC', ts) AS DATE) ORDER BY seq) AS r,
@@ -113,7 +105,7 @@ SELECT new_id AS id,
        CAST(round(subtotal - discount + round(0.16 * subtotal, 6), 6) AS DECIMAL(18,6)) AS net_amount,
        payment_method, CAST(NULL AS DECIMAL(18,2)) AS cash_tendered, CAST(NULL AS DECIMAL(18,2)) AS change_given,
        cashier, ts AS sale_date, CAST(1 AS BIGINT) AS branch_id, shift_id
-FROM n LEFT JOIN off ON off.day = n.day
+FROM n LEFT JOIN off ON off.day = strftime(n.day, '%Y%m%d')
 """
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_folder
 from tallyhouse.sources import maintenance as ops
+from tallyhouse.sources import sales_by_month
+from tallyhouse.sources.tables import scan_table
 
 SNAPSHOT_AT = _dt.datetime(2026, 6, 30, 23, 59, 59)
 
@@ -22,6 +24,23 @@ def snapshot_tables(spark: SparkSession, root: str, at: _dt.datetime = SNAPSHOT_
     return ops.snapshot_tables(spark, root, run_folder(spark, "snapshots"), at)
 
 
+def partition_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Store invoices and their lines by month of sale, and count the rows and amounts of each month."""
+    invoices, lines = (scan_table(spark, root, name) for name in sales_by_month.SALES_TABLES)
+    return sales_by_month.partition_sales(invoices, lines, run_folder(spark, "sales-by-month"))
+
+
+PARTITION_SALES_SQL = """
+WITH i AS (SELECT *, CAST(date_trunc('month', timezone('UTC', sale_date)) AS DATE) AS month FROM invoices),
+f AS (SELECT invoice_no, arg_min_null(month, id) AS month FROM i WHERE invoice_no IS NOT NULL GROUP BY 1)
+SELECT 'invoices' AS table_name, month, COUNT(*) AS rows, CAST(COALESCE(SUM(net_amount), 0) AS DECIMAL(38,6)) AS amount
+FROM i GROUP BY month
+UNION ALL
+SELECT 'invoice_lines', f.month, COUNT(*), CAST(COALESCE(SUM(l.total), 0) AS DECIMAL(38,6))
+FROM invoice_lines l LEFT JOIN f USING (invoice_no) GROUP BY f.month
+"""
+
+
 def _status_sql() -> str:
     from tallyhouse.sources.schemas import EVENT_TABLES, STORE_TABLES, UNIQUE_COLUMNS, key_column
 
