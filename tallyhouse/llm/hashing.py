@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 
@@ -19,12 +18,16 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-@lru_cache(4)
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: np.uint64, size: int) -> np.ndarray:
-    """``base`` to the powers 0 to ``size`` - 1, modulo 2**64."""
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """``base`` to the powers 0 to ``size`` - 1, modulo 2**64; only the longest table so far is kept."""
+    if len(_POWERS.get(int(base), ())) < size:
+        out = np.full(size, base, np.uint64)
+        out[0] = 1
+        _POWERS[int(base)] = np.cumprod(out, dtype=np.uint64)
+    return _POWERS[int(base)][:size]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -38,7 +41,8 @@ class Spans:
     """Hashes of any spans of a byte string; equal spans have equal hashes wherever they lie."""
 
     def __init__(self, raw: np.ndarray):
-        size = 1 << max(12, int(len(raw)).bit_length())
+        # In steps of 64 KB, so that texts of about one size share a table.
+        size = (len(raw) >> 16) + 1 << 16
         self.back = powers(BACK, size)
         self.sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(BYTE[raw] * powers(STEP, size)[: len(raw)], out=self.sums[1:])

@@ -8,15 +8,20 @@ one common order, rare ones first; linked documents must then share a shingle
 among their first quarter.  Documents meet on those prefix shingles:
 
 1. Documents of equal sets are one class; one of them stands for all.
-2. In the list of each shingle, everyone is compared with one leader.  That
-   joins nearly all of a large group of copies with as many comparisons as it
-   has members, not with their square.
-3. Only documents of one list that are still in different groups are compared
-   with each other, so no link between groups is missed.
-
-Length and position filters drop pairs before anything is fetched.  A suffix
-filter then bounds the overlap by counts of both sets' shingles in ranges of
-hashes, and each remaining pair is verified once with the whole sets.
+2. In the list of each shingle, one document leads.  Everyone is compared with
+   the leader they meet most often.  That joins nearly all of a large group of
+   copies with as many comparisons as it has members, not with their square.
+3. Lists that still hold several groups are dealt into small hands, and in each
+   one member of every group is compared with one leader, so that groups grow
+   together.
+4. Only documents of one list that are then still in different groups are
+   compared with each other, so no link between groups is missed.
+
+Length, position and parity filters drop pairs before they are written.  For
+parity, every shingle flips one of 256 bits of its document; two sets differ in
+at least as many shingles as their bits do.  A suffix filter then bounds the
+overlap by counts of both sets' shingles in ranges of hashes, and each remaining
+pair is verified once with the whole sets.
 
 Shingles are compared by 64-bit hashes.  The order uses the counts of the
 ``most_common`` frequent shingles; any order gives the same groups, only the
@@ -32,6 +37,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -42,10 +48,13 @@ from tallyhouse.llm.components import components
 from tallyhouse.llm.hashing import portions, shingle_sets
 from tallyhouse.session import run_folder
 
-AT_ONCE = 1 << 21
+AT_ONCE = 1 << 20
 SLOTS = 1 << 20
 PARTS = 512
-ENTRIES = "h long, doc_id long, n int, place int, same long"
+BITS = ("b0", "b1", "b2", "b3")
+COUNTED_AT_ONCE = 1 << 24
+ABOUT = "shingle boolean, id long, n long, same long, b0 long, b1 long, b2 long, b3 long"
+ENTRIES = "h long, doc_id long, place int"
 
 
 def row_key() -> Column:
@@ -63,27 +72,55 @@ def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[np.ndar
             yield ids[part], shingle_sets(texts[part], width)
 
 
-def common_shingles(docs: DataFrame, width: int, most_common: int) -> np.ndarray:
-    """The shingles found most often, the most frequent last.
+class Described(NamedTuple):
+    """What one reading of all texts tells about them."""
+
+    sets: DataFrame  # doc_id, n (number of shingles), same (hash of the whole set), parity bits
+    common: np.ndarray  # the shingles found most often, the most frequent last
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """256 bits as four numbers; each shingle flips one of them."""
+    flips = np.bincount((shingles >> np.uint64(40) & np.uint64(255)).astype(np.int64), minlength=256)
+    return np.packbits((flips & 1).astype(np.uint8)).view("<i8")
 
-    A part of the text reports only shingles that four of its documents share.
-    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, sets in _sets(batches, width):
-            found, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pd.DataFrame({"h": found[n > 3].view(np.int64), "n": n[n > 3]})
+def describe(docs: DataFrame, folder: str, width: int = 5, most_common: int = 1 << 17) -> Described:
+    """Reads all texts once.  A part of them reports only shingles that four of its documents share."""
 
-    counted = docs.mapInPandas(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "h").limit(most_common).toPandas()
-    return top["h"].to_numpy(np.int64)[::-1].view(np.uint64)
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
+
+        def shared() -> pd.DataFrame:
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            rows = pd.DataFrame({"shingle": True, "id": found[n > 3].view(np.int64), "n": n[n > 3], "same": 0})
+            return rows.assign(**dict.fromkeys(BITS, 0))
+
+        for ids, sets in _sets(batches, width):
+            same = [int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) for found in sets]
+            rows = pd.DataFrame({"shingle": False, "id": ids, "n": list(map(len, sets)), "same": same})
+            bits = np.stack([parity(found) for found in sets])
+            yield rows.assign(**{name: bits[:, k] for k, name in enumerate(BITS)})
+            held.extend(sets)
+            if sum(map(len, held)) * 8 > COUNTED_AT_ONCE:
+                yield shared()
+        if held:
+            yield shared()
+
+    docs.select(row_key().alias("doc_id"), "text").mapInPandas(read, ABOUT).write.parquet(folder)
+    about = docs.sparkSession.read.schema(ABOUT).parquet(folder)
+    counted = about.where("shingle").groupBy("id").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "id").limit(most_common).toPandas()
+    sets = about.where("not shingle").withColumnRenamed("id", "doc_id").drop("shingle")
+    return Described(sets, top["id"].to_numpy(np.int64)[::-1].view(np.uint64))
 
 
 def _prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int, buckets: int) -> DataFrame:
     """Prefix shingles of every document that another document has in its prefix too: ``ENTRIES``.
 
-    ``same`` is a hash of the whole set.  To shuffle little, the entries of a
-    part of the text travel as one packed row for each bucket of hashes.
+    To shuffle little, the entries of a part of the text travel as one packed
+    row for each bucket of hashes.
     """
     order = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[order], order + 1))
@@ -118,8 +155,6 @@ def _prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int, buc
             rows = np.concatenate(chosen)
             rows = rows[np.argsort(rows["h"] % np.uint64(buckets), kind="stable")]
             edges = np.searchsorted(rows["h"] % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
-            sizes = np.array([len(found) for found in sets], np.int32)
-            same = np.array([int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) for found in sets])
             for bucket in np.flatnonzero(np.diff(edges)):
                 some = rows[edges[bucket] : edges[bucket + 1]]
                 docs_here, some["doc"] = np.unique(some["doc"], return_inverse=True)
@@ -130,8 +165,6 @@ def _prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int, buc
                         "doc": [planes(some["doc"])],
                         "place": [planes(some["place"])],
                         "ids": [ids[docs_here].astype(np.int64).tobytes()],
-                        "n": [sizes[docs_here].tobytes()],
-                        "same": [same[docs_here].tobytes()],
                     }
                 )
 
@@ -144,15 +177,11 @@ def _prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int, buc
         twice[1:] = h[1:] == h[:-1]
         twice[:-1] |= twice[1:]
         doc = np.concatenate([np.frombuffer(ids, np.int64)[x] for ids, x in zip(group["ids"], docs_of, strict=True)])
-        n = np.concatenate([np.frombuffer(n, np.int32)[x] for n, x in zip(group["n"], docs_of, strict=True)])
-        same = np.concatenate([np.frombuffer(s, np.int64)[x] for s, x in zip(group["same"], docs_of, strict=True)])
         place = np.concatenate([numbers(x) for x in group["place"]]).astype(np.int32)
         order = order[twice]
-        return pd.DataFrame(
-            {"h": h[twice].view(np.int64), "doc_id": doc[order], "n": n[order], "place": place[order], "same": same[order]}
-        )
+        return pd.DataFrame({"h": h[twice].view(np.int64), "doc_id": doc[order], "place": place[order]})
 
-    packed = docs.mapInPandas(pack, "bucket int, h binary, doc binary, place binary, ids binary, n binary, same binary")
+    packed = docs.mapInPandas(pack, "bucket int, h binary, doc binary, place binary, ids binary")
     return packed.groupBy("bucket").applyInPandas(meet, ENTRIES)
 
 
@@ -164,6 +193,12 @@ def _may_link(a: str, b: str, percent: int) -> str:
     )
 
 
+def _same_bits(a: str, b: str, percent: int) -> str:
+    """SQL of the parity filter: linked sets differ in no more shingles than their sizes allow."""
+    flips = " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in BITS)
+    return f"{100 + percent} * ({flips}) <= {100 - percent} * ({a}.n + {b}.n)"
+
+
 def profile(shingles: np.ndarray) -> np.ndarray:
     """Number of shingles in each of ``PARTS`` equal ranges of hashes."""
     return np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=PARTS).astype("<u4")
@@ -194,10 +229,8 @@ def _passing(
     kind: str,
     folder: str,
 ) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose descriptions pass a test; only documents in pairs are described."""
+    """The stored ``pairs`` (``a``, ``b``) whose descriptions pass a test; only documents in pairs are described."""
     spark = docs.sparkSession
-    pairs.write.parquet(f"{folder}-pairs")
-    pairs = spark.read.schema("a long, b long").parquet(f"{folder}-pairs")
     # Most texts are in no pair.  A table of at most SLOTS hash slots, sent to every executor, passes
     # over nearly all of them without a shuffle; those it lets through too many find no pair to join.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
@@ -223,68 +256,73 @@ def _passing(
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """Those of ``pairs`` that are linked: the suffix filter on profiles first, then the whole sets."""
     near = _passing(pairs, docs, width, profile, lambda x, y: may_overlap(x, y, percent), "<u4", f"{folder}-profiles")
+    near.write.parquet(f"{folder}-near")
+    near = docs.sparkSession.read.schema("a long, b long").parquet(f"{folder}-near")
     return _passing(near, docs, width, lambda found: found, lambda x, y: linked(x, y, percent), "<u8", f"{folder}-sets")
 
 
 def groups(
-    docs: DataFrame, width: int = 5, percent: int = 75, most_common: int = 1 << 17, bucket_docs: int = 2_000
+    docs: DataFrame, width: int = 5, percent: int = 75, described: Described | None = None, bucket_docs: int = 2_000, turns: int = 3
 ) -> DataFrame:
     """The group of every document that is linked: ``doc_id`` and ``component_id``, the smallest id of the group.
 
     Both are values of ``row_key``, so rows without an id are compared too.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-copies")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    sets, common = described or describe(docs, f"{folder}/about", width)
     docs = docs.select(row_key().alias("doc_id"), "text")
     buckets = min(1 << 16, max(32, docs.count() // bucket_docs))
-    _prefixes(docs, common_shingles(docs, width, most_common), width, percent, buckets).write.parquet(f"{folder}/entries")
-    entries = spark.read.schema(ENTRIES).parquet(f"{folder}/entries")
+    entries = stored(_prefixes(docs, common, width, percent, buckets), "entries")
 
     # Documents of equal sets: the smallest id stands for its class.
-    classes = entries.select("same", "doc_id").distinct()
-    heads = classes.groupBy("same").agg(F.min("doc_id").alias("head"))
-    copies = classes.join(heads, "same").where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    headed = entries.join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
-    headed.write.parquet(f"{folder}/headed")
-    headed = spark.read.schema(ENTRIES).parquet(f"{folder}/headed")
+    sets = sets.where("n > 0").distinct()
+    heads = stored(sets.groupBy("same").agg(F.min("doc_id").alias("head")), "heads")
+    copies = sets.select("doc_id", "same").join(heads, "same").where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    about = stored(sets.join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi").drop("same"), "about-heads")
+    headed = stored(entries.join(about.select("doc_id", "n"), "doc_id").select("h", "doc_id", "place", "n"), "headed")
 
+    ordered = [F.expr("least(m.doc_id, l.doc_id) a"), F.expr("greatest(m.doc_id, l.doc_id) b")]
     chosen = F.min_by(F.struct("doc_id", "n", "place"), F.xxhash64("doc_id")).alias("leader")
     leaders = headed.groupBy("h").agg(chosen).select("h", "leader.*")
-    led = (
-        headed.alias("m")
-        .join(leaders.alias("l"), "h")
+    met = (
+        headed.alias("m").join(leaders.alias("l"), "h")
         .where(F.expr(f"m.doc_id <> l.doc_id and {_may_link('m', 'l', percent)}"))
-        .select(F.expr("least(m.doc_id, l.doc_id) a"), F.expr("greatest(m.doc_id, l.doc_id) b"))
-        .distinct()
+        .groupBy(F.col("m.doc_id").alias("a"), F.col("l.doc_id").alias("b")).count()
     )
-    _verified(led, docs, width, percent, f"{folder}/led").write.parquet(f"{folder}/first-links")
-    first = spark.read.schema("a long, b long").parquet(f"{folder}/first-links")
-    parts = components(first, f"{folder}/first-parts").withColumnRenamed("id", "doc_id")
-
-    # Lists whose documents are still in several groups: compare across the groups.
-    placed = headed.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed_lists = placed.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = placed.join(mixed_lists.where("low <> high").select("h"), "h", "left_semi")
-    open_.write.parquet(f"{folder}/open")
-    open_ = spark.read.schema(f"{ENTRIES}, component long").parquet(f"{folder}/open")
-    across = (
-        open_.alias("m")
-        .join(open_.alias("l"), "h")
-        .where(F.expr(f"m.component < l.component and {_may_link('m', 'l', percent)}"))
-        .select(F.expr("least(m.doc_id, l.doc_id) a"), F.expr("greatest(m.doc_id, l.doc_id) b"))
-        .distinct()
-        .join(led, ["a", "b"], "left_anti")
-    )
-    second = _verified(across, docs, width, percent, f"{folder}/across")
-    links = first.union(second).union(copies)
-    found = components(links, f"{folder}/parts")
+    led = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    tried = stored(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried-0")
+    links = stored(_verified(tried, docs, width, percent, f"{folder}/led"), "links-0")
+
+    for turn in range(1, turns + 1):
+        # Lists whose documents are still in several groups.
+        parts = components(links, f"{folder}/parts-{turn}").withColumnRenamed("id", "doc_id")
+        placed = headed.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        spread = F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
+        mixed = placed.groupBy("h").agg(*spread).where("low <> high")
+        open_ = stored(placed.join(mixed.select("h", "size"), "h").join(about.drop("n"), "doc_id"), f"open-{turn}")
+        if turn < turns:
+            # Long lists are dealt into hands of about ten documents, each compared like a list of its own.
+            hand = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.ceil(F.col("size") / 10))
+            one = F.min_by(F.struct("doc_id", "n", "place", *BITS), F.xxhash64("doc_id", "h")).alias("one")
+            members = open_.groupBy("h", hand.alias("hand"), "component").agg(one, F.count("*").alias("size"))
+            members = members.select("h", "hand", "component", "size", "one.*")
+            # The largest group leads, since most of the others belong to it.
+            first = F.max_by(F.struct("doc_id", "n", "place", "component", *BITS), F.struct("size", "component")).alias("first")
+            others, same_list = members.groupBy("h", "hand").agg(first).select("h", "hand", "first.*"), ["h", "hand"]
+        else:
+            members, others, same_list = open_, open_, ["h"]
+        across = (
+            members.alias("m").join(others.alias("l"), same_list)
+            .where(F.expr(f"m.component {'<>' if turn < turns else '<'} l.component and {_may_link('m', 'l', percent)} and {_same_bits('m', 'l', percent)}"))
+            .select(*ordered).distinct().join(tried, ["a", "b"], "left_anti")
+        )
+        new = stored(across, f"tried-{turn}")
+        tried = tried.union(new)
+        links = links.union(stored(_verified(new, docs, width, percent, f"{folder}/across-{turn}"), f"links-{turn}"))
+    found = components(links.union(copies), f"{folder}/parts")
     return found.select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"))
-
-
-def set_sizes(docs: DataFrame, width: int = 5) -> DataFrame:
-    """Number of distinct shingles of every text: ``doc_id``, ``n_shingles``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, sets in _sets(batches, width):
-            yield pd.DataFrame({"doc_id": ids, "n_shingles": [len(found) for found in sets]})
-
-    return docs.select("doc_id", "text").mapInPandas(count, "doc_id long, n_shingles long")

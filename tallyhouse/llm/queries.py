@@ -9,6 +9,7 @@ from tallyhouse.llm import (
     archives, byte_pairs, collocations, divergence, extraction, near_copies, packing, quality, repeats, rules,
     sentence_pieces, token_counts, vectors,
 )
+from tallyhouse.session import run_folder
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,7 +82,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Number of shingles and group of near copies of every document; one without an id is listed under its key."""
     docs = table(spark, root, "documents").select(near_copies.row_key().alias("doc_id"), "text")
-    found = near_copies.set_sizes(docs).join(near_copies.groups(docs), "doc_id", "left")
+    described = near_copies.describe(docs, run_folder(spark, "described"))
+    sizes = described.sets.select("doc_id", F.col("n").alias("n_shingles"))
+    found = sizes.join(near_copies.groups(docs, described=described), "doc_id", "left")
     return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 

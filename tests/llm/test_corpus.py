@@ -14,6 +14,7 @@ from tallyhouse.llm import (
     archives, byte_pairs, extraction, near_copies, packing, quality, queries, repeats, rules, token_counts, vectors,
 )
 from tallyhouse.llm.blocks import blocks
+from tallyhouse.session import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, _words string"
 random = np.random.default_rng(3)
@@ -100,7 +101,8 @@ def test_near_copies_match_all_pairs(docs, empty, texts):
                     group[i] = group[j] = min(group[i], group[j])
     found = {row["doc_id"]: row["component_id"] for row in near_copies.groups(docs).collect()}
     assert [found.get(i, i) for i in range(len(texts))] == group
-    assert {row[0]: row[1] for row in near_copies.set_sizes(docs).collect()} == dict(enumerate(map(len, sets)))
+    described = near_copies.describe(docs, run_folder(docs.sparkSession, "described"))
+    assert {row["doc_id"]: row["n"] for row in described.sets.collect()} == dict(enumerate(map(len, sets)))
     assert near_copies.groups(empty).count() == 0
 
 
