@@ -48,7 +48,7 @@ from tallyhouse.llm.components import components
 from tallyhouse.llm.hashing import portions, shingle_sets
 from tallyhouse.session import run_folder
 
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 21
 SLOTS = 1 << 20
 PARTS = 512
 BITS = ("b0", "b1", "b2", "b3")
@@ -262,7 +262,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, folde
 
 
 def groups(
-    docs: DataFrame, width: int = 5, percent: int = 75, described: Described | None = None, bucket_docs: int = 2_000, turns: int = 3
+    docs: DataFrame, width: int = 5, percent: int = 75, described: Described | None = None, bucket_docs: int = 2_000, turns: int = 2
 ) -> DataFrame:
     """The group of every document that is linked: ``doc_id`` and ``component_id``, the smallest id of the group.
 
