@@ -16,12 +16,12 @@ from tallyhouse.sources.tables import scan_table, stream_path
 from tallyhouse.streaming import checkouts, daily_sales, stock_alerts
 
 
-def stream_daily_sales(spark: SparkSession, root: str, lateness: str = "1 day") -> DataFrame:
+def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily net sales and transactions from the invoices read as a stream."""
     base = run_folder(spark, "stream-daily-sales")
     source = daily_sales.invoice_stream(spark, stream_path(root, "invoices"))
     out = os.path.join(base, "out")
-    daily_sales.run_daily_sales(spark, source, out, os.path.join(base, "checkpoint"), lateness)
+    daily_sales.run_daily_sales(spark, source, out, os.path.join(base, "checkpoint"))
     return daily_sales.latest_totals(spark, out)
 
 

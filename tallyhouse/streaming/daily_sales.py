@@ -1,11 +1,13 @@
 """Live net sales and transactions per UTC day from the invoice stream.
 
-Each invoice number counts once (rows without a number each count).  Rows
-more than ``lateness`` behind the latest sale seen may be dropped; the batch
-report ``daily_sales`` stays the figure of record.  Every micro-batch's
-updated day totals are written under its batch id, so a replayed batch
-overwrites its own output and a restart from the checkpoint never counts a
-row twice.
+Each invoice number counts once, however much later it comes again (rows without
+a number each count).  The numbers counted so far are kept beside the totals.
+They begin with their day, so a micro-batch looks only at the stored ones within
+its own range, which Parquet statistics find.
+
+Every micro-batch writes what it adds to the days under its batch id.  A replayed
+batch overwrites its own output, so a restart from the checkpoint never counts a
+row twice.  No row is dropped for being late.
 """
 
 from __future__ import annotations
@@ -14,59 +16,40 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.sources.schemas import SCHEMAS
 
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("transactions", T.LongType()),
-        T.StructField("net_total", T.DecimalType(38, 6)),
-    ]
-)
-
-
-def daily_totals(invoices: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Streaming day totals, one invoice number counted once."""
-    keyed = invoices.withColumn("_row_key", F.when(F.col("invoice_no").isNull(), F.col("id")))
-    # a row exactly ``lateness`` old still counts, so the watermark trails by a second more
-    once = keyed.withWatermark("sale_date", f"{lateness} 1 second").dropDuplicatesWithinWatermark(["invoice_no", "_row_key"])
-    # one state row per calendar day, so the aggregate's state stays tiny
-    # and a row without a sale date still counts, under a null day
-    return once.groupBy(utc_date("sale_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.sum("net_amount").cast("decimal(38,6)").alias("net_total"),
-    )
-
+ADDED = "batch_id bigint, day date, transactions bigint, net_total decimal(38,6)"
+NUMBERS = "batch_id bigint, invoice_no string"
 
-def _writer(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "day", "transactions", "net_total")
-        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
-    return write
+def count_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Add a micro-batch to the day totals under ``out``; invoices counted by earlier batches are left out."""
+    spark, row = batch.sparkSession, F.struct("sale_date", "net_amount")
+    numbered = batch.where("invoice_no is not null").groupBy("invoice_no").agg(F.min_by(row, "id").alias("row"))
+    if batch_id > 0:
+        low, high = batch.agg(F.min("invoice_no"), F.max("invoice_no")).first()
+        earlier = spark.read.schema(NUMBERS).parquet(os.path.join(out, "numbers")).where(F.col("batch_id") < batch_id)
+        numbered = numbered.join(earlier.where(F.col("invoice_no").between(low, high)), "invoice_no", "left_anti")
+    numbers = os.path.join(out, "numbers", f"batch_id={batch_id}")
+    numbered.write.mode("overwrite").parquet(numbers)
+    counted = spark.read.schema(numbered.schema).parquet(numbers).select("row")
+    rows = counted.union(batch.where("invoice_no is null").select(row)).select("row.*")
+    rows.groupBy(utc_date("sale_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("net_amount").cast("decimal(38,6)").alias("net_total")
+    ).write.mode("overwrite").parquet(os.path.join(out, "days", f"batch_id={batch_id}"))
 
 
-def run_daily_sales(
-    spark: SparkSession,
-    source: DataFrame,
-    out: str,
-    checkpoint: str,
-    lateness: str = "1 day",
-) -> None:
+def run_daily_sales(spark: SparkSession, source: DataFrame, out: str, checkpoint: str) -> None:
     """Run the stream over everything available now, then stop.
 
     Restarting with the same ``out`` and ``checkpoint`` continues where the
     last run stopped.
     """
     query = (
-        daily_totals(source, lateness)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_writer(out))
+        source.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: count_batch(batch, batch_id, out))
         .trigger(availableNow=True)
         .start()
     )
@@ -74,10 +57,10 @@ def run_daily_sales(
 
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The current result: each day's totals from the last batch that updated it."""
-    written = spark.read.schema(OUTPUT_SCHEMA).parquet(out)
-    return written.groupBy("day").agg(F.max_by(F.struct("transactions", "net_total"), "batch_id").alias("t")).select(
-        "day", "t.transactions", "t.net_total"
+    """The current result: what all batches added to each day."""
+    added = spark.read.schema(ADDED).parquet(os.path.join(out, "days"))
+    return added.groupBy("day").agg(
+        F.sum("transactions").alias("transactions"), F.sum("net_total").cast("decimal(38,6)").alias("net_total")
     )
 
 

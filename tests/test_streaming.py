@@ -42,9 +42,9 @@ def test_daily_sales_stream_survives_restart(spark):
     os.makedirs(incoming)
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     _stage(paths, incoming, 2)
-    daily_sales.run_daily_sales(spark, daily_sales.invoice_stream(spark, incoming, files_per_batch=1), out, ckpt, "400 days")
+    daily_sales.run_daily_sales(spark, daily_sales.invoice_stream(spark, incoming, files_per_batch=1), out, ckpt)
     _stage(paths, incoming, 3)
-    daily_sales.run_daily_sales(spark, daily_sales.invoice_stream(spark, incoming, files_per_batch=1), out, ckpt, "400 days")
+    daily_sales.run_daily_sales(spark, daily_sales.invoice_stream(spark, incoming, files_per_batch=1), out, ckpt)
     got = spark_rows(daily_sales.latest_totals(spark, out))
     assert got == sql_rows(duck(root), STREAM_DAILY_SALES_SQL)
 
@@ -66,14 +66,14 @@ def test_stock_alert_stream_equals_batch(spark):
     assert got == sql_rows(duck(root), STREAM_STOCK_ALERTS_SQL)
 
 
-def test_daily_sales_stream_counts_rows_within_lateness_once(spark):
+def test_daily_sales_stream_counts_numbers_once_across_restarts(spark):
     from decimal import Decimal
 
     from tests.frames import table, ts
 
     work = tempfile.mkdtemp(prefix="tallyhouse-late-")
     incoming = os.path.join(work, "in")
-    # made-up invoices: a late row within the allowed lateness, and a copy of an invoice number
+    # made-up invoices: a late row, and numbers that come again at once and months later
     first = table(spark, "invoices", [
         {"id": 1, "invoice_no": "INV-A", "net_amount": Decimal("10"), "sale_date": ts("2024-01-10T10:00:00")},
     ])
@@ -85,14 +85,17 @@ def test_daily_sales_stream_counts_rows_within_lateness_once(spark):
     first.coalesce(1).write.parquet(os.path.join(work, "p1"))
     second.coalesce(1).write.parquet(os.path.join(work, "p2"))
     os.makedirs(incoming)
+    third = table(spark, "invoices", [
+        {"id": 5, "invoice_no": "INV-A", "net_amount": Decimal("10"), "sale_date": ts("2024-07-10T10:00:00")},
+        {"id": 6, "invoice_no": "INV-B", "net_amount": Decimal("5"), "sale_date": None},
+    ])
+    third.coalesce(1).write.parquet(os.path.join(work, "p3"))
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    for part in ("p1", "p2"):
+    for part in ("p1", "p2", "p3"):
         for name in os.listdir(os.path.join(work, part)):
             if name.endswith(".parquet"):
                 os.link(os.path.join(work, part, name), os.path.join(incoming, f"{part}-{name}"))
-        daily_sales.run_daily_sales(
-            spark, daily_sales.invoice_stream(spark, incoming, files_per_batch=1), out, ckpt, "2 days"
-        )
+        daily_sales.run_daily_sales(spark, daily_sales.invoice_stream(spark, incoming, files_per_batch=1), out, ckpt)
     got = {r.day.isoformat(): (r.transactions, r.net_total) for r in daily_sales.latest_totals(spark, out).collect()}
     assert got == {"2024-01-09": (1, Decimal("5.000000")), "2024-01-10": (2, Decimal("11.000000"))}
 
@@ -117,8 +120,13 @@ def test_stock_alert_stream_skips_a_copy_in_a_later_file(spark):
     first.coalesce(1).write.parquet(os.path.join(work, "p1"))
     second.coalesce(1).write.parquet(os.path.join(work, "p2"))
     os.makedirs(incoming)
+    third = table(spark, "invoices", [
+        {"id": 5, "invoice_no": "INV-A", "net_amount": Decimal("10"), "sale_date": ts("2024-07-10T10:00:00")},
+        {"id": 6, "invoice_no": "INV-B", "net_amount": Decimal("5"), "sale_date": None},
+    ])
+    third.coalesce(1).write.parquet(os.path.join(work, "p3"))
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    for part in ("p1", "p2"):
+    for part in ("p1", "p2", "p3"):
         for name in os.listdir(os.path.join(work, part)):
             if name.endswith(".parquet"):
                 os.link(os.path.join(work, part, name), os.path.join(incoming, f"{part}-{name}"))
