@@ -70,7 +70,7 @@ def _slot(phrase: str = "phrase") -> Column:
 
 
 class Marks:
-    """A fixed-size bitmap of some phrases of each language, sent to every executor."""
+    """A fixed-size bitmap of some phrases of each language, sent to every executor in compressed form."""
 
     def __init__(self, phrases: DataFrame):
         slot = phrases.select(_slot().alias("slot"))
@@ -78,13 +78,16 @@ class Marks:
         bits = np.zeros(SLOTS // 8, np.uint8)
         for part, found in parts.toLocalIterator():
             bits[part * BITMAP // 8 : (part + 1) * BITMAP // 8] = np.frombuffer(found, np.uint8)
-        self.bits: Broadcast = phrases.sparkSession.sparkContext.broadcast(bits)
+        self.packed: Broadcast = phrases.sparkSession.sparkContext.broadcast(zlib.compress(bits.tobytes(), 1))
+        self.bits: np.ndarray | None = None
 
     def of(self, lang: str, phrases: list[bytes]) -> np.ndarray:
         """Which of the phrases are marked."""
-        start, bits = zlib.crc32(lang.encode() + b"\0"), self.bits.value
+        if self.bits is None:
+            self.bits = np.frombuffer(zlib.decompress(self.packed.value), np.uint8)
+        start = zlib.crc32(lang.encode() + b"\0")
         slots = np.array([zlib.crc32(phrase, start) for phrase in phrases], np.int64) % SLOTS
-        return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
 def count_words(docs: DataFrame) -> DataFrame:
