@@ -1,10 +1,10 @@
-"""The store's books: profit by month, and records whose amounts disagree."""
+"""The store's books: profit by month, records whose amounts disagree, and sales charged twice."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
@@ -95,3 +95,32 @@ def reconcile_sales(invoices: DataFrame, lines: DataFrame, shifts: DataFrame) ->
         always("orphan_line", orphans),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def double_sales(invoices: DataFrame, lines: DataFrame, minutes: int = 10) -> DataFrame:
+    """Sales that repeat one made at most ``minutes`` minutes before, with the nearest such sale.
+
+    Sales are alike when till, customer and amount are equal and so are their
+    goods, each line as often.  Only sales with a neighbour of equal till,
+    customer and amount within the time have their lines compared.
+    """
+    alike = ["shift_id", "cashier", "customer_phone", "net_amount"]
+    limit = minutes * 60_000_000
+
+    def since_last(*key: str) -> tuple[Column, Column, Column]:
+        order = Window.partitionBy(*key).orderBy("at", "id")
+        return F.lag("id").over(order), F.col("at") - F.lag("at").over(order), F.lead("at").over(order) - F.col("at")
+
+    _, before, after = since_last(*alike)
+    headers = invoices.where("sale_date is not null and invoice_no is not null").select(
+        "id", "invoice_no", F.unix_micros("sale_date").alias("at"), *alike
+    )
+    near = headers.withColumn("gap", F.least(before, after)).where(F.col("gap") <= limit)
+    goods = lines.select("invoice_no", F.struct("product_id", "quantity", "total").alias("line"))
+    sales = near.join(goods, "invoice_no").groupBy("id", "at", *alike).agg(F.array_sort(F.collect_list("line")).alias("goods"))
+    original, before, _ = since_last(*alike, "goods")
+    return (
+        sales.select("id", original.alias("original_id"), before.alias("gap"), "net_amount")
+        .where(F.col("gap") <= limit)
+        .select("id", "original_id", F.floor(F.col("gap") / 1_000_000).alias("seconds"), "net_amount")
+    )

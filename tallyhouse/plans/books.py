@@ -66,3 +66,18 @@ UNION ALL SELECT 'no_lines', id, NULL, NULL FROM h WHERE listed IS NULL
 UNION ALL SELECT 'orphan_line', id, NULL, NULL FROM invoice_lines l
 WHERE NOT EXISTS (SELECT 1 FROM invoices i WHERE i.invoice_no = l.invoice_no)
 """
+
+
+def double_sales(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+    """Sales charged twice within minutes, as when a checkout is sent again."""
+    return ops.double_sales(*[scan_table(spark, root, name) for name in ("invoices", "invoice_lines")], minutes)
+
+
+DOUBLE_SALES_SQL = """
+WITH s AS (SELECT invoice_no, list((product_id, quantity, total) ORDER BY product_id, quantity, total) AS goods
+           FROM invoice_lines WHERE invoice_no IS NOT NULL GROUP BY invoice_no),
+h AS (SELECT i.id, i.net_amount, epoch_us(sale_date) AS moment, lag(i.id) OVER w AS original_id, lag(epoch_us(sale_date)) OVER w AS before
+      FROM invoices i JOIN s USING (invoice_no) WHERE sale_date IS NOT NULL
+      WINDOW w AS (PARTITION BY shift_id, cashier, customer_phone, net_amount, goods ORDER BY sale_date, i.id))
+SELECT id, original_id, (moment - before) // 1000000 AS seconds, net_amount FROM h WHERE moment - before <= 600000000
+"""

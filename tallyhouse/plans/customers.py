@@ -74,3 +74,20 @@ SELECT phone AS customer_phone, name AS customer_name, CAST(0 AS BIGINT) AS poin
        CAST(0 AS DECIMAL(18,6)) AS total_spent, ts AS joined_date, seq
 FROM w WHERE phone NOT IN (SELECT customer_phone FROM members)
 """
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many came back in each later month, and what they spent."""
+    return ops.customer_retention(scan_table(spark, root, "invoices"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH s AS (SELECT trim(customer_phone, E' \\t\\r\\n') AS phone, date_trunc('month', timezone('UTC', sale_date)) AS month, net_amount
+           FROM invoices WHERE sale_date IS NOT NULL AND trim(customer_phone, E' \\t\\r\\n') <> ''),
+c AS (SELECT phone, MIN(month) AS cohort FROM s GROUP BY phone),
+z AS (SELECT cohort, COUNT(*) AS size FROM c GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, date_diff('month', cohort, month) AS months_later, size,
+       COUNT(DISTINCT phone) AS active, COUNT(DISTINCT phone) / size AS share,
+       CAST(COALESCE(SUM(net_amount), 0) AS DECIMAL(38,6)) AS net_total
+FROM s JOIN c USING (phone) JOIN z USING (cohort) GROUP BY cohort, month, size
+"""
