@@ -41,6 +41,7 @@ LONGEST = 5
 SLOTS = 1 << 27
 BITMAP = 1 << 15
 AT_ONCE = 1 << 23
+EVERY = 2**62
 STOP = b"."
 COUNTS = "lang string, phrase string, n long"
 
@@ -204,8 +205,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, covered: in
 
     Phrases have ``least`` occurrences or more.  One is dropped if a longer phrase that contains it has ``covered``
     percent of its occurrences.  Ties go to the more frequent phrase, then to the first in byte order.  The search
-    begins with words of up to ``first_open`` times ``least`` occurrences, and goes on to those up to ``widen`` times
-    as frequent while it has found too few phrases.
+    begins with words of up to ``first_open`` times ``least`` occurrences.  Where that gives too few phrases, it goes on
+    to words up to ``widen`` times as frequent, and then to all.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "collocations")
 
@@ -235,7 +236,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, covered: in
         # With enough phrases found, only words whose bound reaches the last one's score can matter.
         enough = F.coalesce(F.col("found") == top, F.lit(False))
         wider = F.least(F.lit(widen), F.coalesce(F.ceil(2 * top / F.col("found")), F.lit(widen)))
-        needed = F.when(enough, _ratio([F.col("n")], [F.greatest("score", F.lit(1))])).otherwise(F.greatest("reach", "next") * wider)
+        # A language still short of phrases after that has few in all; steps in between would count the same ones again.
+        further = F.greatest("reach", "next") * wider if turn == 0 else F.lit(EVERY)
+        needed = F.when(enough, _ratio([F.col("n")], [F.greatest("score", F.lit(1))])).otherwise(further)
         unsettled = closed.join(reach, "lang").join(totals, "lang").join(last, "lang", "left")
         unsettled = unsettled.where(~enough | (F.col("score") <= bound))
         reach = stored(unsettled.select("lang", needed.alias("reach")), f"reach-{turn}")
