@@ -11,7 +11,7 @@ from tests.conftest import data_root
 WRITING_JOBS = {
     "load_store_tables", "snapshot_tables", "stream_daily_sales", "stream_stock_alerts", "stream_checkouts",
     "post_checkouts", "post_requests", "partition_sales", "add_suppliers", "add_staff",
-    "purchase_orders",
+    "purchase_orders", "pseudonymize_customers",
 }
 
 
