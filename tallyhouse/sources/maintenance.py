@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.session import run_folder
 from tallyhouse.sources.schemas import EVENT_TABLES, SCHEMAS, STORE_TABLES, UNIQUE_COLUMNS, key_column
 from tallyhouse.sources.tables import scan_table
 
@@ -52,6 +53,27 @@ def key_status(df: DataFrame, table: str) -> DataFrame:
     return rows.select(*cols, F.explode(statuses).alias("key_status"))
 
 
+def split_by_shared_keys(df: DataFrame, table: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that share no unique key with another row, and all others.
+
+    A row keeps or loses a key against the rows that share it, so only the
+    second part needs ``key_status``.  The values that occur twice are found in
+    their columns alone and written under ``folder`` first, so that the few of
+    them are known to be few and no other row is moved.
+    """
+    spark, marks = df.sparkSession, []
+    for i, col in enumerate((key_column(table), *UNIQUE_COLUMNS.get(table, ()))):
+        shared = df.where(F.col(col).isNotNull()).groupBy(col).count().where("count > 1").select(col, F.lit(True).alias(f"_shared{i}"))
+        path = os.path.join(folder, f"{table}-{col}")
+        shared.write.parquet(path)
+        marks.append((col, spark.read.schema(shared.schema).parquet(path)))
+    marked = df
+    for col, shared in marks:
+        marked = marked.join(shared, col, "left")
+    among = F.coalesce(*[F.col(f"_shared{i}") for i in range(len(marks))], F.lit(False))
+    return marked.where(~among).select(*df.columns), marked.where(among).select(*df.columns)
+
+
 def load_store_tables(
     spark: SparkSession, root: str, out: str, tables: Sequence[str] = STORE_TABLES
 ) -> DataFrame:
@@ -62,11 +84,15 @@ def load_store_tables(
     with their status.  Returns row counts per (table, status), read back from what was
     written, so per table they sum to its row count.
     """
-    counts = []
+    counts, shared_keys = [], run_folder(spark, "shared-keys")
     for name in tables:
-        checked = key_status(scan_table(spark, root, name), name)
+        single, sharing = split_by_shared_keys(scan_table(spark, root, name), name, shared_keys)
+        filled = F.col(key_column(name)).isNotNull()
         path = os.path.join(out, name)
-        checked.write.mode("errorifexists").partitionBy("key_status").parquet(path)
+        judged = key_status(sharing, name).unionByName(single.where(~filled).withColumn("key_status", F.lit("null_key")))
+        judged.write.mode("errorifexists").partitionBy("key_status").parquet(path)
+        # written to their folder directly: dealing rows to folders by status would sort them all
+        single.where(filled).write.mode("append").parquet(os.path.join(path, "key_status=clean"))
         schema = T.StructType([*SCHEMAS[name].fields, T.StructField("key_status", T.StringType())])
         written = spark.read.schema(schema).parquet(path)
         counts.append(
