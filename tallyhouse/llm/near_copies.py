@@ -8,20 +8,21 @@ one common order, rare ones first; linked documents must then share a shingle
 among their first quarter.  Documents meet on those prefix shingles:
 
 1. Documents of equal sets are one class; one of them stands for all.
-2. In the list of each shingle, one document leads.  Everyone is compared with
-   the leader they meet most often.  That joins nearly all of a large group of
-   copies with as many comparisons as it has members, not with their square.
-3. Lists that still hold several groups are dealt into small hands, and in each
-   one member of every group is compared with one leader, so that groups grow
-   together.
-4. Only documents of one list that are then still in different groups are
+2. Copies meet on many shingles.  All shingles on which the same documents meet
+   give one list, so the work grows with the documents, not with their shingles.
+3. In each list, one document leads.  Everyone is compared with the leader they
+   meet most often.  That joins nearly all of a large group of copies with as
+   many comparisons as it has members, not with their square.
+4. Lists that still hold several groups are dealt into small hands, and of each
+   two groups that meet in one, the members that seem nearest are compared.
+5. Only documents of one list that are then still in different groups are
    compared with each other, so no link between groups is missed.
 
 Length, position and parity filters drop pairs before they are written.  For
 parity, every shingle flips one of 256 bits of its document; two sets differ in
-at least as many shingles as their bits do.  A suffix filter then bounds the
-overlap by counts of both sets' shingles in ranges of hashes, and each remaining
-pair is verified once with the whole sets.
+at least as many shingles as their bits do.  Long documents have a second, finer
+parity of a bit or more for each shingle.  Each remaining pair is verified once
+with the whole sets.
 
 Shingles are compared by 64-bit hashes.  The order uses the counts of the
 ``most_common`` frequent shingles; any order gives the same groups, only the
@@ -36,7 +37,7 @@ empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -45,16 +46,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
-from tallyhouse.llm.hashing import portions, shingle_sets
+from tallyhouse.llm.hashing import STEP, mixed, portions, shingle_sets
 from tallyhouse.session import run_folder
 
 AT_ONCE = 1 << 21
 SLOTS = 1 << 20
-PARTS = 512
+ENTRIES_AT_ONCE = 1 << 20
+LONG = 256
 BITS = ("b0", "b1", "b2", "b3")
 COUNTED_AT_ONCE = 1 << 24
-ABOUT = "shingle boolean, id long, n long, same long, b0 long, b1 long, b2 long, b3 long"
-ENTRIES = "h long, doc_id long, place int"
+ABOUT = "shingle boolean, id long, n long, same long, b0 long, b1 long, b2 long, b3 long, fine binary"
+ENTRIES = "h long, doc_id long, place int, weight long"
+SETS = "doc_id long, shingles binary"
 
 
 def row_key() -> Column:
@@ -85,6 +88,27 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(np.uint8)).view("<i8")
 
 
+def flips(x: bytes, y: bytes) -> int:
+    """How many bits two fine parities differ in; the longer one is folded to the length of the other.  0, if one is empty."""
+    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(b) > len(a) > 0:
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum()) if len(a) else 0
+
+
+def fine_parity(shingles: np.ndarray) -> bytes:
+    """One bit or more for each shingle of a long document, for which 256 bits say nothing; else none."""
+    if len(shingles) <= LONG:
+        return b""
+    size = 1 << (len(shingles) - 1).bit_length()
+    odd = np.bincount((shingles >> np.uint64(20) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def set_hash(shingles: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def describe(docs: DataFrame, folder: str, width: int = 5, most_common: int = 1 << 17) -> Described:
     """Reads all texts once.  A part of them reports only shingles that four of its documents share."""
 
@@ -92,16 +116,18 @@ def describe(docs: DataFrame, folder: str, width: int = 5, most_common: int = 1
         held: list[np.ndarray] = []
 
         def shared() -> pd.DataFrame:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
+            every = np.concatenate(held)
             held.clear()
-            rows = pd.DataFrame({"shingle": True, "id": found[n > 3].view(np.int64), "n": n[n > 3], "same": 0})
-            return rows.assign(**dict.fromkeys(BITS, 0))
+            every.sort()
+            starts = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.zeros(0, np.int64)
+            n = np.diff(np.append(starts, len(every)))
+            rows = pd.DataFrame({"shingle": True, "id": every[starts[n > 3]].view(np.int64), "n": n[n > 3], "same": 0})
+            return rows.assign(**dict.fromkeys(BITS, 0), fine=b"")
 
         for ids, sets in _sets(batches, width):
-            same = [int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) for found in sets]
-            rows = pd.DataFrame({"shingle": False, "id": ids, "n": list(map(len, sets)), "same": same})
+            rows = pd.DataFrame({"shingle": False, "id": ids, "n": list(map(len, sets)), "same": list(map(set_hash, sets))})
             bits = np.stack([parity(found) for found in sets])
-            yield rows.assign(**{name: bits[:, k] for k, name in enumerate(BITS)})
+            yield rows.assign(**{name: bits[:, k] for k, name in enumerate(BITS)}, fine=list(map(fine_parity, sets)))
             held.extend(sets)
             if sum(map(len, held)) * 8 > COUNTED_AT_ONCE:
                 yield shared()
@@ -116,15 +142,37 @@ def describe(docs: DataFrame, folder: str, width: int = 5, most_common: int = 1
     return Described(sets, top["id"].to_numpy(np.int64)[::-1].view(np.uint64))
 
 
-def _prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int, buckets: int) -> DataFrame:
-    """Prefix shingles of every document that another document has in its prefix too: ``ENTRIES``.
+def distinct_lists(shingle: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pd.DataFrame:
+    """The documents that meet on each shingle, one list for all shingles on which the same ones meet.
+
+    A list has a row for each document, with its first place there and the
+    number of shingles that the list stands for.
+    """
+    order = np.lexsort((place, doc, shingle))
+    shingle, doc, place = shingle[order], doc[order], place[order]
+    first = np.append(True, (shingle[1:] != shingle[:-1]) | (doc[1:] != doc[:-1]))
+    shingle, doc, place = shingle[first], doc[first], place[first]
+    starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+    sizes = np.diff(np.append(starts, len(shingle)))
+    sums = mixed(np.add.reduceat(mixed(doc.view(np.uint64) + STEP), starts) + sizes.astype(np.uint64))
+    several = np.repeat(sizes > 1, sizes)
+    key, doc, place = np.repeat(sums, sizes)[several], doc[several], place[several]
+    order = np.lexsort((place, doc, key))
+    key, doc, place = key[order], doc[order], place[order]
+    starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))[: len(key)])
+    weight = np.diff(np.append(starts, len(key)))
+    return pd.DataFrame({"h": key[starts].view(np.int64), "doc_id": doc[starts], "place": place[starts], "weight": weight})
+
+
+def _lists(docs: DataFrame, common: np.ndarray, width: int, percent: int, buckets: int) -> DataFrame:
+    """The different lists of documents that meet on a prefix shingle: ``ENTRIES``.
 
     To shuffle little, the entries of a part of the text travel as one packed
-    row for each bucket of hashes.
+    row for each bucket of hashes, with half of each hash; two shingles taken
+    for one only make a list longer.  Of equal sets in a part, one travels.
     """
     order = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[order], order + 1))
-    entry = np.dtype([("h", "<u8"), ("doc", "<u4"), ("place", "<u4")])
 
     def planes(numbers: np.ndarray) -> bytes:
         """Small numbers with their bytes sorted by weight, so that the zeros compress."""
@@ -133,56 +181,62 @@ def _prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int, buc
     def numbers(raw: bytes) -> np.ndarray:
         return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
+    def packed(ids: list[int], chosen: list[np.ndarray]) -> pd.DataFrame:
+        sizes = np.array(list(map(len, chosen)))
+        h, doc = np.concatenate(chosen), np.repeat(np.arange(len(chosen)), sizes)
+        place = np.arange(len(h)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        bucket = (h % np.uint64(buckets)).astype(np.uint16)
+        by_bucket = np.argsort(bucket, kind="stable")
+        h, doc, place = (h[by_bucket] >> np.uint64(32)).astype("<u4"), doc[by_bucket], place[by_bucket]
+        edges = np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
+        ids_, rows = np.array(ids, np.int64), []
+        for k in np.flatnonzero(np.diff(edges)).tolist():
+            part = slice(edges[k], edges[k + 1])
+            new = np.append(True, doc[part][1:] != doc[part][:-1])
+            rows.append((k, h[part].tobytes(), np.packbits(new).tobytes(), planes(place[part]), ids_[doc[part][new]].tobytes()))
+        return pd.DataFrame(rows, columns=["bucket", "h", "new", "place", "ids"])
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, ranks = shared.value
+        held: dict[int, tuple[int, np.ndarray]] = {}
+        size = 0
         for ids, sets in _sets(batches, width):
-            chosen = []
-            for k, found in enumerate(sets):
-                n = len(found)
-                if not n:
+            for doc, found in zip(ids.tolist(), sets, strict=True):
+                n, same = len(found), set_hash(found)
+                if not n or same in held:
                     continue
                 if len(known):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     hit = known[at] == found
                     if hit.any():
-                        found = found[np.argsort(np.where(hit, ranks[at], 0), kind="stable")]
-                first = found[: n - -(-percent * n // 100) + 1]
-                rows = np.empty(len(first), entry)
-                rows["h"], rows["doc"], rows["place"] = first, k, np.arange(len(first))
-                chosen.append(rows)
-            if not chosen:
-                continue
-            rows = np.concatenate(chosen)
-            rows = rows[np.argsort(rows["h"] % np.uint64(buckets), kind="stable")]
-            edges = np.searchsorted(rows["h"] % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
-            for bucket in np.flatnonzero(np.diff(edges)):
-                some = rows[edges[bucket] : edges[bucket + 1]]
-                docs_here, some["doc"] = np.unique(some["doc"], return_inverse=True)
-                yield pd.DataFrame(
-                    {
-                        "bucket": [bucket],
-                        "h": [some["h"].tobytes()],
-                        "doc": [planes(some["doc"])],
-                        "place": [planes(some["place"])],
-                        "ids": [ids[docs_here].astype(np.int64).tobytes()],
-                    }
-                )
+                        often = found[hit][np.argsort(ranks[at[hit]], kind="stable")]
+                        found = np.concatenate([found[~hit], often])
+                held[same] = doc, found[: n - -(-percent * n // 100) + 1].copy()
+                size += len(held[same][1])
+            if size > ENTRIES_AT_ONCE:
+                yield packed(*map(list, zip(*held.values(), strict=True)))
+                held, size = {}, 0
+        if held:
+            yield packed(*map(list, zip(*held.values(), strict=True)))
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        docs_of = [numbers(x) for x in group["doc"]]
-        h = np.concatenate([np.frombuffer(x, np.uint64) for x in group["h"]])
-        order = np.argsort(h, kind="stable")
-        h = h[order]
-        twice = np.zeros(len(h), bool)
-        twice[1:] = h[1:] == h[:-1]
-        twice[:-1] |= twice[1:]
-        doc = np.concatenate([np.frombuffer(ids, np.int64)[x] for ids, x in zip(group["ids"], docs_of, strict=True)])
+        h = np.concatenate([np.frombuffer(x, "<u4") for x in group["h"]])
+        docs_of = []
+        for raw, new, ids in zip(group["h"], group["new"], group["ids"], strict=True):
+            at = np.cumsum(np.unpackbits(np.frombuffer(new, np.uint8), count=len(raw) // 4), dtype=np.int64) - 1
+            docs_of.append(np.frombuffer(ids, np.int64)[at])
+        order = np.argsort(h)
+        ordered = h[order]
+        again = ordered[1:] == ordered[:-1]
+        order = order[np.append(False, again) | np.append(again, False)]
+        if not len(order):
+            return pd.DataFrame(columns=["h", "doc_id", "place", "weight"], dtype="int64")
         place = np.concatenate([numbers(x) for x in group["place"]]).astype(np.int32)
-        order = order[twice]
-        return pd.DataFrame({"h": h[twice].view(np.int64), "doc_id": doc[order], "place": place[order]})
+        return distinct_lists(h[order], np.concatenate(docs_of)[order], place[order])
 
-    packed = docs.mapInPandas(pack, "bucket int, h binary, doc binary, place binary, ids binary")
-    return packed.groupBy("bucket").applyInPandas(meet, ENTRIES)
+    rows = docs.mapInPandas(pack, "bucket int, h binary, new binary, place binary, ids binary")
+    met = rows.groupBy("bucket").applyInPandas(meet, ENTRIES)
+    return met.groupBy("h", "doc_id").agg(F.min("place").alias("place"), F.sum("weight").alias("weight"))
 
 
 def _may_link(a: str, b: str, percent: int) -> str:
@@ -193,15 +247,14 @@ def _may_link(a: str, b: str, percent: int) -> str:
     )
 
 
-def _same_bits(a: str, b: str, percent: int) -> str:
-    """SQL of the parity filter: linked sets differ in no more shingles than their sizes allow."""
-    flips = " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in BITS)
-    return f"{100 + percent} * ({flips}) <= {100 - percent} * ({a}.n + {b}.n)"
+def _flips(a: str, b: str) -> str:
+    """SQL of the number of parity bits that differ."""
+    return " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in BITS)
 
 
-def profile(shingles: np.ndarray) -> np.ndarray:
-    """Number of shingles in each of ``PARTS`` equal ranges of hashes."""
-    return np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=PARTS).astype("<u4")
+def _same_bits(a: str, b: str, percent: int) -> str:
+    """SQL of the parity filter: linked sets differ in no more shingles than their sizes allow."""
+    return f"{100 + percent} * ({_flips(a, b)}) <= {100 - percent} * ({a}.n + {b}.n)"
 
 
 def needed(n: int, m: int, percent: int) -> int:
@@ -209,60 +262,50 @@ def needed(n: int, m: int, percent: int) -> int:
     return -(-percent * (n + m) // (100 + percent))
 
 
-def may_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """The suffix filter: two sets share no more in a range of hashes than the smaller one has there."""
-    return int(np.minimum(a, b).sum()) >= needed(int(a.sum()), int(b.sum()), percent)
-
-
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets overlap enough."""
     at = np.searchsorted(a, b)
     return int((a[np.minimum(at, len(a) - 1)] == b).sum()) >= needed(len(a), len(b), percent)
 
 
-def _passing(
-    pairs: DataFrame,
-    docs: DataFrame,
-    width: int,
-    describe: Callable[[np.ndarray], np.ndarray],
-    test: Callable[[np.ndarray, np.ndarray], bool],
-    kind: str,
-    folder: str,
-) -> DataFrame:
-    """The stored ``pairs`` (``a``, ``b``) whose descriptions pass a test; only documents in pairs are described."""
+def _verified(pairs: DataFrame, about: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """Those of the stored ``pairs`` (``a``, ``b``) that are linked: fine parities first, then the whole sets."""
     spark = docs.sparkSession
+
+    @F.pandas_udf("int")
+    def apart(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([flips(a, b) for a, b in zip(x, y, strict=True)], dtype="int32")
+
+    first, second = (about.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("fine").alias(f"fine_{end}")) for end in "ab")
+    near = pairs.join(first, "a").join(second, "b")
+    near = near.where((100 + percent) * apart("fine_a", "fine_b") <= (100 - percent) * F.expr("n_a + n_b"))
+    near.select("a", "b").distinct().write.parquet(f"{folder}-near")
+    near = spark.read.schema("a long, b long").parquet(f"{folder}-near")
+
     # Most texts are in no pair.  A table of at most SLOTS hash slots, sent to every executor, passes
     # over nearly all of them without a shuffle; those it lets through too many find no pair to join.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
-    slots = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot.alias("slot")).distinct()
+    slots = near.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot.alias("slot")).distinct()
     likely = docs.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").select("doc_id", "text")
 
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, sets in _sets(batches, width):
-            yield pd.DataFrame({"doc_id": ids, "about": [describe(found).tobytes() for found in sets]})
+            yield pd.DataFrame({"doc_id": ids, "shingles": [found.tobytes() for found in sets]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             both = zip(batch["x"], batch["y"], strict=True)
-            yield batch.loc[[test(np.frombuffer(x, kind), np.frombuffer(y, kind)) for x, y in both], ["a", "b"]]
-
-    likely.mapInPandas(make, "doc_id long, about binary").write.parquet(f"{folder}-about")
-    about = spark.read.schema("doc_id long, about binary").parquet(f"{folder}-about")
-    first = about.select(F.col("doc_id").alias("a"), F.col("about").alias("x"))
-    second = about.select(F.col("doc_id").alias("b"), F.col("about").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInPandas(run, "a long, b long")
+            yield batch.loc[[linked(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), percent) for x, y in both], ["a", "b"]]
 
-
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
-    """Those of ``pairs`` that are linked: the suffix filter on profiles first, then the whole sets."""
-    near = _passing(pairs, docs, width, profile, lambda x, y: may_overlap(x, y, percent), "<u4", f"{folder}-profiles")
-    near.write.parquet(f"{folder}-near")
-    near = docs.sparkSession.read.schema("a long, b long").parquet(f"{folder}-near")
-    return _passing(near, docs, width, lambda found: found, lambda x, y: linked(x, y, percent), "<u8", f"{folder}-sets")
+    likely.mapInPandas(make, SETS).write.parquet(f"{folder}-sets")
+    sets = spark.read.schema(SETS).parquet(f"{folder}-sets")
+    x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    return near.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(run, "a long, b long")
 
 
 def groups(
-    docs: DataFrame, width: int = 5, percent: int = 75, described: Described | None = None, bucket_docs: int = 2_000, turns: int = 2
+    docs: DataFrame, width: int = 5, percent: int = 75, described: Described | None = None, bucket_docs: int = 2_000, turns: int = 3
 ) -> DataFrame:
     """The group of every document that is linked: ``doc_id`` and ``component_id``, the smallest id of the group.
 
@@ -277,52 +320,53 @@ def groups(
     sets, common = described or describe(docs, f"{folder}/about", width)
     docs = docs.select(row_key().alias("doc_id"), "text")
     buckets = min(1 << 16, max(32, docs.count() // bucket_docs))
-    entries = stored(_prefixes(docs, common, width, percent, buckets), "entries")
+    lists = stored(_lists(docs, common, width, percent, buckets), "lists")
 
     # Documents of equal sets: the smallest id stands for its class.
-    sets = sets.where("n > 0").distinct()
-    heads = stored(sets.groupBy("same").agg(F.min("doc_id").alias("head")), "heads")
-    copies = sets.select("doc_id", "same").join(heads, "same").where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    about = stored(sets.join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi").drop("same"), "about-heads")
-    headed = stored(entries.join(about.select("doc_id", "n"), "doc_id").select("h", "doc_id", "place", "n"), "headed")
+    sets = sets.where("n > 0")
+    heads = sets.groupBy("same").agg(F.min("doc_id").alias("head"))
+    classes = stored(sets.join(heads, "same").select("doc_id", "head").distinct(), "classes")
+    copies = classes.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    met = lists.join(classes, "doc_id").groupBy("h", F.col("head").alias("doc_id"))
+    met = met.agg(F.min("place").alias("place"), F.max("weight").alias("weight"))
+    about = stored(sets.join(met.select("doc_id").distinct(), "doc_id").drop("same").distinct(), "about-heads")
+    headed = stored(met.join(about.drop("fine"), "doc_id"), "headed")
 
     ordered = [F.expr("least(m.doc_id, l.doc_id) a"), F.expr("greatest(m.doc_id, l.doc_id) b")]
-    chosen = F.min_by(F.struct("doc_id", "n", "place"), F.xxhash64("doc_id")).alias("leader")
+    chosen = F.min_by(F.struct("doc_id", "n", "place", *BITS), F.xxhash64("doc_id")).alias("leader")
     leaders = headed.groupBy("h").agg(chosen).select("h", "leader.*")
     met = (
         headed.alias("m").join(leaders.alias("l"), "h")
-        .where(F.expr(f"m.doc_id <> l.doc_id and {_may_link('m', 'l', percent)}"))
-        .groupBy(F.col("m.doc_id").alias("a"), F.col("l.doc_id").alias("b")).count()
+        .where(F.expr(f"m.doc_id <> l.doc_id and {_may_link('m', 'l', percent)} and {_same_bits('m', 'l', percent)}"))
+        .groupBy(F.col("m.doc_id").alias("a"), F.col("l.doc_id").alias("b")).agg(F.sum("m.weight").alias("count"))
     )
     led = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     tried = stored(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried-0")
-    links = stored(_verified(tried, docs, width, percent, f"{folder}/led"), "links-0")
+    links = stored(_verified(tried, about, docs, width, percent, f"{folder}/led"), "links-0")
 
     for turn in range(1, turns + 1):
         # Lists whose documents are still in several groups.
         parts = components(links, f"{folder}/parts-{turn}").withColumnRenamed("id", "doc_id")
         placed = headed.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         spread = F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
-        mixed = placed.groupBy("h").agg(*spread).where("low <> high")
-        open_ = stored(placed.join(mixed.select("h", "size"), "h").join(about.drop("n"), "doc_id"), f"open-{turn}")
-        if turn < turns:
-            # Long lists are dealt into hands of about ten documents, each compared like a list of its own.
-            hand = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.ceil(F.col("size") / 10))
-            one = F.min_by(F.struct("doc_id", "n", "place", *BITS), F.xxhash64("doc_id", "h")).alias("one")
-            members = open_.groupBy("h", hand.alias("hand"), "component").agg(one, F.count("*").alias("size"))
-            members = members.select("h", "hand", "component", "size", "one.*")
-            # The largest group leads, since most of the others belong to it.
-            first = F.max_by(F.struct("doc_id", "n", "place", "component", *BITS), F.struct("size", "component")).alias("first")
-            others, same_list = members.groupBy("h", "hand").agg(first).select("h", "hand", "first.*"), ["h", "hand"]
-        else:
-            members, others, same_list = open_, open_, ["h"]
-        across = (
-            members.alias("m").join(others.alias("l"), same_list)
-            .where(F.expr(f"m.component {'<>' if turn < turns else '<'} l.component and {_may_link('m', 'l', percent)} and {_same_bits('m', 'l', percent)}"))
-            .select(*ordered).distinct().join(tried, ["a", "b"], "left_anti")
+        split = placed.groupBy("h").agg(*spread).where("low <> high")
+        open_ = stored(placed.join(split.select("h", "size"), "h"), f"open-{turn}")
+        # Long lists are dealt into hands of about ten documents, each compared like a list of its own.
+        growing = turn < turns
+        hand = F.pmod(F.xxhash64("doc_id", "h", F.lit(turn)), F.ceil(F.col("size") / 10)) if growing else F.lit(0)
+        dealt = open_.withColumn("hand", hand)
+        across = dealt.alias("m").join(dealt.alias("l"), ["h", "hand"]).where(
+            F.expr(f"m.component < l.component and {_may_link('m', 'l', percent)} and {_same_bits('m', 'l', percent)}")
         )
+        if growing:
+            # Of two groups, the members whose parities differ least for their size.
+            nearest = F.min_by(F.struct(*ordered), F.expr(f"({_flips('m', 'l')}) / (m.n + l.n)")).alias("pair")
+            across = across.groupBy("m.component", "l.component").agg(nearest).select("pair.*")
+        else:
+            across = across.select(*ordered)
+        across = across.distinct().join(tried, ["a", "b"], "left_anti")
         new = stored(across, f"tried-{turn}")
         tried = tried.union(new)
-        links = links.union(stored(_verified(new, docs, width, percent, f"{folder}/across-{turn}"), f"links-{turn}"))
+        links = links.union(stored(_verified(new, about, docs, width, percent, f"{folder}/across-{turn}"), f"links-{turn}"))
     found = components(links.union(copies), f"{folder}/parts")
     return found.select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"))

@@ -106,6 +106,37 @@ def test_near_copies_match_all_pairs(docs, empty, texts):
     assert near_copies.groups(empty).count() == 0
 
 
+def test_near_copies_of_one_text_match_all_pairs(spark):
+    # Made-up copies of one long text, each with other words changed: some are linked only through others.
+    rng, base, texts = np.random.default_rng(11), prose(500, 9).split(), []
+    for k in range(60):
+        own = base.copy()
+        for at in rng.choice(500, k // 2, replace=False):
+            own[at] = f"new{k}x{at}"
+        texts.append(" ".join(own) if k % 7 else " ".join(own[:90]) + " " + prose(300, 100 + k))
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(len(text.split()) - 4)} for text in texts]
+    group, before = list(range(60)), None
+    while group != before:
+        before = group.copy()
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 75 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    found = near_copies.groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {row["doc_id"]: row["component_id"] for row in found}
+    assert 3 < len(set(group)) < 50
+    assert [found.get(i, i) for i in range(60)] == group
+
+
+def test_copies_that_meet_on_many_shingles_give_one_list():
+    shingle = np.repeat(np.arange(100, dtype="<u4"), 3)
+    doc = np.tile(np.array([5, 7, 9]), 100)
+    doc[-1] = 5
+    found = near_copies.distinct_lists(shingle, doc, np.repeat(np.arange(100, dtype=np.int32), 3))
+    assert sorted(zip(found["doc_id"], found["place"], found["weight"], strict=True)) == [(5, 0, 99), (5, 99, 1), (7, 0, 99), (7, 99, 1), (9, 0, 99)]
+    assert found["h"].nunique() == 2
+
+
 def test_repeats_match_every_window(docs, empty, texts):
     raws = [(text or "").encode() for text in texts]
     seen = Counter(raw[k : k + 200] for raw in raws for k in range(len(raw) - 199))
