@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _RANDOM = np.random.default_rng(20_240_517)
 BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -12,8 +14,6 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(int(STEP), -1, 2**64))
 PLACES = _RANDOM.integers(1, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-SPACE = np.zeros(256, bool)
-SPACE[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -64,15 +64,34 @@ def portions(sizes: list[int], most: int) -> Iterator[slice]:
         start = end
 
 
+def few_texts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """The rows of all batches with their ``text``, about ``most`` bytes of it at a time.
+
+    A batch may hold thousands of long texts; only those of one part become Python strings.
+    """
+    for batch in batches:
+        for part in portions(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist(), most):
+            rows = batch.slice(part.start, part.stop - part.start)
+            yield rows, rows["text"].to_pylist()
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers in rising order; sorts ``numbers`` itself."""
+    numbers.sort()
+    new = np.ones(len(numbers), bool)
+    np.not_equal(numbers[1:], numbers[:-1], out=new[1:])
+    return numbers[new]
+
+
 def shingle_sets(texts: list[bytes], width: int = 5) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's shingles of ``width`` words, A-Z read as a-z.
 
     A text of fewer words has its whole word sequence as its one shingle, and
     a text without words has none.
     """
-    raw = LOWER[np.frombuffer(b" ".join([*texts, b""]), np.uint8)]
+    raw = np.frombuffer(b" ".join([*texts, b""]).lower(), np.uint8)
     ends_of = np.cumsum([len(text) + 1 for text in texts])
-    blank = SPACE[raw]
+    blank = (raw == 32) | (raw - np.uint8(9) < 5)
     edge = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     if len(raw) and not blank[0]:
         edge = np.append(0, edge)
@@ -87,7 +106,7 @@ def shingle_sets(texts: list[bytes], width: int = 5) -> list[np.ndarray]:
     out, start = [], 0
     for end in to.tolist():
         if end - start >= width:
-            out.append(np.unique(together[start : end - width + 1]))
+            out.append(distinct(together[start : end - width + 1]))
         elif end > start:
             few = words[start:end]
             out.append(mixed((few * PLACES[: len(few)]).sum(keepdims=True) + np.uint64(len(few))))

@@ -42,14 +42,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
-from tallyhouse.llm.hashing import STEP, mixed, portions, shingle_sets
+from tallyhouse.llm.hashing import STEP, few_texts, mixed, shingle_sets
 from tallyhouse.session import run_folder
 
-AT_ONCE = 1 << 21
+AT_ONCE = 1 << 18
 SLOTS = 1 << 20
 ENTRIES_AT_ONCE = 1 << 20
 LONG = 256
@@ -57,6 +58,7 @@ BITS = ("b0", "b1", "b2", "b3")
 COUNTED_AT_ONCE = 1 << 24
 ABOUT = "shingle boolean, id long, n long, same long, b0 long, b1 long, b2 long, b3 long, fine binary"
 ENTRIES = "h long, doc_id long, place int, weight long"
+PACKED = "bucket int, h binary, new binary, place binary, ids binary"
 SETS = "doc_id long, shingles binary"
 
 
@@ -66,13 +68,17 @@ def row_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), of_text)
 
 
-def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Document ids and shingle sets, about ``AT_ONCE`` bytes of text at a time."""
-    for batch in batches:
-        texts = [text.encode() if text else b"" for text in batch["text"]]
-        ids = batch["doc_id"].to_numpy()
-        for part in portions([len(text) for text in texts], AT_ONCE):
-            yield ids[part], shingle_sets(texts[part], width)
+    for rows, texts in few_texts(batches, AT_ONCE):
+        yield rows["doc_id"].to_numpy(), shingle_sets([text.encode() if text else b"" for text in texts], width)
+
+
+def _batch(rows: pd.DataFrame, columns: str) -> pa.RecordBatch:
+    """``rows`` for Spark, with ``columns`` as in a schema string."""
+    kinds = {"boolean": pa.bool_(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    named = (column.split() for column in columns.split(", "))
+    return pa.RecordBatch.from_pandas(rows, pa.schema([(name, kinds[kind]) for name, kind in named]), preserve_index=False)
 
 
 class Described(NamedTuple):
@@ -112,29 +118,32 @@ def set_hash(shingles: np.ndarray) -> int:
 def describe(docs: DataFrame, folder: str, width: int = 5, most_common: int = 1 << 17) -> Described:
     """Reads all texts once.  A part of them reports only shingles that four of its documents share."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        size = 0
 
-        def shared() -> pd.DataFrame:
+        def shared() -> pa.RecordBatch:
             every = np.concatenate(held)
             held.clear()
             every.sort()
-            starts = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.zeros(0, np.int64)
-            n = np.diff(np.append(starts, len(every)))
-            rows = pd.DataFrame({"shingle": True, "id": every[starts[n > 3]].view(np.int64), "n": n[n > 3], "same": 0})
-            return rows.assign(**dict.fromkeys(BITS, 0), fine=b"")
+            # Of equal shingles in a row, all but three have one like them three places before.
+            again, n = np.unique(every[3:][every[3:] == every[:-3]], return_counts=True)
+            rows = pd.DataFrame({"shingle": True, "id": again.view(np.int64), "n": n + 3, "same": 0})
+            return _batch(rows.assign(**dict.fromkeys(BITS, 0), fine=b""), ABOUT)
 
         for ids, sets in _sets(batches, width):
             rows = pd.DataFrame({"shingle": False, "id": ids, "n": list(map(len, sets)), "same": list(map(set_hash, sets))})
             bits = np.stack([parity(found) for found in sets])
-            yield rows.assign(**{name: bits[:, k] for k, name in enumerate(BITS)}, fine=list(map(fine_parity, sets)))
+            yield _batch(rows.assign(**{name: bits[:, k] for k, name in enumerate(BITS)}, fine=list(map(fine_parity, sets))), ABOUT)
             held.extend(sets)
-            if sum(map(len, held)) * 8 > COUNTED_AT_ONCE:
+            size += sum(map(len, sets))
+            if size * 8 > COUNTED_AT_ONCE:
                 yield shared()
+                size = 0
         if held:
             yield shared()
 
-    docs.select(row_key().alias("doc_id"), "text").mapInPandas(read, ABOUT).write.parquet(folder)
+    docs.select(row_key().alias("doc_id"), "text").mapInArrow(read, ABOUT).write.parquet(folder)
     about = docs.sparkSession.read.schema(ABOUT).parquet(folder)
     counted = about.where("shingle").groupBy("id").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "id").limit(most_common).toPandas()
@@ -181,10 +190,10 @@ def _lists(docs: DataFrame, common: np.ndarray, width: int, percent: int, bucket
     def numbers(raw: bytes) -> np.ndarray:
         return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
-    def packed(ids: list[int], chosen: list[np.ndarray]) -> pd.DataFrame:
+    def packed(ids: list[int], chosen: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array(list(map(len, chosen)))
-        h, doc = np.concatenate(chosen), np.repeat(np.arange(len(chosen)), sizes)
-        place = np.arange(len(h)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        h, doc = np.concatenate(chosen), np.repeat(np.arange(len(chosen), dtype=np.int32), sizes)
+        place = np.concatenate([np.arange(size, dtype=np.int32) for size in sizes.tolist()])
         bucket = (h % np.uint64(buckets)).astype(np.uint16)
         by_bucket = np.argsort(bucket, kind="stable")
         h, doc, place = (h[by_bucket] >> np.uint64(32)).astype("<u4"), doc[by_bucket], place[by_bucket]
@@ -194,10 +203,12 @@ def _lists(docs: DataFrame, common: np.ndarray, width: int, percent: int, bucket
             part = slice(edges[k], edges[k + 1])
             new = np.append(True, doc[part][1:] != doc[part][:-1])
             rows.append((k, h[part].tobytes(), np.packbits(new).tobytes(), planes(place[part]), ids_[doc[part][new]].tobytes()))
-        return pd.DataFrame(rows, columns=["bucket", "h", "new", "place", "ids"])
+        return _batch(pd.DataFrame(rows, columns=["bucket", "h", "new", "place", "ids"]), PACKED)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = shared.value
+        taken = np.zeros(SLOTS, bool)
+        taken[known & np.uint64(SLOTS - 1)] = True
         held: dict[int, tuple[int, np.ndarray]] = {}
         size = 0
         for ids, sets in _sets(batches, width):
@@ -205,12 +216,14 @@ def _lists(docs: DataFrame, common: np.ndarray, width: int, percent: int, bucket
                 n, same = len(found), set_hash(found)
                 if not n or same in held:
                     continue
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                    hit = known[at] == found
-                    if hit.any():
-                        often = found[hit][np.argsort(ranks[at[hit]], kind="stable")]
-                        found = np.concatenate([found[~hit], often])
+                # Few shingles are frequent, so only those of a frequent one's slot are looked up.
+                maybe = np.flatnonzero(taken[found & np.uint64(SLOTS - 1)])
+                if len(maybe):
+                    at = np.minimum(np.searchsorted(known, found[maybe]), len(known) - 1)
+                    hit = known[at] == found[maybe]
+                    rare = np.ones(n, bool)
+                    rare[maybe[hit]] = False
+                    found = np.concatenate([found[rare], found[maybe[hit]][np.argsort(ranks[at[hit]], kind="stable")]])
                 held[same] = doc, found[: n - -(-percent * n // 100) + 1].copy()
                 size += len(held[same][1])
             if size > ENTRIES_AT_ONCE:
@@ -234,7 +247,7 @@ def _lists(docs: DataFrame, common: np.ndarray, width: int, percent: int, bucket
         place = np.concatenate([numbers(x) for x in group["place"]]).astype(np.int32)
         return distinct_lists(h[order], np.concatenate(docs_of)[order], place[order])
 
-    rows = docs.mapInPandas(pack, "bucket int, h binary, new binary, place binary, ids binary")
+    rows = docs.mapInArrow(pack, PACKED)
     met = rows.groupBy("bucket").applyInPandas(meet, ENTRIES)
     return met.groupBy("h", "doc_id").agg(F.min("place").alias("place"), F.sum("weight").alias("weight"))
 
@@ -288,16 +301,16 @@ def _verified(pairs: DataFrame, about: DataFrame, docs: DataFrame, width: int, p
     slots = near.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot.alias("slot")).distinct()
     likely = docs.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").select("doc_id", "text")
 
-    def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches, width):
-            yield pd.DataFrame({"doc_id": ids, "shingles": [found.tobytes() for found in sets]})
+            yield _batch(pd.DataFrame({"doc_id": ids, "shingles": [found.tobytes() for found in sets]}), SETS)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             both = zip(batch["x"], batch["y"], strict=True)
             yield batch.loc[[linked(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), percent) for x, y in both], ["a", "b"]]
 
-    likely.mapInPandas(make, SETS).write.parquet(f"{folder}-sets")
+    likely.mapInArrow(make, SETS).write.parquet(f"{folder}-sets")
     sets = spark.read.schema(SETS).parquet(f"{folder}-sets")
     x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
@@ -346,7 +359,10 @@ def groups(
 
     for turn in range(1, turns + 1):
         # Lists whose documents are still in several groups.
-        parts = components(links, f"{folder}/parts-{turn}").withColumnRenamed("id", "doc_id")
+        parts = components(links, f"{folder}/parts-{turn}")
+        # From here on a link to the smallest id of its group stands for all links of a document.
+        links = parts.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        parts = parts.withColumnRenamed("id", "doc_id")
         placed = headed.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         spread = F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
         split = placed.groupBy("h").agg(*spread).where("low <> high")

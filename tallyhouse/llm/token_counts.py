@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
@@ -98,11 +99,13 @@ def with_document_counts(docs: DataFrame, ranks_path: str, text_col: str = "text
     """The columns of ``docs`` other than the text, with the tokens of the whole text as ``n_tokens``."""
     others = [name for name in docs.columns if name not in (text_col, "n_tokens")]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, _ = encoding(ranks_path)
         for batch in batches:
-            counts = [len(encode.encode_ordinary(text)) if text else 0 for text in batch[text_col]]
-            yield batch[others].assign(n_tokens=np.array(counts, dtype=np.int64))
+            # One text at a time becomes a Python string; a batch may hold thousands of long ones.
+            texts = (text.as_py() for text in batch[text_col])
+            counts = [len(encode.encode_ordinary(text)) if text else 0 for text in texts]
+            yield batch.select(others).append_column("n_tokens", pa.array(counts, pa.int64()))
 
     schema = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in others)
-    return docs.select(*(f"`{name}`" for name in (*others, text_col))).mapInPandas(run, f"{schema}, n_tokens long")
+    return docs.select(*(f"`{name}`" for name in (*others, text_col))).mapInArrow(run, f"{schema}, n_tokens long")

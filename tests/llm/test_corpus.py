@@ -3,9 +3,11 @@
 import base64
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -128,6 +130,18 @@ def test_near_copies_of_one_text_match_all_pairs(spark):
     assert [found.get(i, i) for i in range(60)] == group
 
 
+def test_shingles_of_a_large_batch_are_made_a_few_texts_at_a_time():
+    # Made-up prose, 16 MB in one batch: neither its strings nor its hashes are ever held all at once.
+    text = prose(2600, 12)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": [text] * 999 + [None]})
+    tracemalloc.start()
+    sizes = [(len(ids), len(sets[-1])) for ids, sets in near_copies._sets(iter([batch]), 5)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(n for n, _ in sizes) == 1000 and sizes[-1][1] == 0
+    assert peak < batch.nbytes
+
+
 def test_copies_that_meet_on_many_shingles_give_one_list():
     shingle = np.repeat(np.arange(100, dtype="<u4"), 3)
     doc = np.tile(np.array([5, 7, 9]), 100)
