@@ -22,9 +22,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.hashing import few_texts
 from tallyhouse.session import run_folder
 
 _GROUPS = (
@@ -47,6 +49,8 @@ for _k, _group in enumerate(_GROUPS):
 N_STATISTICS = len(_GROUPS) + 9
 # Documents of this score or more count as good.
 GOOD = 0.7
+AT_ONCE = 1 << 20
+ROWS = 512
 
 
 def statistics(texts: list[str | None]) -> np.ndarray:
@@ -137,20 +141,15 @@ def fit(
     )
     # max_rows bounds this side, so it can be sent to every executor.
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("doc_id").cast("long"), "quality", "text")
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "quality": batch["quality"],
-                    "row": list(statistics(batch["text"].tolist())),
-                }
-            )
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in few_texts(batches, AT_ONCE):
+            described = pa.array(list(statistics(texts)), pa.list_(pa.float64()))
+            yield rows.select(["doc_id", "quality"]).append_column("row", described)
 
     folder = run_folder(spark, "quality-sample")
-    sample.mapInPandas(describe, "doc_id long, quality double, row array<double>").withColumn(
+    sample.mapInArrow(describe, "doc_id long, quality double, row array<double>").withColumn(
         "calibrates", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(4)) == 0
     ).write.parquet(folder)
     rows = spark.read.schema("doc_id long, quality double, row array<double>, calibrates boolean").parquet(folder)
@@ -218,8 +217,11 @@ def with_scores(docs: DataFrame, model: QualityModel, text_col: str = "text", sc
     """``docs`` with the score of each whole text, 0 to 1; a column named ``score_col`` is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(statistics(texts.tolist())) if len(texts) else [], dtype=float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        # Some hundred texts at a time, since each has hundreds of features.
+        parts = (texts.slice(start, ROWS).to_pylist() for start in range(0, len(texts), ROWS))
+        scores = [shared.value.score(statistics(part)) for part in parts]
+        return pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return docs.withColumn(score_col, score(F.col(f"`{text_col}`")))
