@@ -34,15 +34,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.hashing import Spans, portions
+from tallyhouse.llm.hashing import Spans, few_texts
 from tallyhouse.llm.near_copies import row_key
 from tallyhouse.session import run_folder
 
 PIECE = 32
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 18
+ENTRIES_AT_ONCE = 1 << 16
 FOUND = "h long, doc_id long, at long, low long, high long"
 SPANS = "doc_id long, low long, high long"
 
@@ -73,34 +75,45 @@ def anchors(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int)
     return places, hashes[places], spans
 
 
+ENTRY = np.dtype([("h", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("low", "<u2"), ("high", "<u2")])
+
+
+def _entries(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of all texts with hashes of their surroundings, packed by bucket of their hash."""
+
+    def dealt(rows: np.ndarray) -> pa.RecordBatch:
+        bucket = rows["h"] % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        rows, edges = rows[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        filled = np.flatnonzero(np.diff(edges))
+        entries = [rows[edges[k] : edges[k + 1]].tobytes() for k in filled]
+        return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(entries, pa.binary())], ["bucket", "entries"])
+
+    held: list[np.ndarray] = []
+    for batch, strings in few_texts(batches, AT_ONCE):
+        texts = [text.encode() if text else b"" for text in strings]
+        ends = np.cumsum([len(text) for text in texts])
+        starts = np.append(0, ends[:-1])
+        at, h, spans = anchors(np.frombuffer(b"".join(texts), np.uint8), starts, ends, length)
+        doc = np.searchsorted(ends, at, side="right")
+        low, high = np.maximum(at - (length - PIECE), starts[doc]), np.minimum(at + length, ends[doc])
+        rows = np.empty(len(at), ENTRY)
+        rows["h"], rows["doc"], rows["at"] = h, batch["doc_id"].to_numpy()[doc], at - starts[doc]
+        rows["around"] = spans.hashes(low, high) ^ (at - low).astype(np.uint64)
+        rows["low"], rows["high"] = at - low, high - at
+        held.append(rows)
+        if sum(map(len, held)) > ENTRIES_AT_ONCE:
+            yield dealt(np.concatenate(held))
+            held = []
+    if held:
+        yield dealt(np.concatenate(held))
+
+
 def _shared(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Recurring anchors: repeated surroundings (``low`` to ``high``), and with ``h`` those yet to be compared."""
-    entry = np.dtype([("h", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("low", "<u2"), ("high", "<u2")])
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [text.encode() if text else b"" for text in batch["text"]]
-            ids = batch["doc_id"].to_numpy(np.int64)
-            for part in portions([len(text) for text in texts], AT_ONCE):
-                ends = np.cumsum([len(text) for text in texts[part]])
-                starts = np.append(0, ends[:-1])
-                at, h, spans = anchors(np.frombuffer(b"".join(texts[part]), np.uint8), starts, ends, length)
-                if not len(at):
-                    continue
-                doc = np.searchsorted(ends, at, side="right")
-                low, high = np.maximum(at - (length - PIECE), starts[doc]), np.minimum(at + length, ends[doc])
-                rows = np.empty(len(at), entry)
-                rows["h"], rows["doc"], rows["at"] = h, ids[part][doc], at - starts[doc]
-                rows["around"] = spans.hashes(low, high) ^ (at - low).astype(np.uint64)
-                rows["low"], rows["high"] = at - low, high - at
-                bucket = rows["h"] % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                rows, edges = rows[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                for k in np.flatnonzero(np.diff(edges)):
-                    yield pd.DataFrame({"bucket": [k], "entries": [rows[edges[k] : edges[k + 1]].tobytes()]})
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        rows = np.concatenate([np.frombuffer(x, entry) for x in group["entries"]])
+        rows = np.concatenate([np.frombuffer(x, ENTRY) for x in group["entries"]])
         rows = rows[np.lexsort((rows["around"], rows["h"]))]
         new_h = np.append(True, rows["h"][1:] != rows["h"][:-1])
         new_around = new_h | np.append(True, rows["around"][1:] != rows["around"][:-1])
@@ -117,7 +130,7 @@ def _shared(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         ]
         return pd.concat([x.astype({"h": "Int64"}) for x in out])
 
-    packed = docs.mapInPandas(pack, "bucket int, entries binary")
+    packed = docs.mapInArrow(lambda batches: _entries(batches, length, buckets), "bucket int, entries binary")
     return packed.groupBy("bucket").applyInPandas(meet, FOUND)
 
 
@@ -174,17 +187,19 @@ def repeated_spans(docs: DataFrame, length: int = 200, bucket_docs: int = 2_000)
     _shared(docs, length, buckets).write.parquet(f"{folder}/anchors")
     found = spark.read.schema(FOUND).parquet(f"{folder}/anchors")
 
-    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["h", "doc_id", "at", "before", "after"]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+        for batch, texts in few_texts(batches, AT_ONCE):
             out = []
-            for text, doc_id, places in zip(batch["text"], batch["doc_id"], batch["places"], strict=True):
+            for text, doc_id, places in zip(texts, batch["doc_id"].to_pylist(), batch["places"].to_pylist(), strict=True):
                 raw = text.encode()
                 for place in places:
                     at, low, high = place["at"], place["low"], place["high"]
                     if high <= len(raw):
                         out.append((place["h"], doc_id, at, raw[low:at][::-1], raw[at:high]))
             if out:
-                yield pd.DataFrame(out, columns=["h", "doc_id", "at", "before", "after"])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out, strict=True), kinds)), names)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("h", kind="stable")
@@ -202,7 +217,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, bucket_docs: int = 2_000)
     places = found.where("h is not null").groupBy("doc_id").agg(
         F.collect_list(F.struct("h", "at", "low", "high")).alias("places")
     )
-    around = docs.join(places, "doc_id").mapInPandas(
+    around = docs.join(places, "doc_id").mapInArrow(
         surroundings, "h long, doc_id long, at long, before binary, after binary"
     )
     compared = around.groupBy(F.pmod("h", F.lit(4 * buckets)).alias("bucket")).applyInPandas(compare, SPANS)
@@ -236,10 +251,11 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         F.collect_set(F.struct("low", "high")).alias("_spans")
     )
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        for batch, texts in few_texts(batches, AT_ONCE):
             rows = []
-            for text, spans in zip(batch["text"], batch["_spans"], strict=True):
+            for text, spans in zip(texts, batch["_spans"].to_pylist(), strict=True):
                 raw, parts, at = (text or "").encode(), [], 0
                 pairs = [] if spans is None else [(span["low"], span["high"]) for span in spans]
                 gone = united(np.array(pairs, dtype=np.int64).reshape(-1, 2))
@@ -249,12 +265,11 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 kept = b"".join([*parts, raw[at:]])
                 left = text if not len(gone) else kept.decode(errors="ignore")
                 rows.append((left, len(raw), len(raw) - len(kept), len(gone), kept))
-            yield pd.concat(
-                [batch[others].reset_index(drop=True), pd.DataFrame(rows, columns=["text", *added])], axis=1
-            )
+            columns = [*(batch[name] for name in others), *map(pa.array, zip(*rows, strict=True), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, [*others, "text", *added])
 
     schema = "".join(f"`{name}` {docs.schema[name].dataType.simpleString()}, " for name in others)
     keyed = docs.select(*(f"`{name}`" for name in (*others, "text")), row_key().alias("_key"))
     joined = keyed.join(by_doc, "_key", "left").drop("_key")
-    return joined.mapInPandas(cut, f"{schema}text string, n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.mapInArrow(cut, f"{schema}text string, n_bytes long, n_removed long, n_spans long, kept binary")
 

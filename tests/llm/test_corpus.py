@@ -165,6 +165,18 @@ def test_repeats_match_every_window(docs, empty, texts):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_passages_of_a_large_batch_are_found_a_few_texts_at_a_time():
+    # Made-up prose, 60 MB in one batch: its strings are never held all at once.
+    text = prose(2600, 12)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(4000)), "text": [text] * 3999 + [None]})
+    tracemalloc.start()
+    entries = sum(sum(map(len, part["entries"].to_pylist())) for part in repeats._entries(iter([batch]), 200, 32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert entries and entries % (3999 * repeats.ENTRY.itemsize) == 0
+    assert peak < batch.nbytes
+
+
 def test_a_repeated_row_keeps_its_text(spark):
     first, second = prose(120, 1), prose(120, 2)
     rows = [(1, first), (1, first), (2, second), (3, second), (3, second)]
