@@ -13,8 +13,9 @@ among their first quarter.  Documents meet on those prefix shingles:
 3. In each list, one document leads.  Everyone is compared with the leader they
    meet most often.  That joins nearly all of a large group of copies with as
    many comparisons as it has members, not with their square.
-4. Lists that still hold several groups are dealt into small hands, and of each
-   two groups that meet in one, the members that seem nearest are compared.
+4. Of each two groups that meet in a list, the members that seem nearest are
+   compared.  Short lists are paired once, for this and the next step; long ones
+   are dealt into small hands.
 5. Only documents of one list that are then still in different groups are
    compared with each other, so no link between groups is missed.
 
@@ -54,6 +55,7 @@ AT_ONCE = 1 << 18
 SLOTS = 1 << 20
 ENTRIES_AT_ONCE = 1 << 20
 LONG = 256
+SHORT_LIST = 50
 BITS = ("b0", "b1", "b2", "b3")
 COUNTED_AT_ONCE = 1 << 24
 ABOUT = "shingle boolean, id long, n long, same long, b0 long, b1 long, b2 long, b3 long, fine binary"
@@ -357,31 +359,45 @@ def groups(
     tried = stored(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried-0")
     links = stored(_verified(tried, about, docs, width, percent, f"{folder}/led"), "links-0")
 
+    def still_split(lists: DataFrame, parts: DataFrame) -> DataFrame:
+        """The entries of lists whose documents are in several groups, with their ``component`` and the list's ``size``."""
+        placed = lists.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        spread = F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
+        return placed.join(placed.groupBy("h").agg(*spread).where("low <> high").select("h", "size"), "h")
+
+    def across(entries: DataFrame, by: list[str]) -> DataFrame:
+        """Pairs of different groups that may be linked, and how far their parities differ for their size."""
+        met = entries.alias("m").join(entries.alias("l"), by).where(
+            F.expr(f"m.component < l.component and {_may_link('m', 'l', percent)} and {_same_bits('m', 'l', percent)}")
+        )
+        apart = F.expr(f"({_flips('m', 'l')}) / (m.n + l.n)").alias("apart")
+        return met.select(F.col("m.component").alias("low"), F.col("l.component").alias("high"), *ordered, apart)
+
+    pairs = long = None
     for turn in range(1, turns + 1):
-        # Lists whose documents are still in several groups.
         parts = components(links, f"{folder}/parts-{turn}")
         # From here on a link to the smallest id of its group stands for all links of a document.
         links = parts.select(F.col("id").alias("a"), F.col("component").alias("b"))
         parts = parts.withColumnRenamed("id", "doc_id")
-        placed = headed.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        spread = F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
-        split = placed.groupBy("h").agg(*spread).where("low <> high")
-        open_ = stored(placed.join(split.select("h", "size"), "h"), f"open-{turn}")
+        if pairs is None:
+            split = stored(still_split(headed, parts), "open")
+            short = across(split.where(F.col("size") <= SHORT_LIST), ["h"])
+            pairs = stored(short.select("a", "b", "apart").distinct(), "pairs")
+            long = split.where(F.col("size") > SHORT_LIST).drop("component", "size")
         # Long lists are dealt into hands of about ten documents, each compared like a list of its own.
         growing = turn < turns
         hand = F.pmod(F.xxhash64("doc_id", "h", F.lit(turn)), F.ceil(F.col("size") / 10)) if growing else F.lit(0)
-        dealt = open_.withColumn("hand", hand)
-        across = dealt.alias("m").join(dealt.alias("l"), ["h", "hand"]).where(
-            F.expr(f"m.component < l.component and {_may_link('m', 'l', percent)} and {_same_bits('m', 'l', percent)}")
-        )
+        dealt = stored(still_split(long, parts).withColumn("hand", hand), f"dealt-{turn}")
+        ends = (parts.select(F.col("doc_id").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab")
+        placed = pairs.join(next(ends), "a", "left").join(next(ends), "b", "left")
+        placed = placed.withColumns({"of_a": F.coalesce("of_a", "a"), "of_b": F.coalesce("of_b", "b")}).where("of_a <> of_b")
+        near = placed.select(F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high"), "a", "b", "apart")
+        near = near.union(across(dealt, ["h", "hand"]))
         if growing:
-            # Of two groups, the members whose parities differ least for their size.
-            nearest = F.min_by(F.struct(*ordered), F.expr(f"({_flips('m', 'l')}) / (m.n + l.n)")).alias("pair")
-            across = across.groupBy("m.component", "l.component").agg(nearest).select("pair.*")
-        else:
-            across = across.select(*ordered)
-        across = across.distinct().join(tried, ["a", "b"], "left_anti")
-        new = stored(across, f"tried-{turn}")
+            near = near.groupBy("low", "high").agg(F.min_by(F.struct("a", "b"), "apart").alias("pair")).select("pair.*")
+        new = stored(near.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), f"tried-{turn}")
+        if new.isEmpty():
+            continue
         tried = tried.union(new)
         links = links.union(stored(_verified(new, about, docs, width, percent, f"{folder}/across-{turn}"), f"links-{turn}"))
     found = components(links.union(copies), f"{folder}/parts")

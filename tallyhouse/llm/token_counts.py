@@ -18,6 +18,7 @@ by one; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,21 +29,36 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm.byte_pairs import PATTERN, read_ranks
 
-_LOADED: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
+# The split pattern without its look-ahead, which makes a search about a quarter slower.  It only matters in
+# white space before a word: all but the last character of it are a match of their own.
+PLAIN = PATTERN.replace(r"|\s+(?!\S)", "")
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+BEFORE_LAST = re.compile(f"[{SPACE}]+(?=[{SPACE}][^{SPACE}])")
 
+_LOADED: dict[tuple[str, str], tuple[tiktoken.Encoding, np.ndarray]] = {}
 
-def encoding(ranks_path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+
+def encoding(ranks_path: str, pattern: str = PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The tokenizer of a rank file and the byte length of each token, read once in each Python process."""
-    if ranks_path not in _LOADED:
+    if (ranks_path, pattern) not in _LOADED:
         ranks = read_ranks(ranks_path)
         sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             sizes[rank] = len(token)
-        _LOADED[ranks_path] = (
-            tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}),
+        _LOADED[ranks_path, pattern] = (
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}),
             sizes,
         )
-    return _LOADED[ranks_path]
+    return _LOADED[ranks_path, pattern]
+
+
+def n_tokens(text: str, plain: tiktoken.Encoding) -> int:
+    """Tokens of a whole text, by an encoding with the ``PLAIN`` pattern."""
+    total = start = 0
+    for space in BEFORE_LAST.finditer(text):
+        total += len(plain.encode_ordinary(text[start : space.end()]))
+        start = space.end()
+    return total + len(plain.encode_ordinary(text[start:]))
 
 
 def attribute(sizes: np.ndarray, ends: np.ndarray, crossing: str = "first") -> np.ndarray:
@@ -100,11 +116,11 @@ def with_document_counts(docs: DataFrame, ranks_path: str, text_col: str = "text
     others = [name for name in docs.columns if name not in (text_col, "n_tokens")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, _ = encoding(ranks_path)
+        plain, _ = encoding(ranks_path, PLAIN)
         for batch in batches:
             # One text at a time becomes a Python string; a batch may hold thousands of long ones.
             texts = (text.as_py() for text in batch[text_col])
-            counts = [len(encode.encode_ordinary(text)) if text else 0 for text in texts]
+            counts = [n_tokens(text, plain) if text else 0 for text in texts]
             yield batch.select(others).append_column("n_tokens", pa.array(counts, pa.int64()))
 
     schema = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in others)

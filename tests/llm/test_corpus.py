@@ -90,6 +90,15 @@ def test_section_counts_add_up(docs):
     assert token_counts.attribute(np.array([2, 3, 1]), np.array([3, 6]), "last").tolist() == [1, 2]
 
 
+def test_white_space_before_words_does_not_change_token_counts():
+    path = byte_pairs.default_ranks()
+    plain, whole = token_counts.encoding(path, token_counts.PLAIN)[0], token_counts.encoding(path)[0]
+    # Made-up runs of white space, with the separators \x1c and \x1d that only Python takes for it.
+    for space in ("", " ", "  ", "   ", "\n", "\n\n", "\n ", " \n", " \n\n  ", "\t\t", "\u3000\xa0 ", "\x85 \u2003", "\x1c\x1d", " \x1c "):
+        for text in (f"one{space}two", f"{space}one's{space}...{space}12{space}", f"a{space}\x1c{space}b"):
+            assert token_counts.n_tokens(text, plain) == len(whole.encode_ordinary(text)), repr(text)
+
+
 def test_near_copies_match_all_pairs(docs, empty, texts):
     def shingles(text):
         own = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -130,6 +139,21 @@ def test_near_copies_of_one_text_match_all_pairs(spark):
     assert [found.get(i, i) for i in range(60)] == group
 
 
+def test_long_and_short_lists_give_the_same_groups(spark, monkeypatch):
+    # Made-up copies of two texts, each with some words changed.
+    rng, rows = np.random.default_rng(5), []
+    for k in range(40):
+        own = prose(200, k % 2).split()
+        for at in rng.choice(200, k // 4, replace=False):
+            own[at] = f"new{k}x{at}"
+        rows.append((k, " ".join(own)))
+    docs, found = spark.createDataFrame(rows, "doc_id long, text string"), []
+    for size in (2, 1000):
+        monkeypatch.setattr(near_copies, "SHORT_LIST", size)
+        found.append(sorted(map(tuple, near_copies.groups(docs).collect())))
+    assert found[0] == found[1] and {0, 1} <= {component for _, component in found[0]}
+
+
 def test_shingles_of_a_large_batch_are_made_a_few_texts_at_a_time():
     # Made-up prose, 16 MB in one batch: neither its strings nor its hashes are ever held all at once.
     text = prose(2600, 12)
